@@ -8,13 +8,16 @@ folder (see :mod:`touchline.session`) and never touch their inputs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import model
-from .plans import rivalry
+from .plans import benchmarks, listings, market, matching, peers, rivalry
 from .plans.joins import clubs_with_competition as _clubs_with_competition
 from .plans.joins import games_with_clubs as _games_with_clubs
 from .plans.joins import players_with_club as _players_with_club
 from .plans.joins import transfers_with_player as _transfers_with_player
+from .functions import folded
+from .operators import global_rank
 from .session import new_output_dir
 from .sources import read_json, write_json
 
@@ -97,11 +100,6 @@ def transfers_with_player(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clubs_with_competition(spark: SparkSession, root: str) -> DataFrame:
-    from .functions import folded
-    from pyspark.sql import functions as F
-
-    from .operators import global_rank
-
     c = _clubs_with_competition(_db(spark, root))
     ranked = global_rank(c, [folded("name").asc_nulls_first(), F.col("club_id").asc()], "list_rank")
     return ranked.select(
@@ -114,3 +112,197 @@ def clubs_with_competition(spark: SparkSession, root: str) -> DataFrame:
         "competition_sub_type",
         "list_rank",
     )
+
+
+# --- listings ---------------------------------------------------------------
+
+
+def search_players(spark: SparkSession, root: str) -> DataFrame:
+    return listings.search_players(_db(spark, root)).select("player_id", "name", "club_name")
+
+
+def filter_players(spark: SparkSession, root: str) -> DataFrame:
+    p = model.read_table(spark, root, "players")
+    out = listings.filter_players(p, position="Defender", foot="left", min_age=20, max_age=30)
+    return out.select("player_id", "age")
+
+
+def filter_games(spark: SparkSession, root: str) -> DataFrame:
+    g = _games_with_clubs(_db(spark, root))
+    out = listings.filter_games(g, home="real", season=2020, date_from="2020-01-01", date_to="2022-12-31")
+    return out.select("game_id", "home_club", "away_club", "season", "date")
+
+
+def search_transfers(spark: SparkSession, root: str) -> DataFrame:
+    t = model.read_table(spark, root, "transfers")
+    return listings.search_transfers(t).select("transfer_id", "player_name")
+
+
+def list_players(spark: SparkSession, root: str) -> DataFrame:
+    return listings.list_players(_db(spark, root))
+
+
+def list_games(spark: SparkSession, root: str) -> DataFrame:
+    return listings.list_games(_db(spark, root))
+
+
+def list_transfers(spark: SparkSession, root: str) -> DataFrame:
+    return listings.list_transfers(_db(spark, root))
+
+
+def listing_totals(spark: SparkSession, root: str) -> DataFrame:
+    return listings.listing_totals(_db(spark, root))
+
+
+def player_facets(spark: SparkSession, root: str) -> DataFrame:
+    return listings.player_facets(model.read_table(spark, root, "players"))
+
+
+def sub_positions(spark: SparkSession, root: str) -> DataFrame:
+    return listings.sub_positions(model.read_table(spark, root, "players"))
+
+
+def entity_directory(spark: SparkSession, root: str) -> DataFrame:
+    return listings.entity_directory(_db(spark, root))
+
+
+def lookup_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Stored player rows for the player ids named in the player change log."""
+    keys = model.read_table(spark, root, "player_edits").select("player_id").distinct()
+    return listings.lookup_by_key(model.read_table(spark, root, "players"), keys)
+
+
+# --- player benchmarks ------------------------------------------------------
+
+
+def player_ages(spark: SparkSession, root: str) -> DataFrame:
+    return benchmarks.player_ages(model.read_table(spark, root, "players"))
+
+
+def player_status(spark: SparkSession, root: str) -> DataFrame:
+    return benchmarks.player_status(model.read_table(spark, root, "players"))
+
+
+def league_peers(spark: SparkSession, root: str) -> DataFrame:
+    return peers.league_peers(model.read_table(spark, root, "clubs"))
+
+
+def league_age(spark: SparkSession, root: str) -> DataFrame:
+    return benchmarks.league_age(model.read_table(spark, root, "clubs")).drop("_k")
+
+
+def club_active_value(spark: SparkSession, root: str) -> DataFrame:
+    return benchmarks.club_active_value(model.read_table(spark, root, "players"))
+
+
+def league_active_value(spark: SparkSession, root: str) -> DataFrame:
+    return benchmarks.league_active_value(_db(spark, root)).drop("_k")
+
+
+def player_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    return benchmarks.player_benchmark(_db(spark, root))
+
+
+def benchmark_labels(spark: SparkSession, root: str) -> DataFrame:
+    return benchmarks.benchmark_labels(benchmarks.player_benchmark(_db(spark, root)))
+
+
+def market_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return benchmarks.market_value_quantiles(_db(spark, root))
+
+
+def player_report(spark: SparkSession, root: str) -> DataFrame:
+    """Write one nested JSON page per player to a new folder and return them read back."""
+    report = matching.player_report(_db(spark, root))
+    path = new_output_dir(spark, "player_report")
+    write_json(report, path)
+    return read_json(spark, path, report.schema)
+
+
+# --- transfer market --------------------------------------------------------
+
+
+def club_spending(spark: SparkSession, root: str) -> DataFrame:
+    return market.club_spending(model.read_table(spark, root, "transfers")).drop("_k")
+
+
+def top_spenders(spark: SparkSession, root: str) -> DataFrame:
+    return market.top_spenders(model.read_table(spark, root, "transfers"))
+
+
+def high_spenders(spark: SparkSession, root: str) -> DataFrame:
+    return market.high_spenders(model.read_table(spark, root, "transfers"))
+
+
+def deal_values(spark: SparkSession, root: str) -> DataFrame:
+    return market.deal_values(_db(spark, root))
+
+
+def recent_deals(spark: SparkSession, root: str) -> DataFrame:
+    return market.recent_deals(_db(spark, root))
+
+
+def club_sides(spark: SparkSession, root: str) -> DataFrame:
+    return market.club_sides(model.read_table(spark, root, "transfers")).select("transfer_id", "club_id", "direction")
+
+
+def club_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return market.club_ledger(_db(spark, root))
+
+
+def recent_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return market.recent_ledger(_db(spark, root)).select(
+        "club_id", "rank", "transfer_id", "direction", "transfer_season", "transfer_date", "transfer_fee"
+    )
+
+
+def season_balance(spark: SparkSession, root: str) -> DataFrame:
+    return market.season_balance(_db(spark, root))
+
+
+def season_balance_full(spark: SparkSession, root: str) -> DataFrame:
+    return market.season_balance_full(_db(spark, root))
+
+
+def ledger_display(spark: SparkSession, root: str) -> DataFrame:
+    return market.ledger_display(market.recent_ledger(_db(spark, root)))
+
+
+def club_report(spark: SparkSession, root: str) -> DataFrame:
+    """Write one nested JSON page per stored club to a new folder and return them read back."""
+    report = market.club_report(_db(spark, root))
+    path = new_output_dir(spark, "club_report")
+    write_json(report, path)
+    return read_json(spark, path, report.schema)
+
+
+def distinct_signings(spark: SparkSession, root: str) -> DataFrame:
+    return market.distinct_signings(model.read_table(spark, root, "transfers"))
+
+
+def stale_name_copies(spark: SparkSession, root: str) -> DataFrame:
+    return market.stale_name_copies(_db(spark, root))
+
+
+# --- name matching ----------------------------------------------------------
+
+
+def match_names(spark: SparkSession, root: str) -> DataFrame:
+    """Resolve every typed player and club name of the transfer forms."""
+    edits = model.read_table(spark, root, "transfer_edits")
+    return matching.match_names(matching.typed_probes(edits), _db(spark, root))
+
+
+def resolve_refs(spark: SparkSession, root: str) -> DataFrame:
+    edits = model.read_table(spark, root, "transfer_edits")
+    return matching.resolve_refs(edits, _db(spark, root)).drop("market_value")
+
+
+def suggest_names(spark: SparkSession, root: str) -> DataFrame:
+    edits = model.read_table(spark, root, "transfer_edits")
+    terms = edits.select(F.col("player_manual").alias("term"))
+    return matching.suggest_names(terms, model.read_table(spark, root, "players"))
+
+
+def transfer_history(spark: SparkSession, root: str) -> DataFrame:
+    return matching.transfer_history(_db(spark, root))
