@@ -48,22 +48,23 @@ def parse_integer(c: Column | str, kind: str = "int") -> Column:
             F.when(via_double < 0, F.ceil(via_double)).otherwise(F.floor(via_double)).cast("decimal(38,0)"),
         )
     )
-    ok = (as_dec >= F.lit(-limit)) & (as_dec < F.lit(limit))
+    bound = F.lit(str(limit)).cast("decimal(38,0)")
+    ok = (as_dec >= -bound) & (as_dec < bound)
     return F.when(ok, as_dec.cast(kind))
 
 
 def parse_date(c: Column | str) -> Column:
     """Date from the text before the first space: y-m-d, else d/m/yyyy."""
     s = F.substring_index(strip_ws(c), " ", 1)
-    ymd = F.when(s.rlike(YMD_PATTERN), F.try_to_date(s, F.lit("yyyy-M-d")))
-    dmy = F.when(s.rlike(DMY_PATTERN), F.try_to_date(s, F.lit("d/M/yyyy")))
+    ymd = F.when(s.rlike(YMD_PATTERN), F.try_to_date(s, "yyyy-M-d"))
+    dmy = F.when(s.rlike(DMY_PATTERN), F.try_to_date(s, "d/M/yyyy"))
     return F.coalesce(ymd, dmy)
 
 
 def parse_strict_ymd(c: Column | str) -> Column:
     """Date only when the whole text is year-month-day."""
     s = strip_ws(c)
-    return F.when(s.rlike(YMD_PATTERN), F.try_to_date(s, F.lit("yyyy-M-d")))
+    return F.when(s.rlike(YMD_PATTERN), F.try_to_date(s, "yyyy-M-d"))
 
 
 def age_years(dob: Column | str, as_of: str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import model
-from .plans import benchmarks, listings, market, matching, peers, rivalry
+from .plans import benchmarks, ingest, listings, market, matching, peers, rivalry
 from .plans.joins import clubs_with_competition as _clubs_with_competition
 from .plans.joins import games_with_clubs as _games_with_clubs
 from .plans.joins import players_with_club as _players_with_club
@@ -19,7 +19,7 @@ from .plans.joins import transfers_with_player as _transfers_with_player
 from .functions import folded
 from .operators import global_rank
 from .session import new_output_dir
-from .sources import read_json, write_json
+from .sources import commit_tables, read_feed, read_json, read_tables, write_json, write_tables
 
 
 def _db(spark: SparkSession, root: str) -> model.Tables:
@@ -306,3 +306,93 @@ def suggest_names(spark: SparkSession, root: str) -> DataFrame:
 
 def transfer_history(spark: SparkSession, root: str) -> DataFrame:
     return matching.transfer_history(_db(spark, root))
+
+
+# --- loads, storage and integrity -------------------------------------------
+
+FEEDS = {
+    "competitions": "competition_feed",
+    "clubs": "club_feed",
+    "players": "player_feed",
+    "games": "game_feed",
+    "transfers": "transfer_feed",
+}
+
+
+def _feed(spark: SparkSession, root: str, table: str) -> DataFrame:
+    return read_feed(spark, root, FEEDS[table])
+
+
+def _commit_load(spark: SparkSession, name: str, table: str, res: ingest.LoadResult) -> DataFrame:
+    report = ingest.load_report({table: res}, model.Tables(**{t: res.table if t == table else None for t in model.TABLES}))
+    out = commit_tables(spark, new_output_dir(spark, name), {table: res.table}, {"rejects": res.rejects, "report": report})
+    return out[table]
+
+
+def load_competitions_feed(spark: SparkSession, root: str) -> DataFrame:
+    res = ingest.load_competitions(model.read_table(spark, root, "competitions"), _feed(spark, root, "competitions"))
+    return _commit_load(spark, "load_competitions", "competitions", res)
+
+
+def load_clubs_feed(spark: SparkSession, root: str) -> DataFrame:
+    db = _db(spark, root)
+    res = ingest.load_clubs(db.clubs, _feed(spark, root, "clubs"), db.competitions)
+    return _commit_load(spark, "load_clubs", "clubs", res)
+
+
+def load_players_feed(spark: SparkSession, root: str) -> DataFrame:
+    db = _db(spark, root)
+    res = ingest.load_players(db.players, _feed(spark, root, "players"), db.clubs)
+    return _commit_load(spark, "load_players", "players", res)
+
+
+def load_games_feed(spark: SparkSession, root: str) -> DataFrame:
+    db = _db(spark, root)
+    res = ingest.load_games(db.games, _feed(spark, root, "games"), db.clubs, db.competitions)
+    return _commit_load(spark, "load_games", "games", res)
+
+
+def load_transfers_feed(spark: SparkSession, root: str) -> DataFrame:
+    db = _db(spark, root)
+    res = ingest.load_transfers(db.transfers, _feed(spark, root, "transfers"), db.players, db.clubs)
+    return _commit_load(spark, "load_transfers", "transfers", res)
+
+
+def load_checked_all(spark: SparkSession, root: str) -> DataFrame:
+    """Load all five feeds parents first; write the five tables and all rejects as one unit."""
+    feeds = {t: _feed(spark, root, t) for t in model.TABLES}
+    tables, rejects, results = ingest.load_checked(_db(spark, root), feeds)
+    report = ingest.load_report(results, tables)
+    out = commit_tables(spark, new_output_dir(spark, "load_checked"), dict(tables.items()), {"rejects": rejects, "report": report})
+    return out["report"]
+
+
+def load_bulk_all(spark: SparkSession, root: str) -> DataFrame:
+    """Bulk-load all five feeds without reference checks; write the tables; return loaded counts."""
+    feeds = {t: _feed(spark, root, t) for t in model.TABLES}
+    tables, report = ingest.load_bulk(_db(spark, root), feeds)
+    out = commit_tables(spark, new_output_dir(spark, "load_bulk"), dict(tables.items()), {"report": report})
+    return out["report"]
+
+
+def store_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Write the five tables under their declared schemas (games by season) and read them back."""
+    db = _db(spark, root)
+    out = new_output_dir(spark, "store_tables")
+    write_tables(db, out)
+    back = read_tables(spark, out)
+    rows = []
+    for name, df in db.items():
+        rows.append((name, df.count(), back.get(name).count()))
+    return spark.createDataFrame(rows, "table_name string, rows_written bigint, rows_read bigint")
+
+
+def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.integrity_audit(_db(spark, root))
+
+
+def recode_citizenship(spark: SparkSession, root: str) -> DataFrame:
+    """Recode Turkey to Türkiye in citizenship; write the new players table; return the changed rows."""
+    table, changed = ingest.recode_citizenship(model.read_table(spark, root, "players"))
+    out = commit_tables(spark, new_output_dir(spark, "recode_citizenship"), {"players": table}, {"changes": changed})
+    return out["changes"]

@@ -59,3 +59,13 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
         # The checkpoint folder is a per-application subfolder; keep outputs beside it.
         root = os.path.join(base.rstrip("/"), "touchline-out")
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where a result feeds several actions or writes, so its plan is not
+    recomputed for each, and so a lost executor costs a re-read, not a replay.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -1,5 +1,5 @@
 """Sources and sinks: feeds in row order, CSV exports, Parquet tables, JSON."""
 
-from .io import read_feed, read_json, read_tables, with_row_number, write_json, write_tables
+from .io import commit_tables, is_committed, read_feed, read_json, read_tables, with_row_number, write_json, write_tables
 
-__all__ = ["read_feed", "read_json", "read_tables", "with_row_number", "write_json", "write_tables"]
+__all__ = ["commit_tables", "is_committed", "read_feed", "read_json", "read_tables", "with_row_number", "write_json", "write_tables"]

@@ -66,3 +66,37 @@ def read_tables(spark: SparkSession, path: str) -> Tables:
         df = spark.read.schema(model.schema(name)).parquet(model.table_path(path, name))
         out[name] = df.select(model.column_names(name))
     return Tables(**out)
+
+
+MANIFEST = "_manifest"
+
+
+def commit_tables(spark: SparkSession, out: str, tables: dict[str, DataFrame], extras: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Write a set of tables to a new folder as one unit and return them read back.
+
+    Every table is written first; a manifest naming them is written last and
+    is the commit point, so a reader that finds the manifest finds every
+    table complete.  Stored tables keep their declared schema; ``extras``
+    (rejects, reports) are written as they are.
+    """
+    written = {}
+    for name, df in tables.items():
+        if name in model.COLUMNS:
+            df = model.conform(df, name).to(model.schema(name))
+        df.write.mode("errorifexists").parquet(model.table_path(out, name))
+        written[name] = spark.read.parquet(model.table_path(out, name))
+    for name, df in (extras or {}).items():
+        df.write.mode("errorifexists").parquet(model.table_path(out, name))
+        written[name] = spark.read.parquet(model.table_path(out, name))
+    names = sorted(written)
+    manifest = spark.createDataFrame([(n,) for n in names], "table_name string")
+    manifest.coalesce(1).write.mode("errorifexists").json(f"{out.rstrip('/')}/{MANIFEST}")
+    return written
+
+
+def is_committed(spark: SparkSession, out: str) -> bool:
+    """Whether a folder written by :func:`commit_tables` holds a manifest."""
+    try:
+        return spark.read.json(f"{out.rstrip('/')}/{MANIFEST}").count() > 0
+    except Exception:
+        return False
