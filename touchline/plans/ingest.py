@@ -200,12 +200,14 @@ def load_clubs(stored: DataFrame, feed: DataFrame, competitions: DataFrame, load
     return LoadResult(new, _rejects(d, "clubs"), d)
 
 
-def _repair_ids(clean: DataFrame, stored: DataFrame, key: str, eligible: Column, limit: int | None = None) -> DataFrame:
+def _repair_ids(
+    clean: DataFrame, stored: DataFrame, key: str, eligible: Column, limit: int | None = None, base: int | None = None
+) -> DataFrame:
     """Keep the first eligible row's id when it is new; number the rest M+1, M+2, ... in feed order.
 
     ``M`` is the largest stored or cleaned feed id.  Rows needing a new id:
     NULL, repeated among eligible rows, stored, or (with ``limit``) at or
-    above ``limit``.
+    above ``limit``.  ``base`` overrides ``M`` (new ids are ``base`` + 1, + 2, ...).
     """
     stored_keys = stored.select(F.col(key).alias("_orig")).distinct().withColumn("_stored", F.lit(True))
     d = clean.withColumn("_orig", F.col(key)).withColumn("_eligible", eligible)
@@ -217,7 +219,9 @@ def _repair_ids(clean: DataFrame, stored: DataFrame, key: str, eligible: Column,
         keeps = keeps & (F.col("_orig") < F.lit(limit))
     d = d.withColumn("_keeps", F.coalesce(keeps, F.lit(False)))
     needs = d.filter(F.col("_eligible") & ~F.col("_keeps"))
-    if limit is None:
+    if base is not None:
+        pass
+    elif limit is None:
         top = stored.agg(F.max(key)).first()[0]
         feed_top = clean.agg(F.max(key)).first()[0]
         base = max(top or 0, feed_top or 0)
@@ -252,11 +256,20 @@ def check_games(d: DataFrame, clubs: DataFrame, competitions: DataFrame) -> Data
 
 
 def load_games(
-    stored: DataFrame, feed: DataFrame, clubs: DataFrame, competitions: DataFrame, id_limit: int | None = None
+    stored: DataFrame,
+    feed: DataFrame,
+    clubs: DataFrame,
+    competitions: DataFrame,
+    id_limit: int | None = None,
+    new_id_base: int | None = None,
 ) -> LoadResult:
-    """Add games: nothing is required; clashing ids get new ids; unknown clubs or competitions are errors."""
+    """Add games: nothing is required; clashing ids get new ids; unknown clubs or competitions are errors.
+
+    With ``id_limit``, feed ids at or above it also get new ids, numbered
+    from ``new_id_base`` + 1 (default ``id_limit``).
+    """
     clean = clean_feed(feed, "games")
-    d = _repair_ids(clean, stored, "game_id", F.lit(True), id_limit)
+    d = _repair_ids(clean, stored, "game_id", F.lit(True), id_limit, new_id_base)
     d = materialize(check_games(d, clubs, competitions))
     new = stored.unionByName(model.conform(d.filter(F.col("outcome") == "accepted"), "games"))
     return LoadResult(new, _rejects(d, "games"), d)
