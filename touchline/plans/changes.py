@@ -651,19 +651,23 @@ def replay_player_edits(db: Tables, edits: DataFrame, progress: str | None = Non
         deleted = gone if deleted is None else deleted.unionByName(gone)
         done = last if end is None else end - 1
         batch += 1
-        players, deleted = materialize(players), materialize(deleted)
         if progress:
-            _write_progress(spark, progress, batch, players, deleted, done)
+            # The written batch is the next state: the write also cuts the lineage.
+            players, deleted = _write_progress(spark, progress, batch, players, deleted, done)
+        else:
+            players, deleted = materialize(players), materialize(deleted)
     transfers = db.transfers if deleted is None else db.transfers.join(deleted.distinct(), "player_id", "left_anti")
     gone = deleted if deleted is not None else db.players.select("player_id").limit(0)
     return Tables(db.competitions, db.clubs, players, db.games, transfers), gone
 
 
-def _write_progress(spark, root: str, batch: int, players: DataFrame, deleted: DataFrame, done: int) -> None:
+def _write_progress(spark, root: str, batch: int, players: DataFrame, deleted: DataFrame, done: int) -> tuple[DataFrame, DataFrame]:
+    """Commit one finished batch; returns the players and deleted ids read back."""
     from ..sources import commit_tables
 
     marker = spark.createDataFrame([(batch, done)], "batch long, done long")
-    commit_tables(spark, f"{root.rstrip('/')}/batch-{batch:08d}", {"players": players}, {"deleted": deleted, "state": marker})
+    out = commit_tables(spark, f"{root.rstrip('/')}/batch-{batch:08d}", {"players": players}, {"deleted": deleted, "state": marker})
+    return out["players"], out["deleted"]
 
 
 def _read_progress(spark, root: str):
