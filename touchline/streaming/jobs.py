@@ -11,6 +11,8 @@ and is skipped, so a stop and restart neither loses nor doubles rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,12 +39,17 @@ def _versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
         if name.startswith("v-"):
             folder = f"{root.rstrip('/')}/{name}"
             if is_committed(spark, folder):
-                out.append((int(name[2:]), folder))
+                out.append((int(name.split("-")[1]), folder))
     return sorted(out)
 
 
 def _version_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/v-{batch_id:012d}"
+    """A new folder for one attempt at a batch; a crashed attempt's leftovers are never reused."""
+    return f"{root.rstrip('/')}/v-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+
+
+def _done(spark: SparkSession, root: str, batch_id: int) -> bool:
+    return any(b == batch_id for b, _ in _versions(spark, root))
 
 
 def _numbered(batch: DataFrame, start: int) -> DataFrame:
@@ -77,21 +84,30 @@ def feed_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> Dat
     )
 
 
+_BOUND_REACHED = "touchline: batch bound reached"
+
+
 def _run(stream: DataFrame, work: str, handle, max_batches: int | None = None) -> None:
-    """Run the stream over everything available (or ``max_batches`` batches) and stop."""
-    writer = stream.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(handle)
-    if max_batches is None:
-        query = writer.trigger(availableNow=True).start()
+    """Run the stream over everything available and stop.
+
+    With ``max_batches``, the run ends when batch ``max_batches`` would
+    start: that batch fails before doing any work, exactly as a crash
+    would, so it is replayed by the next run.  Stopping a query from
+    outside can interrupt a batch half way; this never does.
+    """
+
+    def bounded(batch: DataFrame, batch_id: int) -> None:
+        if max_batches is not None and batch_id >= max_batches:
+            raise RuntimeError(_BOUND_REACHED)
+        handle(batch, batch_id)
+
+    writer = stream.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(bounded)
+    query = writer.trigger(availableNow=True).start()
+    try:
         query.awaitTermination()
-    else:
-        query = writer.trigger(processingTime="0 seconds").start()
-        while query.lastProgress is None or query.lastProgress.get("batchId", -1) < max_batches - 1:
-            if not query.isActive:
-                break
-            query.awaitTermination(1)
-        query.stop()
-    if query.exception() is not None:
-        raise query.exception()
+    except Exception as err:
+        if _BOUND_REACHED not in str(err):
+            raise
 
 
 def load_games_stream(
@@ -101,9 +117,9 @@ def load_games_stream(
     state_root = f"{work}/state"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        target = _version_path(state_root, batch_id)
-        if is_committed(spark, target):
+        if _done(spark, state_root, batch_id):
             return
+        target = _version_path(state_root, batch_id)
         prior = [v for v in _versions(spark, state_root) if v[0] < batch_id]
         if prior:
             folder = prior[-1][1]
@@ -134,9 +150,9 @@ def load_transfers_stream(
     first_base = db.transfers.agg(F.max("transfer_id")).first()[0] or 0
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        target = _version_path(state_root, batch_id)
-        if is_committed(spark, target):
+        if _done(spark, state_root, batch_id):
             return
+        target = _version_path(state_root, batch_id)
         prior = [v for v in _versions(spark, state_root) if v[0] < batch_id]
         if prior:
             folder = prior[-1][1]
@@ -169,9 +185,9 @@ def club_spending_stream(spark: SparkSession, feed_path: str, work: str, max_bat
     state_root = f"{work}/state"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        target = _version_path(state_root, batch_id)
-        if is_committed(spark, target):
+        if _done(spark, state_root, batch_id):
             return
+        target = _version_path(state_root, batch_id)
         raw_cols = [c for c in batch.columns if c not in ("_file", "_row")]
         rows = batch.select(*raw_cols, F.xxhash64(F.to_json(F.struct(*raw_cols))).alias("_h"), F.to_json(F.struct(*raw_cols)).alias("_raw"))
         fresh = rows.dropDuplicates(["_raw"])
