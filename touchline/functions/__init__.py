@@ -1,6 +1,7 @@
 """Native column expressions: text rules, value parsing, dates and labels."""
 
 from .text import (
+    fold_key,
     COLLATION,
     blank_to_null,
     clean_text,
@@ -20,6 +21,7 @@ __all__ = [
     "birth_year",
     "blank_to_null",
     "clean_text",
+    "fold_key",
     "folded",
     "is_blank",
     "parse_date",

@@ -67,3 +67,48 @@ def is_blank(c: Column | str) -> Column:
 
 def text_length(c: Column | str) -> Column:
     return F.char_length(_col(c))
+
+
+def _fold_table() -> tuple[str, str]:
+    """Single-character folds for U+00C0..U+04FF, derived by rule.
+
+    Each lower-case letter maps to its canonical decomposition's first
+    character when the rest are combining marks (``é`` -> ``e``).
+    """
+    import unicodedata
+
+    src, dst = [], []
+    for cp in range(0xC0, 0x500):
+        ch = chr(cp).lower()
+        if len(ch) != 1 or ch in src:
+            continue
+        base = unicodedata.normalize("NFD", ch)
+        if len(base) > 1 and all(unicodedata.combining(c) for c in base[1:]):
+            src.append(ch)
+            dst.append(base[0])
+    # Letters with a stroke or without a decomposition, folded to their base letter.
+    for ch, base in zip("øđðłħŧı", "oddlhti"):
+        if ch not in src:
+            src.append(ch)
+            dst.append(base)
+    return "".join(src), "".join(dst)
+
+
+_FOLD_FROM, _FOLD_TO = _fold_table()
+
+# Letters that compare equal to two letters.
+_EXPANSIONS = (("ß", "ss"), ("æ", "ae"), ("œ", "oe"), ("ĳ", "ij"))
+
+
+def fold_key(c: Column | str) -> Column:
+    """A plain-text key that folds case and accents at least as far as the collation does.
+
+    Equal under the collation implies equal keys (and containment implies
+    key containment), so the key can drive hash joins whose candidates are
+    then confirmed with the collation itself.
+    """
+    s = F.lower(_col(c))
+    for src, dst in _EXPANSIONS:
+        s = F.replace(s, F.lit(src), F.lit(dst))
+    s = F.translate(s, _FOLD_FROM, _FOLD_TO)
+    return F.regexp_replace(s, r"\p{M}+", "")

@@ -608,12 +608,15 @@ def _round_end(log: DataFrame, top: int) -> int | None:
     is_ins = F.col("action") == "insert"
     firsts = log.agg(
         F.min(F.when(is_ins, F.col("seq"))).alias("first_insert"),
+        F.count_if(is_ins).alias("inserts"),
         F.min(F.when((F.col("action") == "delete") & (F.col("player_id") == F.lit(top)), F.col("seq"))).alias("first_top_delete"),
     ).first()
     cuts = []
     if firsts["first_insert"] is not None:
+        # Only ids the remaining inserts could create (top + 1 .. top + inserts) can name a new player.
+        reachable = (F.col("player_id") > F.lit(top)) & (F.col("player_id") <= F.lit(top + firsts["inserts"]))
         cuts.append(
-            log.filter(~is_ins & (F.col("player_id") > F.lit(top)) & (F.col("seq") > F.lit(firsts["first_insert"])))
+            log.filter(~is_ins & reachable & (F.col("seq") > F.lit(firsts["first_insert"])))
             .agg(F.min("seq"))
             .first()[0]
         )

@@ -17,11 +17,18 @@ from pyspark.sql import SparkSession
 OUTPUT_DIR_CONF = "touchline.output.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "touchline") -> SparkSession:
-    """A session with the settings the library assumes: UTC, AQE, no UI."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "touchline", driver_memory: str = "16g"
+) -> SparkSession:
+    """A session with the settings the library assumes: UTC, AQE, no UI.
+
+    ``driver_memory`` only takes effect when this call starts the JVM; in
+    local mode the driver heap is all the memory the executors get.
+    """
     spark = (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
