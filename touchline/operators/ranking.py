@@ -87,3 +87,18 @@ def top_n(df: DataFrame, group: list[str], order: list[Column], n: int | None, r
     if n is not None:
         ranked = ranked.filter(F.col(rank_col) <= n)
     return ranked
+
+
+def best_per_group(df: DataFrame, group: list[str], order: list[tuple[Column, str]], columns: list[str]) -> DataFrame:
+    """The single first row per group by ``order``, as one aggregate (no sort, no window).
+
+    ``order`` holds ``(expression, "desc" | "asc")`` pairs, NULLs last;
+    ascending keys must be numeric.  ``max_by`` over an ordering struct
+    combines map-side, so a hot group sends one row per map task.
+    """
+    fields = []
+    for i, (expr, direction) in enumerate(order):
+        value = expr if direction == "desc" else -expr
+        fields += [expr.isNotNull().alias(f"_p{i}"), value.alias(f"_v{i}")]
+    best = df.groupBy(*group).agg(F.max_by(F.struct(*columns), F.struct(*fields)).alias("_best"))
+    return best.select(*group, *[F.col("_best")[c].alias(c) for c in columns])
