@@ -54,3 +54,17 @@ def test_containment_pairs_match_brute_force(spark):
 
     expected = {(t, q) for t in set(texts) for q in set(terms) if fold(q) in fold(t)}
     assert got == expected
+
+
+def test_rank_within_groups_with_a_hot_group(spark):
+    from touchline.operators import rank_within_groups
+
+    rng = random.Random(5)
+    rows = [(0 if i % 3 else rng.randint(1, 20), rng.randint(0, 50), i) for i in range(900)]
+    df = spark.createDataFrame(rows, "g long, v int, id long").repartition(6)
+    got = {r["id"]: r["rank"] for r in rank_within_groups(df, ["g"], [F.col("v").desc(), F.col("id").asc()]).collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
+        expected.update({r[2]: i + 1 for i, r in enumerate(members)})
+    assert got == expected

@@ -2,6 +2,6 @@
 
 from .containment import containment_pairs
 from .pairs import valid_pair, with_pair
-from .ranking import best_per_group, global_rank, number_in_order, top_n
+from .ranking import best_per_group, global_rank, number_in_order, rank_within_groups, top_n
 
-__all__ = ["best_per_group", "containment_pairs", "global_rank", "number_in_order", "top_n", "valid_pair", "with_pair"]
+__all__ = ["best_per_group", "containment_pairs", "global_rank", "number_in_order", "rank_within_groups", "top_n", "valid_pair", "with_pair"]

@@ -102,3 +102,21 @@ def best_per_group(df: DataFrame, group: list[str], order: list[tuple[Column, st
         fields += [expr.isNotNull().alias(f"_p{i}"), value.alias(f"_v{i}")]
     best = df.groupBy(*group).agg(F.max_by(F.struct(*columns), F.struct(*fields)).alias("_best"))
     return best.select(*group, *[F.col("_best")[c].alias(c) for c in columns])
+
+
+def rank_within_groups(df: DataFrame, group: list[str], order: list[Column], rank_col: str = "rank") -> DataFrame:
+    """Rank rows 1..k inside each group by ``order`` (which must end in a unique key), with no cap.
+
+    A window partitioned by the group puts a whole group in one task.  Here
+    the table is ranked globally on ``group + order`` with a range shuffle
+    (so a huge group spans many partitions), and each row's rank is its
+    global position minus its group's first position, taken from a
+    map-side-combined ``min`` per group.
+    """
+    ranked = global_rank(df, [F.col(g).asc_nulls_first() for g in group] + order, "_g")
+    first = ranked.groupBy(*group).agg(F.min("_g").alias("_g0"))
+    return (
+        ranked.join(first, group)
+        .withColumn(rank_col, F.col("_g") - F.col("_g0") + 1)
+        .drop("_g", "_g0")
+    )
