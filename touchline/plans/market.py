@@ -119,10 +119,14 @@ LEDGER_COLUMNS = [
 ]
 
 
-def club_ledger(db: Tables, with_player: bool = True) -> DataFrame:
-    """Every stored club's transfers in and out, with current club names and player fields."""
+def ledger_sides(db: Tables) -> DataFrame:
+    """Every stored club's transfers in and out, before names and player fields are attached."""
     stored = db.clubs.select("club_id")
-    sides = club_sides(db.transfers.drop("from_club_name", "to_club_name")).join(stored, "club_id", "left_semi")
+    return club_sides(db.transfers.drop("from_club_name", "to_club_name")).join(stored, "club_id", "left_semi")
+
+
+def enrich_ledger(sides: DataFrame, db: Tables, with_player: bool = True) -> DataFrame:
+    """Attach current club names and (optionally) the player's current value, position and citizenship."""
     names_from = db.clubs.select(F.col("club_id").alias("from_club_id"), F.col("name").alias("from_club_name"))
     names_to = db.clubs.select(F.col("club_id").alias("to_club_id"), F.col("name").alias("to_club_name"))
     led = sides.join(names_from, "from_club_id", "left").join(names_to, "to_club_id", "left")
@@ -143,7 +147,13 @@ def club_ledger(db: Tables, with_player: bool = True) -> DataFrame:
                 "country_of_citizenship": F.lit(None).cast("string"),
             }
         )
-    return led.select(LEDGER_COLUMNS)
+    extra = [c for c in ("rank",) if c in sides.columns]
+    return led.select(LEDGER_COLUMNS + extra)
+
+
+def club_ledger(db: Tables, with_player: bool = True) -> DataFrame:
+    """Every stored club's transfers in and out, with current club names and player fields."""
+    return enrich_ledger(ledger_sides(db), db, with_player)
 
 
 def ledger_order() -> list[Column]:
@@ -157,8 +167,9 @@ def ledger_order() -> list[Column]:
 
 def recent_ledger(db: Tables, n: int | None = 50) -> DataFrame:
     """Each club's ``n`` latest ledger rows by season text, then date, both descending."""
-    ranked = top_n(club_ledger(db), ["club_id"], ledger_order(), n)
-    return ranked.withColumn("rank", F.col("rank").cast("int"))
+    # Cut to n rows per club first, so names and player fields are joined to the kept rows only.
+    ranked = top_n(ledger_sides(db), ["club_id"], ledger_order(), n)
+    return enrich_ledger(ranked.withColumn("rank", F.col("rank").cast("int")), db)
 
 
 def _season_totals(ledger: DataFrame) -> DataFrame:
