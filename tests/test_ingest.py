@@ -5,18 +5,11 @@ Feed rows below are made up for the test; every value is text, as in a raw expor
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from touchline import model
 from touchline.model import Tables
 from touchline.plans import ingest
 
 
-def _feed(spark, columns, rows):
-    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
-    return df.withColumn("seq", F.monotonically_increasing_id() + 1)
-
-
 def _feed_in_order(spark, columns, rows):
     data = [(i + 1, *r) for i, r in enumerate(rows)]
     return spark.createDataFrame(data, "seq long, " + ", ".join(f"{c} string" for c in columns))

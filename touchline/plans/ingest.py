@@ -115,9 +115,9 @@ def clean_feed(feed: DataFrame, table: str) -> DataFrame:
 
 
 def _rejects(df: DataFrame, table: str) -> DataFrame:
-    return df.filter(F.col("outcome") != "accepted").select(
-        F.lit(table).alias("table"), "seq", "outcome", "reason", "raw"
-    )
+    """Rejected feed rows as ``REJECT_COLUMNS``."""
+    out = df.filter(F.col("outcome") != "accepted").withColumn("table", F.lit(table))
+    return out.select(REJECT_COLUMNS)
 
 
 def _first_ok(df: DataFrame, key: str, ok: Column) -> DataFrame:

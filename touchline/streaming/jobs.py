@@ -21,7 +21,6 @@ from ..functions import folded
 from ..plans import ingest
 from ..session import materialize, new_output_dir
 from ..sources import commit_tables, is_committed
-from ..operators import number_in_order
 
 NEW_GAME_IDS = 2**62
 
@@ -249,7 +248,6 @@ __all__ = [
     "live_club_spending",
     "load_games_stream",
     "load_transfers_stream",
-    "number_in_order",
     "stream_game_feed_load",
     "stream_transfer_feed_load",
 ]
