@@ -119,3 +119,26 @@ def test_integrity_audit_finds_orphans(spark):
         ("games", "away_club_id", 3, "98"),
         ("transfers", "player_id", 4, "77"),
     }
+
+
+def test_bulk_load_keeps_first_rows_and_can_zero_blank_numbers(spark):
+    db = Tables(*[_empty(spark, t) for t in model.TABLES])
+    feeds = {
+        "competitions": _feed_in_order(spark, ["competition_id", "name"], [("L1", "League"), ("L1", "Again")]),
+        "clubs": _feed_in_order(spark, ["club_id", "name", "squad_size"], [("1", "One", ""), ("1", "Dup", "3")]),
+        "players": _feed_in_order(
+            spark, ["player_id", "name", "country_of_citizenship", "market_value_in_eur"], [(None, "Ann", "turkey", ""), ("4", "Bob", "Turkey", "5")]
+        ),
+        "games": _feed_in_order(spark, ["game_id", "home_club_id", "away_club_id"], [("9", "1", "99")]),
+        "transfers": _feed_in_order(spark, ["player_id", "transfer_season", "player_name"], [("4", "20/21", "Bob"), ("4", "20/21", "Bob")]),
+    }
+    plain, report = ingest.load_bulk(db, feeds)
+    zeroed, _ = ingest.load_bulk(db, feeds, blank_as_zero=True)
+    assert {r["table_name"]: r["loaded"] for r in report.collect()} == {
+        "competitions": 1, "clubs": 1, "players": 2, "games": 1, "transfers": 2,
+    }
+    players = {r["name"]: (r["player_id"], r["country_of_citizenship"], r["market_value"]) for r in plain.players.collect()}
+    assert players == {"Ann": (5, "Türkiye", None), "Bob": (4, "Türkiye", 5.0)}
+    assert zeroed.players.filter("name = 'Ann'").first()["market_value"] == 0.0
+    assert plain.games.first()["away_club_id"] == 99
+    assert sorted(r["transfer_id"] for r in plain.transfers.collect()) == [1, 2]

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import model
 from ..functions import clean_text, folded, parse_date, parse_double, parse_integer
@@ -366,13 +367,26 @@ def recode_citizenship(players: DataFrame, old: str = "Turkey", new: str = "Tür
     return table, changed
 
 
-def load_bulk(db: Tables, feeds: dict[str, DataFrame]) -> tuple[Tables, DataFrame]:
+def _zero_blank_numbers(df: DataFrame, table: str) -> DataFrame:
+    """Missing non-key numbers as 0, the way a lenient bulk load stores blank or junk numbers."""
+    numeric = (T.IntegerType, T.LongType, T.DoubleType)
+    keys = {model.KEYS[table]} | {r.column for r in model.REFERENCES if r.child == table}
+    cols = {
+        name: F.coalesce(F.col(name), F.lit(0).cast(dtype))
+        for name, dtype, _ in model.COLUMNS[table]
+        if isinstance(dtype, numeric) and name not in keys
+    }
+    return df.withColumns(cols)
+
+
+def load_bulk(db: Tables, feeds: dict[str, DataFrame], blank_as_zero: bool = False) -> tuple[Tables, DataFrame]:
     """Load all five feeds without reference checks, as a bulk load does.
 
     Rows whose key is already taken (stored, or earlier in the feed) are
     dropped; players and games without an id get new ones; transfer ids
     are generated in feed order; citizenship ``Turkey`` becomes ``Türkiye``.
-    Returns the new tables and a per-table count of loaded rows.
+    Blank numbers stay NULL unless ``blank_as_zero``.  Returns the new
+    tables and a per-table count of loaded rows.
     """
     none = F.lit(None).cast("string")
     comp = _decide_keep_first(
@@ -402,7 +416,10 @@ def load_bulk(db: Tables, feeds: dict[str, DataFrame]) -> tuple[Tables, DataFram
         ("games", games, db.games),
         ("transfers", transfers, db.transfers),
     ):
-        new[name] = stored.unionByName(model.conform(d.filter(F.col("outcome") == "accepted"), name))
+        loaded = model.conform(d.filter(F.col("outcome") == "accepted"), name)
+        if blank_as_zero:
+            loaded = _zero_blank_numbers(loaded, name)
+        new[name] = stored.unionByName(loaded)
     new["players"], _ = recode_citizenship(new["players"])
     tables = Tables(**new)
     report = None
