@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "touchline.output.dir"
@@ -73,6 +74,12 @@ def materialize(df):
 
     Used where a result feeds several actions or writes, so its plan is not
     recomputed for each, and so a lost executor costs a re-read, not a replay.
+    Writing a checkpoint runs its input a second time unless it is cached, so
+    the input is persisted for the duration of the write and then released.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
