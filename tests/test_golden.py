@@ -160,6 +160,30 @@ def test_delete_club_cascades(spark, db):
     assert new.transfers.filter("transfer_id = 3").first().to_club_name == "North United"
 
 
+def test_rekey_rejects_clashes_and_counts_rows_once(spark, db):
+    mapping = spark.createDataFrame([(1, 101), (2, 3), (77, 300), (4, 400), (5, 400)], "old_id long, new_id long")
+    new, report = changes.rekey_clubs(db, mapping)
+    got = {r.old_id: (r.outcome, r.players_changed, r.games_changed, r.transfers_changed) for r in report.collect()}
+    assert got == {
+        1: ("rekeyed", 2, 6, 4),
+        2: ("clash", 0, 0, 0),
+        77: ("not_found", 0, 0, 0),
+        4: ("clash", 0, 0, 0),
+        5: ("clash", 0, 0, 0),
+    }
+    assert sorted(r.club_id for r in new.clubs.collect()) == [2, 3, 4, 5, 101]
+    assert new.games.filter("home_club_id = 1 OR away_club_id = 1").count() == 0
+    assert new.transfers.filter("from_club_id = 101 OR to_club_id = 101").count() == 4
+
+
+def test_rekey_competitions_moves_clubs_and_games(spark, db):
+    mapping = spark.createDataFrame([("L1", "L9")], "old_id string, new_id string")
+    new, report = changes.rekey(db, "competitions", mapping)
+    r = report.first()
+    assert (r.outcome, r.clubs_changed, r.games_changed) == ("rekeyed", 3, 6)
+    assert new.clubs.filter("competition_id = 'L9'").count() == 3
+
+
 def test_delete_player_cascades(spark, db):
     edits = spark.createDataFrame([(1, "delete", 1)], "seq long, action string, player_id long")
     new, report, _ = changes.delete_players(db, edits)

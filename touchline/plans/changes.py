@@ -166,17 +166,27 @@ def delete_clubs(db: Tables, keys: DataFrame) -> tuple[Tables, DataFrame]:
     return Tables(db.competitions, clubs, players, games, transfers), report
 
 
-def rekey_clubs(db: Tables, mapping: DataFrame) -> tuple[Tables, DataFrame]:
-    """Change club ids and every reference to them; clashing or unknown mappings are rejected."""
+def rekey(db: Tables, table: str, mapping: DataFrame) -> tuple[Tables, DataFrame]:
+    """Change the keys of ``table`` and every declared reference to them.
+
+    ``mapping`` holds ``(old_id, new_id)``.  A row is ``not_found`` when the
+    old key is not stored, ``clash`` when the new key is a stored key that
+    is not itself being changed or is shared by two mapping rows, else
+    ``rekeyed``.  The report counts, per mapping row and child table, the
+    child rows whose reference changed (a row counts once even when two of
+    its columns change).  Keys compare exactly.
+    """
+    key = model.KEYS[table]
+    parent = db.get(table)
     m = mapping.select("old_id", "new_id")
-    stored = db.clubs.select(F.col("club_id"))
-    olds = m.select(F.col("old_id").alias("club_id")).distinct()
+    stored = parent.select(F.col(key).alias("_k"))
+    olds = m.select(F.col("old_id").alias("_k")).distinct()
     shared = m.groupBy("new_id").agg(F.count(F.lit(1)).alias("_uses"))
-    clash_ids = stored.join(olds, "club_id", "left_anti").select(F.col("club_id").alias("new_id"), F.lit(True).alias("_taken"))
+    taken = stored.join(olds, "_k", "left_anti").select(F.col("_k").alias("new_id"), F.lit(True).alias("_taken"))
     d = (
-        m.join(stored.select(F.col("club_id").alias("old_id"), F.lit(True).alias("_known")), "old_id", "left")
+        m.join(stored.select(F.col("_k").alias("old_id"), F.lit(True).alias("_known")), "old_id", "left")
         .join(shared, "new_id", "left")
-        .join(clash_ids, "new_id", "left")
+        .join(taken, "new_id", "left")
     )
     outcome = (
         F.when(F.col("_known").isNull(), "not_found")
@@ -186,57 +196,47 @@ def rekey_clubs(db: Tables, mapping: DataFrame) -> tuple[Tables, DataFrame]:
     d = materialize(d.withColumn("outcome", outcome))
     ok = d.filter(F.col("outcome") == "rekeyed").select("old_id", "new_id")
 
-    def remap(df: DataFrame, column: str) -> tuple[DataFrame, str]:
-        flag = f"_hit_{column}"
-        r = ok.select(F.col("old_id").alias(column), F.col("new_id").alias(f"_new_{column}"), F.lit(True).alias(flag))
-        j = df.join(r, column, "left").withColumn(column, F.coalesce(f"_new_{column}", column)).drop(f"_new_{column}")
-        return j, flag
-
-    clubs, _ = remap(db.clubs, "club_id")
-    players, pf = remap(db.players, "current_club_id")
-    games, gh = remap(db.games, "home_club_id")
-    games, ga = remap(games, "away_club_id")
-    transfers, tf = remap(db.transfers, "from_club_id")
-    transfers, tt = remap(transfers, "to_club_id")
-
-    def changed(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
-        parts = [df.filter(F.col(f"_hit_{c}")).select(key, F.col(f"_orig_{c}").alias("old_id")) for c in cols]
-        u = parts[0]
-        for p in parts[1:]:
-            u = u.unionByName(p)
-        return u.distinct().groupBy("old_id").agg(F.count(F.lit(1)).alias("n"))
-
-    players_o = db.players.select("player_id", F.col("current_club_id").alias("_orig_current_club_id")).join(
-        players.select("player_id", pf), "player_id"
-    )
-    games_o = db.games.select(
-        "game_id", F.col("home_club_id").alias("_orig_home_club_id"), F.col("away_club_id").alias("_orig_away_club_id")
-    ).join(games.select("game_id", gh, ga), "game_id")
-    transfers_o = db.transfers.select(
-        "transfer_id", F.col("from_club_id").alias("_orig_from_club_id"), F.col("to_club_id").alias("_orig_to_club_id")
-    ).join(transfers.select("transfer_id", tf, tt), "transfer_id")
-    pc = changed(players_o, "player_id", ["current_club_id"]).withColumnRenamed("n", "players_changed")
-    gc = changed(games_o, "game_id", ["home_club_id", "away_club_id"]).withColumnRenamed("n", "games_changed")
-    tc = changed(transfers_o, "transfer_id", ["from_club_id", "to_club_id"]).withColumnRenamed("n", "transfers_changed")
-    report = d.join(pc, "old_id", "left").join(gc, "old_id", "left").join(tc, "old_id", "left")
+    def remap(df: DataFrame, column: str) -> DataFrame:
+        r = ok.select(F.col("old_id").alias(column), F.col("new_id").alias("_new"), F.lit(True).alias(f"_hit_{column}"))
+        return df.join(r, column, "left").withColumn(column, F.coalesce("_new", column)).drop("_new")
+
+    new = {table: remap(parent, key).select(parent.columns)}
+    children: dict[str, list[str]] = {}
+    for ref in model.REFERENCES:
+        if ref.parent == table:
+            children.setdefault(ref.child, []).append(ref.column)
+    report = d
+    counted = []
+    for child, cols in children.items():
+        original = db.get(child)
+        ckey = model.KEYS[child]
+        df = original.withColumns({f"_orig_{c}": F.col(c) for c in cols})
+        for c in cols:
+            df = remap(df, c)
+        parts = [df.filter(F.col(f"_hit_{c}")).select(ckey, F.col(f"_orig_{c}").alias("old_id")) for c in cols]
+        hits = parts[0]
+        for part in parts[1:]:
+            hits = hits.unionByName(part)
+        name = f"{child}_changed"
+        report = report.join(hits.distinct().groupBy("old_id").agg(F.count(F.lit(1)).alias(name)), "old_id", "left")
+        counted.append(name)
+        new[child] = df.select(original.columns)
     rekeyed = F.col("outcome") == "rekeyed"
     report = report.select(
         "old_id",
         "new_id",
         "outcome",
-        *[
-            F.when(rekeyed, F.coalesce(c, F.lit(0))).otherwise(F.lit(0)).cast("long").alias(c)
-            for c in ("players_changed", "games_changed", "transfers_changed")
-        ],
-    )
-    new = Tables(
-        db.competitions,
-        clubs.select(db.clubs.columns),
-        players.select(db.players.columns),
-        games.select(db.games.columns),
-        transfers.select(db.transfers.columns),
-    )
-    return new, report
+        *[F.when(rekeyed, F.coalesce(c, F.lit(0))).otherwise(F.lit(0)).cast("long").alias(c) for c in counted],
+    )
+    tables = db
+    for name, df in new.items():
+        tables = tables.with_table(name, df)
+    return tables, report
+
+
+def rekey_clubs(db: Tables, mapping: DataFrame) -> tuple[Tables, DataFrame]:
+    """Change club ids and every reference to them on players, games and transfers."""
+    return rekey(db, "clubs", mapping)
 
 
 # --- competitions -----------------------------------------------------------

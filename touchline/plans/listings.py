@@ -213,21 +213,24 @@ def list_transfers(db: Tables, search=None, per_page: int = 20) -> DataFrame:
     )
 
 
+def page_totals(df: DataFrame, per_page: int) -> DataFrame:
+    """One row: ``per_page``, the row count and the page count (rounded up; 0 rows give 0 pages)."""
+    n = F.count(F.lit(1))
+    return df.agg(
+        F.lit(per_page).cast("int").alias("per_page"),
+        n.cast("long").alias("total_rows"),
+        F.ceil(n / F.lit(per_page)).cast("long").alias("total_pages"),
+    )
+
+
 def listing_totals(db: Tables) -> DataFrame:
     """Row and page counts of the three listings under default parameters."""
-    players = db.players.agg(F.count(F.lit(1)).alias("n")).select(F.lit("players").alias("listing"), F.lit(50).alias("per_page"), "n")
-    games = games_with_clubs(db).agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit("games").alias("listing"), F.lit(10).alias("per_page"), "n"
-    )
-    transfers = db.transfers.agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit("transfers").alias("listing"), F.lit(20).alias("per_page"), "n"
-    )
-    return players.unionByName(games).unionByName(transfers).select(
-        "listing",
-        F.col("per_page").cast("int").alias("per_page"),
-        F.col("n").cast("long").alias("total_rows"),
-        F.ceil(F.col("n") / F.col("per_page")).cast("long").alias("total_pages"),
-    )
+    parts = [
+        page_totals(db.players, 50).select(F.lit("players").alias("listing"), "*"),
+        page_totals(games_with_clubs(db), 10).select(F.lit("games").alias("listing"), "*"),
+        page_totals(db.transfers, 20).select(F.lit("transfers").alias("listing"), "*"),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 FACETS = ("position", "sub_position", "country_of_citizenship", "foot")
