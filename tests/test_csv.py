@@ -45,6 +45,31 @@ def test_read_by_position_ignores_header_names(spark):
     assert rows == [(1, "Lee, Ana", "1", "x"), (2, 'Jo "JJ" Muller', "2", "y"), (3, "Two\nLines", "3", None), (4, "Solo", None, "z")]
 
 
+def test_csv_exports_load_like_the_same_feeds(spark):
+    from touchline import model
+    from touchline.plans import ingest
+    from touchline.sources import feeds_from_csv, read_feed
+
+    from .conftest import data_dir
+
+    root = data_dir("sf0.001")
+    names = {"competitions": "competition_feed", "clubs": "club_feed", "players": "player_feed", "games": "game_feed", "transfers": "transfer_feed"}
+    folder = tempfile.mkdtemp(prefix="run-csv-")
+    paths = {}
+    for table, feed in names.items():
+        path = os.path.join(folder, table)
+        model.read_table(spark, root, feed).coalesce(1).write.option("header", "true").option("escape", '"').option(
+            "quoteAll", "true"
+        ).csv(path)
+        paths[table] = path
+    db = model.load_tables(spark, root)
+    from_csv = ingest.load_checked(db, feeds_from_csv(spark, paths))
+    from_parquet = ingest.load_checked(db, {t: read_feed(spark, root, f) for t, f in names.items()})
+    assert ingest.load_report(from_csv[2], from_csv[0]).collect() == ingest.load_report(from_parquet[2], from_parquet[0]).collect()
+    for table in model.TABLES:
+        assert from_csv[0].get(table).exceptAll(from_parquet[0].get(table)).count() == 0
+
+
 def test_row_numbers_follow_files_and_splits(spark):
     folder = tempfile.mkdtemp(prefix="run-csv-")
     for i in range(3):
