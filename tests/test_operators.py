@@ -43,14 +43,15 @@ def test_top_n_per_group(spark):
 
 def test_containment_pairs_match_brute_force(spark):
     # Made-up names for the test, with accents, repeats and an empty term.
-    texts = ["Ana Linkasen", "Ana Linka", "Jo Müller", "Straße Nord", "", "ana", "Ana Linka"]
-    terms = ["ana", "linka", "muller", "strasse", "zz", "", "a"]
+    texts = ["Ana Linkasen", "Ana Linka", "Jo Müller", "Straße Nord", "", "ana", "Ana Linka", "Jo Mül­ler"]
+    terms = ["ana", "linka", "muller", "strasse", "zz", "", "a", "müller"]
     tdf = spark.createDataFrame([(t,) for t in texts], "t string")
     qdf = spark.createDataFrame([(q,) for q in terms], "q string")
     got = {(r["text"], r["term"]) for r in containment_pairs(tdf, "t", qdf, "q").collect()}
 
     def fold(s):
-        return s.lower().replace("ü", "u").replace("ß", "ss")
+        # The collation ignores case, accents and the soft hyphen.
+        return s.lower().replace("ü", "u").replace("ß", "ss").replace("\xad", "")
 
     expected = {(t, q) for t in set(texts) for q in set(terms) if fold(q) in fold(t)}
     assert got == expected

@@ -111,4 +111,6 @@ def fold_key(c: Column | str) -> Column:
     for src, dst in _EXPANSIONS:
         s = F.replace(s, F.lit(src), F.lit(dst))
     s = F.translate(s, _FOLD_FROM, _FOLD_TO)
-    return F.regexp_replace(s, r"\p{M}+", "")
+    # Combining marks, format characters (soft hyphen, zero-width joiners) and non-space controls
+    # carry no letter of their own under the collation.
+    return F.regexp_replace(s, r"[\p{M}\p{Cf}\x{0000}-\x{0008}\x{000E}-\x{001F}\x{007F}]+", "")
