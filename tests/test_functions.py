@@ -39,9 +39,9 @@ def test_parse_double(spark):
 
 
 def test_parse_date_forms(spark):
-    values = ["2020-1-5", "5/1/2020", "2020-01-05 00:00:00", "2020-01-05T12:00", "2021-02-30", "0000-00-00", "20-1-5", " 2020-02-29 ", None]
+    values = ["2020-1-5", "5/1/2020", "2020-01-05 00:00:00", "2020-01-05T12:00", "2021-02-30", "0000-00-00", "20-1-5", " 2020-02-29 ", None, "0000-1-1"]
     got = _one(spark, values, parse_date)
-    assert got == [date(2020, 1, 5), date(2020, 1, 5), date(2020, 1, 5), None, None, None, None, date(2020, 2, 29), None]
+    assert got == [date(2020, 1, 5), date(2020, 1, 5), date(2020, 1, 5), None, None, None, None, date(2020, 2, 29), None, None]
 
 
 def test_clean_text_strips_unicode_space_and_cuts(spark):

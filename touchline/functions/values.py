@@ -53,18 +53,23 @@ def parse_integer(c: Column | str, kind: str = "int") -> Column:
     return F.when(ok, as_dec.cast(kind))
 
 
+def _calendar(d: Column) -> Column:
+    """Keep dates of years 1 to 9999; year 0 is no calendar date."""
+    return F.when(F.year(d) >= 1, d)
+
+
 def parse_date(c: Column | str) -> Column:
     """Date from the text before the first space: y-m-d, else d/m/yyyy."""
     s = F.substring_index(strip_ws(c), " ", 1)
     ymd = F.when(s.rlike(YMD_PATTERN), F.try_to_date(s, "yyyy-M-d"))
     dmy = F.when(s.rlike(DMY_PATTERN), F.try_to_date(s, "d/M/yyyy"))
-    return F.coalesce(ymd, dmy)
+    return _calendar(F.coalesce(ymd, dmy))
 
 
 def parse_strict_ymd(c: Column | str) -> Column:
     """Date only when the whole text is year-month-day."""
     s = strip_ws(c)
-    return F.when(s.rlike(YMD_PATTERN), F.try_to_date(s, "yyyy-M-d"))
+    return _calendar(F.when(s.rlike(YMD_PATTERN), F.try_to_date(s, "yyyy-M-d")))
 
 
 def age_years(dob: Column | str, as_of: str) -> Column:
