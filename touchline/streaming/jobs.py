@@ -25,8 +25,8 @@ from ..sources import commit_tables, is_committed
 NEW_GAME_IDS = 2**62
 
 
-def _versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """Committed state versions under ``root`` as ``(batch_id, folder)``, oldest first."""
+def _attempts(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """State folders under ``root`` as ``(batch_id, folder)``, newest first (one listing, no reads)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -36,10 +36,22 @@ def _versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if name.startswith("v-"):
-            folder = f"{root.rstrip('/')}/{name}"
-            if is_committed(spark, folder):
-                out.append((int(name.split("-")[1]), folder))
-    return sorted(out)
+            out.append((int(name.split("-")[1]), f"{root.rstrip('/')}/{name}"))
+    return sorted(out, reverse=True)
+
+
+def _latest(spark: SparkSession, root: str, below: int | None = None) -> tuple[int, str] | None:
+    """The newest committed state (before batch ``below``), checking manifests from the newest down.
+
+    A crashed attempt has no manifest and is passed over; usually the first
+    folder looked at is the answer, so each batch reads one manifest, not all.
+    """
+    for batch_id, folder in _attempts(spark, root):
+        if below is not None and batch_id >= below:
+            continue
+        if is_committed(spark, folder):
+            return batch_id, folder
+    return None
 
 
 def _version_path(root: str, batch_id: int) -> str:
@@ -48,7 +60,7 @@ def _version_path(root: str, batch_id: int) -> str:
 
 
 def _done(spark: SparkSession, root: str, batch_id: int) -> bool:
-    return any(b == batch_id for b, _ in _versions(spark, root))
+    return any(b == batch_id and is_committed(spark, f) for b, f in _attempts(spark, root))
 
 
 def _numbered(batch: DataFrame, start: int) -> DataFrame:
@@ -119,9 +131,9 @@ def load_games_stream(
         if _done(spark, state_root, batch_id):
             return
         target = _version_path(state_root, batch_id)
-        prior = [v for v in _versions(spark, state_root) if v[0] < batch_id]
+        prior = _latest(spark, state_root, below=batch_id)
         if prior:
-            folder = prior[-1][1]
+            folder = prior[1]
             games = spark.read.parquet(model.table_path(folder, "games"))
             st = spark.read.parquet(model.table_path(folder, "state")).first()
             seen, next_id = st["rows_seen"], st["next_new_id"]
@@ -135,10 +147,10 @@ def load_games_stream(
         commit_tables(spark, target, {"games": res.table}, {"rejects": res.rejects, "state": state})
 
     _run(feed_stream(spark, feed_path), work, handle, max_batches)
-    versions = _versions(spark, state_root)
-    if not versions:
+    last = _latest(spark, state_root)
+    if last is None:
         return db.games
-    return spark.read.parquet(model.table_path(versions[-1][1], "games"))
+    return spark.read.parquet(model.table_path(last[1], "games"))
 
 
 def load_transfers_stream(
@@ -152,9 +164,9 @@ def load_transfers_stream(
         if _done(spark, state_root, batch_id):
             return
         target = _version_path(state_root, batch_id)
-        prior = [v for v in _versions(spark, state_root) if v[0] < batch_id]
+        prior = _latest(spark, state_root, below=batch_id)
         if prior:
-            folder = prior[-1][1]
+            folder = prior[1]
             transfers = spark.read.parquet(model.table_path(folder, "transfers"))
             st = spark.read.parquet(model.table_path(folder, "state")).first()
             seen, base = st["rows_seen"], st["last_id"]
@@ -168,10 +180,10 @@ def load_transfers_stream(
         commit_tables(spark, target, {"transfers": res.table}, {"rejects": res.rejects, "state": state})
 
     _run(feed_stream(spark, feed_path), work, handle, max_batches)
-    versions = _versions(spark, state_root)
-    if not versions:
+    last = _latest(spark, state_root)
+    if last is None:
         return db.transfers
-    return spark.read.parquet(model.table_path(versions[-1][1], "transfers"))
+    return spark.read.parquet(model.table_path(last[1], "transfers"))
 
 
 def club_spending_stream(spark: SparkSession, feed_path: str, work: str, max_batches: int | None = None) -> DataFrame:
@@ -190,9 +202,9 @@ def club_spending_stream(spark: SparkSession, feed_path: str, work: str, max_bat
         raw_cols = [c for c in batch.columns if c not in ("_file", "_row")]
         rows = batch.select(*raw_cols, F.xxhash64(F.to_json(F.struct(*raw_cols))).alias("_h"), F.to_json(F.struct(*raw_cols)).alias("_raw"))
         fresh = rows.dropDuplicates(["_raw"])
-        prior = [v for v in _versions(spark, state_root) if v[0] < batch_id]
+        prior = _latest(spark, state_root, below=batch_id)
         if prior:
-            folder = prior[-1][1]
+            folder = prior[1]
             seen = spark.read.parquet(model.table_path(folder, "seen"))
             totals = spark.read.parquet(model.table_path(folder, "totals"))
             fresh = fresh.join(seen, ["_h", "_raw"], "left_anti")
@@ -222,10 +234,10 @@ def club_spending_stream(spark: SparkSession, feed_path: str, work: str, max_bat
         commit_tables(spark, target, {}, {"totals": part.drop("_k"), "seen": new_seen})
 
     _run(feed_stream(spark, feed_path), work, handle, max_batches)
-    versions = _versions(spark, state_root)
-    if not versions:
+    last = _latest(spark, state_root)
+    if last is None:
         return spark.createDataFrame([], "to_club_name string, total_spent double, transfer_count bigint")
-    return spark.read.parquet(model.table_path(versions[-1][1], "totals"))
+    return spark.read.parquet(model.table_path(last[1], "totals"))
 
 
 def stream_game_feed_load(spark: SparkSession, root: str) -> DataFrame:
