@@ -45,17 +45,20 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     )
 
 
-def number_in_order(df: DataFrame, order_col: str, out_col: str) -> DataFrame:
+def number_in_order(df: DataFrame, order_col: str, out_col: str, bounds: tuple[int, int] | None = None) -> DataFrame:
     """Consecutive numbers 1..k over ``df`` in ascending ``order_col`` (unique, integral).
 
     Rows are bucketed by ranges of ``order_col``; each bucket is numbered by a
     window partitioned on the bucket, and bucket offsets come from a small
-    table of bucket counts (at most ``MAX_BUCKETS`` rows).
+    table of bucket counts (at most ``MAX_BUCKETS`` rows).  ``bounds``, when
+    the caller knows a range holding every value, saves a pass to find it.
     """
-    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    if bounds["lo"] is None:
-        return df.withColumn(out_col, F.lit(None).cast("long"))
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    if bounds is None:
+        found = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+        if found["lo"] is None:
+            return df.withColumn(out_col, F.lit(None).cast("long"))
+        bounds = (int(found["lo"]), int(found["hi"]))
+    lo, hi = bounds
     span = max(1 << 16, (hi - lo) // MAX_BUCKETS + 1)
     bucketed = df.withColumn("_bucket", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(span)).cast("long"))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))

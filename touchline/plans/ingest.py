@@ -220,15 +220,14 @@ def _repair_ids(
         keeps = keeps & (F.col("_orig") < F.lit(limit))
     d = d.withColumn("_keeps", F.coalesce(keeps, F.lit(False)))
     needs = d.filter(F.col("_eligible") & ~F.col("_keeps"))
-    if base is not None:
-        pass
-    elif limit is None:
-        top = stored.agg(F.max(key)).first()[0]
-        feed_top = clean.agg(F.max(key)).first()[0]
-        base = max(top or 0, feed_top or 0)
-    else:
+    # One pass over the materialised rows gives the feed's top id and its seq range.
+    stats = d.agg(F.max("_orig").alias("top"), F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    if base is None and limit is None:
+        base = max(stored.agg(F.max(key)).first()[0] or 0, stats["top"] or 0)
+    elif base is None:
         base = limit - 1
-    numbered = number_in_order(needs.select("seq"), "seq", "_n").select("seq", (F.lit(base) + F.col("_n")).alias("_new"))
+    seq_range = None if stats["lo"] is None else (int(stats["lo"]), int(stats["hi"]))
+    numbered = number_in_order(needs.select("seq"), "seq", "_n", seq_range).select("seq", (F.lit(base) + F.col("_n")).alias("_new"))
     d = d.join(numbered, "seq", "left")
     return d.withColumn(key, F.when(F.col("_keeps"), F.col("_orig")).otherwise(F.col("_new")))
 
