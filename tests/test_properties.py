@@ -52,6 +52,15 @@ ANALYTIC = [
     "suggest_names",
     "transfer_history",
     "integrity_audit",
+    "list_players",
+    "list_games",
+    "list_transfers",
+    "entity_directory",
+    "clubs_with_competition",
+    "sub_positions",
+    "top_spenders",
+    "recent_deals",
+    "rivalry_report",
 ]
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
