@@ -109,6 +109,20 @@ def test_history_includes_namesakes(db):
     assert [r.transfer_id for r in hist.collect()] == [2, 1, 5]
 
 
+def test_player_report_pages_the_whole_history(db):
+    pages = matching.player_report(db, page_size=2).filter("player_id = 1").orderBy("page").collect()
+    assert [p.page for p in pages] == [1, 2]
+    assert [h.transfer_id for p in pages for h in p.history] == [2, 1, 5]
+    lonely = matching.player_report(db, page_size=2).filter("player_id = 5").collect()
+    assert [(p.page, len(p.history)) for p in lonely] == [(1, 0)]
+
+
+def test_club_report_pages_peers(db):
+    rows = market.club_report(db, page_size=1).filter("club_id = 1").orderBy("page").collect()
+    assert [[q.peer_id for q in r.peers] for r in rows] == [[2], [3]]
+    assert len(rows[0].seasons) == 3 and rows[1].seasons == []
+
+
 def test_spending_rankings(db):
     top = market.top_spenders(db.transfers).orderBy("rank")
     assert _rows(top, "to_club_name", "total_spent", "transfer_count") == [

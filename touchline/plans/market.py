@@ -250,17 +250,26 @@ def stale_name_copies(db: Tables) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def club_report(db: Tables, n: int = 50) -> DataFrame:
-    """One nested row per stored club: profile, league peers and the recent ledger by season."""
+def club_report(db: Tables, n: int = 50, page_size: int = 50) -> DataFrame:
+    """Nested club pages: profile, league peers and the recent ledger by season.
+
+    The ledger is at most ``n`` rows per club, but a club has as many peers
+    as its competition has clubs, so peers are split into pages of
+    ``page_size``: one row per club and peer page.  Page 1 (present for
+    every stored club) carries the seasons; later pages carry only peers.
+    """
     from .joins import clubs_with_competition
     from .peers import league_peers
 
     profile = clubs_with_competition(db)
-    peers = league_peers(db.clubs).groupBy("club_id").agg(
+    peer_rows = league_peers(db.clubs).withColumn("page", F.ceil(F.col("peer_rank") / F.lit(page_size)).cast("long"))
+    peers = peer_rows.groupBy("club_id", "page").agg(
         F.sort_array(
             F.collect_list(F.struct("peer_rank", "peer_id", "peer_name", "peer_code", "peer_average_age", "peer_squad_size"))
         ).alias("peers")
     )
+    pages = db.clubs.select("club_id", F.lit(1).cast("long").alias("page")).unionByName(peers.select("club_id", "page")).distinct()
+    peers = pages.join(peers, ["club_id", "page"], "left")
     ledger = recent_ledger(db, n)
     shown = ledger.join(ledger_display(ledger), ["club_id", "rank"])
     seasons = shown.groupBy("club_id", "transfer_season").agg(
@@ -289,9 +298,10 @@ def club_report(db: Tables, n: int = 50) -> DataFrame:
     )
     return (
         profile.join(peers, "club_id", "left")
-        .join(by_club, "club_id", "left")
+        .join(by_club.withColumn("page", F.lit(1).cast("long")), ["club_id", "page"], "left")
         .select(
             "club_id",
+            "page",
             F.struct(
                 "name",
                 "club_code",
