@@ -80,6 +80,16 @@ def test_meetings_biggest_win_top_transfer(db):
     assert top.transfer_id == 3
 
 
+def test_rivalry_report_covers_pairs_that_only_traded(db):
+    rows = {(r.club_a, r.club_b): r for r in rivalry.rivalry_report(db).collect()}
+    traded = rows[(3, 4)]
+    assert traded.summary.matches == 0 and traded.last_meetings == [] and traded.biggest_win is None
+    assert traded.top_transfer.transfer_id == 5
+    met = rows[(1, 2)]
+    assert [m.game_id for m in met.last_meetings] == [4, 3, 2, 1, 6]
+    assert met.club_a_profile.name == "North FC" and met.summary.matches == 5
+
+
 def test_games_sorted_by_total_goals(db):
     ranked = listings.list_games(db, sort="home_goals").orderBy("rank")
     assert [r.game_id for r in ranked.collect()] == [2, 3, 1, 6, 4]
