@@ -35,6 +35,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,9 +44,9 @@ from touchline.llm.common import id_remainder, read_table, stored
 
 END = b"\n"  # white space, so no word can equal it
 TOP_WORDS = 512
-NAMED_WORDS = 1 << 20
-PARTITION_TOKENS = 4_000_000
-CHUNK_BYTES = 8_000_000
+NAMED_WORDS = 1 << 18
+PARTITION_TOKENS = 1_000_000
+CHUNK_BYTES = 4_000_000
 DISCOUNTED_COUNTS = 5
 UNNAMED = np.uint64(1 << 63)
 START = np.uint64(1 << 62)
@@ -86,12 +87,12 @@ def discounted(counts: np.ndarray) -> np.ndarray:
 
 
 def packed(values: np.ndarray) -> bytes:
-    """The bytes of 64-bit numbers, highest bytes together, so that small numbers compress well."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Compressed 64-bit numbers; bytes of equal weight lie together, so small numbers shrink well."""
+    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").reshape(-1)
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view("<u8").reshape(-1)
 
 
 @dataclass
@@ -108,8 +109,9 @@ class WordTable:
         self.by_hash = np.argsort(self.hashes)
         self.sorted_hashes = self.hashes[self.by_hash]
         shares = discounted(self.counts) / max(1, self.tokens)
-        self.unnamed_share = max(1 - shares.sum(), 0.5 / (self.tokens + 1)) / (self.types - len(self.counts) + 1)
-        self.shares = shares / (shares.sum() + self.unnamed_share * (self.types - len(self.counts) + 1))
+        unnamed = self.types - len(self.counts) + 1  # with one class for all unknown words
+        left = max(1 - shares.sum(), 0.5 / (self.tokens + 1))
+        self.shares, self.unnamed_share = shares / (shares.sum() + left), left / unnamed / (shares.sum() + left)
 
     def codes(self, hashes: np.ndarray) -> np.ndarray:
         """The rank of named words; the marked hash of others."""
@@ -236,16 +238,18 @@ def evaluate_partition(table: WordTable, rows: pd.DataFrame) -> Iterator[dict]:
     """
     sizes = [unpacked(s).astype(np.int64) for s in rows["sizes"]]
     starts = np.cumsum([0, *map(len, sizes)])
-    owner = np.repeat(np.arange(starts[-1]), np.concatenate(sizes))
+    owner = np.repeat(np.arange(starts[-1], dtype=np.int32), np.concatenate(sizes))
     learned = np.frombuffer(b"".join(rows["learned"]), np.uint8)[owner]
     first, second = (np.concatenate([unpacked(x) for x in rows[c]]) for c in ("first", "second"))
     mixed = first * np.uint64(0x9E3779B97F4A7C15) ^ (second * np.uint64(0xC2B2AE3D27D4EB4F) + (first >> np.uint64(29)))
     _, example, kind = np.unique(mixed, return_index=True, return_inverse=True)
+    firsts, seconds = first[example], second[example]
+    del mixed, first, second  # the pairs' kinds stand for them from here on
     counts = np.bincount(kind, learned, len(example))
-    heads, head = np.unique(first[example], return_inverse=True)
+    heads, head = np.unique(firsts, return_inverse=True)
     place = table.top_place(heads)
     followed = np.where(place >= 0, table.followed()[place], np.bincount(head, counts, len(heads)))
-    chance, single = discounted(counts) / (followed[head] + 1), table.share(second[example])
+    chance, single = discounted(counts) / (followed[head] + 1), table.share(seconds)
     spent, covered = np.bincount(head, chance, len(heads)), np.bincount(head, single * (counts > 0), len(heads))
     handed_down = np.where(place >= 0, 1.0, (1 - spent) / np.maximum(1 - covered, 1e-12))
     logs = np.log10(np.where(counts > 0, chance, handed_down[head] * single))
@@ -255,12 +259,12 @@ def evaluate_partition(table: WordTable, rows: pd.DataFrame) -> Iterator[dict]:
     edges = np.searchsorted(waits, starts)
     for i, chunk in enumerate(rows["chunk"]):
         part = slice(edges[i], edges[i + 1])
-        yield {"chunk": chunk, "sums": sums[starts[i] : starts[i + 1]].tobytes(),
+        yield {"chunk": chunk, "sums": sums[starts[i] : starts[i + 1]].astype(np.float32).tobytes(),
                "waits": packed(waits[part] - starts[i]), "weights": packed(weights[part])}
     top = place >= 0
     mass = np.zeros((2, TOP_WORDS + 1))
     mass[:, place[top]] = spent[top], covered[top]
-    yield {"chunk": -1, "sums": mass.tobytes(), "waits": b"", "weights": b""}
+    yield {"chunk": -1, "sums": mass.tobytes(), "waits": packed(np.zeros(0)), "weights": packed(np.zeros(0))}
 
 
 def frequent_pairs(pairs: DataFrame) -> np.ndarray:
@@ -329,7 +333,7 @@ def score(docs: DataFrame, learned: Column) -> DataFrame:
         sizes, count = unpacked(c["sizes"]).astype(np.int64), len(c["tokens"])
         total = np.bincount(np.repeat(np.arange(count), sizes), pair_logs[pair_cells(unpacked(c["first"]), unpacked(c["second"]))], count)
         for found, waits, weights in parts[["sums", "waits", "weights"]].itertuples(index=False):
-            total += np.frombuffer(found) + np.bincount(unpacked(waits).astype(np.int64), weight_logs[unpacked(weights).astype(np.int64)], count)
+            total += np.frombuffer(found, np.float32) + np.bincount(unpacked(waits).astype(np.int64), weight_logs[unpacked(weights).astype(np.int64)], count)
         return pd.DataFrame({
             "chunk": c["chunk"], "place": range(count), "doc_id": pd.array(list(c["doc_ids"]), "Int64"), "learned": np.frombuffer(c["learned"], np.uint8) > 0,
             "n_tokens": c["tokens"], "known": c["known"], "base": c["base"], "score": total,
