@@ -40,7 +40,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.common import id_remainder, read_table, stored
+from touchline.llm.common import id_remainder, read_table, small_batches, stored
 
 END = b"\n"  # white space, so no word can equal it
 TOP_WORDS = 512
@@ -149,7 +149,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for text in batch["text"]:
                 counter.update(text_words(text))
-                if len(counter) > 500_000:
+                if len(counter) > 200_000:
                     yield pd.DataFrame({"word": list(map(word_hash, counter)), "n": list(counter.values())})
                     counter.clear()
         yield pd.DataFrame({"word": list(map(word_hash, counter)), "n": list(counter.values())}, dtype="int64")
@@ -308,10 +308,12 @@ def score(docs: DataFrame, learned: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = docs.select("doc_id", "text", learned.alias("learned"))
-    words = stored(count_words(rows.where("learned")), "single-words")
+    with small_batches(spark):
+        words = stored(count_words(rows.where("learned")), "single-words")
     table = word_table(words)
     partitions = max(1, -(-table.tokens // PARTITION_TOKENS), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    pairs = stored(packed_pairs(rows, table, partitions), "word-pairs")
+    with small_batches(spark):
+        pairs = stored(packed_pairs(rows, table, partitions), "word-pairs")
     sent = spark.sparkContext.broadcast(table)
 
     def evaluate(part: pd.DataFrame) -> pd.DataFrame:
