@@ -13,18 +13,18 @@ block is sent to every task and all documents are compared with it where they
 lie, so documents are never shuffled and neither a common passage nor a large
 source gathers in one task.  More items mean more blocks, never fewer checks.
 
-Words are runs of letters and digits, lower-cased, so punctuation and layout
-do not hide a match.  Items shorter than ``MIN_TILE`` words match as a whole.
+Words are cut at white space and ASCII punctuation, A-Z lower-cased, so
+punctuation and layout do not hide a match.  Items shorter than ``MIN_TILE`` words match as a whole.
 Null and empty texts and items without a word match nothing; repeated items
 are each reported.
 """
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -36,13 +36,13 @@ from touchline.llm.common import read_table
 MIN_TILE = 5
 MIN_COVERAGE = 0.8
 BLOCK_WORDS = 2_000_000
-WORD = re.compile(r"[^\W_]+")
+PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
 BASE = 1_000_003
 LEAKS = "array<struct<item_id:string,coverage:double,tiles:int>>"
 
 
-def text_words(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+def text_words(text: str | None) -> list[bytes]:
+    return (text or "").encode("utf-8", "replace").translate(PLAIN).split()
 
 
 def window_hashes(codes: np.ndarray, length: int) -> np.ndarray:
@@ -120,14 +120,14 @@ class ItemBlock:
 
     def leaks(self, text: str | None, min_coverage: float) -> list[tuple[str, float, int]]:
         """(item_id, coverage, tiles) of every item that the text contains."""
-        code = self.codes.get
-        doc = np.array([code(w, -1) for w in text_words(text)], np.int64)
+        doc = np.fromiter(map(self.codes.get, text_words(text), repeat(-1)), np.int64)
         shared: dict[int, list[np.ndarray]] = defaultdict(list)
         for size, (hashes, owners) in self.seeds.items():
-            if len(doc) >= size:
+            at = np.flatnonzero(free_windows(doc < 0, size)) if len(doc) >= size else []
+            if len(at):
                 found = window_hashes(doc, size)
-                at = np.flatnonzero(free_windows(doc < 0, size))
-                for place in at[np.isin(found[at], hashes)]:
+                nearest = np.minimum(np.searchsorted(hashes, found[at]), len(hashes) - 1)
+                for place in at[hashes[nearest] == found[at]]:
                     for owner in owners[int(found[place])]:
                         shared[owner].append(np.arange(place, place + size))
         out = []

@@ -142,7 +142,7 @@ def mix(docs: DataFrame, sources: Column, size: Column) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """doc_id, size, source_size, target and taken of every document."""
     docs = read_table(spark, folder, "documents")
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("words"))
+    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("words")), "document-sizes")
     return mix(sized, F.array("source"), F.col("words")).select("doc_id", "size", "source_size", "target", "taken")
 
 
