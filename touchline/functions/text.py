@@ -9,13 +9,15 @@ Search text is always literal: ``%`` and ``_`` are plain characters.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 COLLATION = "UNICODE_CI_AI"
 
 # Unicode white space, as stripped from both ends of raw text.
-_WS = r"[\s\p{Z}\x{0085}\x{200B}\x{FEFF}]"
+_WS = r"[\s\p{Z}\x{0085}]"
 
 
 def _col(c: Column | str) -> Column:
@@ -69,48 +71,50 @@ def text_length(c: Column | str) -> Column:
     return F.char_length(_col(c))
 
 
-def _fold_table() -> tuple[str, str]:
-    """Single-character folds for U+00C0..U+04FF, derived by rule.
+# Letters that the collation equates with a base letter although Unicode does not decompose them.
+_VARIANTS = {
+    "a": "ꟁꞛ", "d": "ðđꝺ", "f": "ꝼ", "g": "ꞡᵹ", "h": "ħ", "k": "ꞣ", "l": "łŀ", "n": "ꞥ", "o": "øꞝ", "r": "ꞃꝛꞧ", "s": "ꞩꟙꞅ", "t": "ꞇ",
+    "u": "ꞟ", "w": "ꟃ", "ʩ": "𝼀", "σ": "ς", "ι": "ͺ",
+    "в": "ᲀ", "г": "ґ", "д": "ᲁ", "о": "ꙫꙭꚛꚙꙩꙮᲂ", "с": "ᲃ", "т": "ᲅᲄ", "ꙋ": "ᲈ", "ъ": "ᲆ", "ѣ": "ᲇ",
+    "כ": "ך", "מ": "ם", "נ": "ן", "פ": "ף", "צ": "ץ",
+    "ء": "ࢇٴࢃ", "ا": "ࢂࡱࡰࡲࡹࡻࡵࡷࢁࡿࢭࡶࢀࡼࡾࡽࡴࡸࡳࡺ", "و": "ۥࢄ", "ي": "ۦࢅࢆ", "ی": "ࣉ", "ٷ": "ﯝ",
+}
 
-    Each lower-case letter maps to its canonical decomposition's first
-    character when the rest are combining marks (``é`` -> ``e``).
-    """
-    import unicodedata
-
-    src, dst = [], []
-    for cp in range(0xC0, 0x500):
-        ch = chr(cp).lower()
-        if len(ch) != 1 or ch in src:
-            continue
-        base = unicodedata.normalize("NFD", ch)
-        if len(base) > 1 and all(unicodedata.combining(c) for c in base[1:]):
-            src.append(ch)
-            dst.append(base[0])
-    # Letters with a stroke or without a decomposition, folded to their base letter.
-    for ch, base in zip("øđðłħŧı", "oddlhti"):
-        if ch not in src:
-            src.append(ch)
-            dst.append(base)
-    return "".join(src), "".join(dst)
+# Letters that the collation equates with several letters.
+_EXPANSIONS = {
+    "aa": "ꜳ𐞀", "ae": "æǣǽᴭ𐞃", "ao": "ꜵ", "au": "ꜷ", "av": "ꜹꜻ", "ay": "ꜽ", "db": "ȸ", "dz": "ǆǳʣ𐞇", "ffi": "ﬃ", "ffl": "ﬄ", "ff": "ﬀ", "fi": "ﬁ",
+    "fl": "ﬂ", "ij": "ĳ", "lj": "ǉ", "ll": "ỻ", "ls": "ʪ𐞙", "lz": "ʫ𐞚", "nj": "ǌ", "oe": "œꟹ", "oo": "ꝏ", "qp": "ȹ", "ss": "ß", "st": "ﬅﬆ",
+    "th": "ᵺ", "ts": "ƾʦ𐞬", "tz": "ꜩ", "vy": "ꝡ", "zw": "ƍ", "ʼn": "ŉ", "aʾ": "ẚ",
+}
 
 
-_FOLD_FROM, _FOLD_TO = _fold_table()
+def _fold_table() -> tuple[str, str]:
+    """Folds of single letters: to the base letter of their decomposition, and those of ``_VARIANTS``."""
+    folds = {v: base for base, variants in _VARIANTS.items() for v in variants}
+    for code in range(0xA0, 0x1F000):
+        letter = chr(code).lower()
+        if len(letter) == 1 and unicodedata.category(letter)[0] == "L":
+            base = "".join(c for c in unicodedata.normalize("NFKD", letter) if not unicodedata.combining(c)).lower()
+            if len(base) == 1 and base != letter:
+                folds.setdefault(letter, folds.get(base, base))
+    return "".join(folds), "".join(folds.values())
+
 
-# Letters that compare equal to two letters.
-_EXPANSIONS = (("ß", "ss"), ("æ", "ae"), ("œ", "oe"), ("ĳ", "ij"))
+_FOLD_FROM, _FOLD_TO = _fold_table()
 
 
 def fold_key(c: Column | str) -> Column:
     """A plain-text key that folds case and accents at least as far as the collation does.
 
-    Equal under the collation implies equal keys (and containment implies
-    key containment), so the key can drive hash joins whose candidates are
-    then confirmed with the collation itself.
+    For Latin, Greek, Cyrillic, Hebrew and Arabic letters, equal under the
+    collation implies equal keys (and containment implies key containment), so
+    the key can propose candidates that the collation itself then confirms.
     """
-    s = F.lower(_col(c))
-    for src, dst in _EXPANSIONS:
-        s = F.replace(s, F.lit(src), F.lit(dst))
+    s = expanded = F.lower(_col(c))
+    for letters, sources in _EXPANSIONS.items():
+        expanded = F.regexp_replace(expanded, f"[{sources}]", letters)
+    s = F.when(s.rlike(f"[{''.join(_EXPANSIONS.values())}]"), expanded).otherwise(s)
     s = F.translate(s, _FOLD_FROM, _FOLD_TO)
     # Combining marks, format characters (soft hyphen, zero-width joiners) and non-space controls
     # carry no letter of their own under the collation.
-    return F.regexp_replace(s, r"[\p{M}\p{Cf}\x{0000}-\x{0008}\x{000E}-\x{001F}\x{007F}]+", "")
+    return F.regexp_replace(s, r"[\p{M}\p{Cf}\x{0640}\x{0000}-\x{0008}\x{000E}-\x{001F}\x{007F}]+", "")

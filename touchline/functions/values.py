@@ -38,11 +38,11 @@ def parse_integer(c: Column | str, kind: str = "int") -> Column:
     """Integer from decimal text, truncated toward zero; NULL on junk or overflow."""
     s = strip_ws(c)
     limit = _LIMITS[kind]
-    # Exact digits keep full 64-bit precision; other decimals go through a double.
-    digits = s.rlike(r"^[+-]?[0-9]+$")
-    exact = s.try_cast("decimal(38,0)")
+    # Plain decimals are cut at the point as text, so no digit is lost; only exponents go through a double.
+    plain = r"^([+-]?)0*([0-9]*)(?:\.[0-9]*)?$"
+    exact = F.concat(F.regexp_extract(s, plain, 1), F.lit("0"), F.regexp_extract(s, plain, 2)).try_cast("decimal(38,0)")
     via_double = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
-    as_dec = F.when(digits, exact).otherwise(
+    as_dec = F.when(s.rlike(plain) & s.rlike("[0-9]"), exact).otherwise(
         F.when(
             F.abs(via_double) < F.lit(float(limit)),
             F.when(via_double < 0, F.ceil(via_double)).otherwise(F.floor(via_double)).cast("decimal(38,0)"),

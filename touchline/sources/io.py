@@ -9,6 +9,7 @@ file.  No pass over the data runs on the driver.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,7 +97,10 @@ def commit_tables(spark: SparkSession, out: str, tables: dict[str, DataFrame], e
 
 def is_committed(spark: SparkSession, out: str) -> bool:
     """Whether a folder written by :func:`commit_tables` holds a manifest."""
+    path = f"{out.rstrip('/')}/{MANIFEST}"
     try:
-        return spark.read.json(f"{out.rstrip('/')}/{MANIFEST}").count() > 0
-    except Exception:
-        return False
+        return spark.read.json(path).count() > 0
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
