@@ -212,9 +212,11 @@ def _repair_ids(
     """
     stored_keys = stored.select(F.col(key).alias("_orig")).distinct().withColumn("_stored", F.lit(True))
     d = clean.withColumn("_orig", F.col(key)).withColumn("_eligible", eligible)
-    d = d.join(stored_keys, "_orig", "left").withColumn("_stored", F.coalesce("_stored", F.lit(False)))
-    firsts = d.filter(F.col("_eligible") & F.col("_orig").isNotNull()).groupBy("_orig").agg(F.min("seq").alias("_first"))
-    d = materialize(d.join(firsts, "_orig", "left"))
+    # Rows without an id match nothing: they stay out of the joins, which would gather them in one task.
+    unnumbered = d.filter(F.col("_orig").isNull()).withColumns({"_stored": F.lit(False), "_first": F.lit(None).cast("long")})
+    d = d.filter(F.col("_orig").isNotNull()).join(stored_keys, "_orig", "left").withColumn("_stored", F.coalesce("_stored", F.lit(False)))
+    firsts = d.filter("_eligible").groupBy("_orig").agg(F.min("seq").alias("_first"))
+    d = materialize(d.join(firsts, "_orig", "left").unionByName(unnumbered))
     keeps = F.col("_orig").isNotNull() & ~F.col("_stored") & (F.col("seq") == F.col("_first"))
     if limit is not None:
         keeps = keeps & (F.col("_orig") < F.lit(limit))

@@ -168,7 +168,9 @@ def ledger_order() -> list[Column]:
 def recent_ledger(db: Tables, n: int | None = 50) -> DataFrame:
     """Each club's ``n`` latest ledger rows by season text, then date, both descending."""
     # Cut to n rows per club first, so names and player fields are joined to the kept rows only.
-    ranked = top_n(ledger_sides(db), ["club_id"], ledger_order(), n)
+    # Ranking comes before the join to stored clubs: each map task then sends at most n rows of a hot club.
+    ranked = top_n(club_sides(db.transfers.drop("from_club_name", "to_club_name")), ["club_id"], ledger_order(), n)
+    ranked = ranked.join(db.clubs.select("club_id"), "club_id", "left_semi")
     return enrich_ledger(ranked.withColumn("rank", F.col("rank").cast("int")), db)
 
 
@@ -192,7 +194,7 @@ def season_balance(db: Tables, n: int = 50) -> DataFrame:
 
 def season_balance_full(db: Tables) -> DataFrame:
     """Per club and season over all the club's transfers, with net = earned - spent."""
-    totals = _season_totals(club_ledger(db, with_player=False))
+    totals = _season_totals(ledger_sides(db))
     return totals.withColumn("net", F.col("earned") - F.col("spent"))
 
 
