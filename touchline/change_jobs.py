@@ -50,6 +50,13 @@ def delete_transfers(spark: SparkSession, root: str) -> DataFrame:
     return write_change(spark, "delete_transfers", {"transfers": new.transfers}, out)
 
 
+def replay_transfer_edits(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the transfer form log in order; write transfers, players and rejected forms; return the transfers."""
+    new, rejects = changes.replay_transfer_edits(_db(spark, root), _edits(spark, root, "transfer_edits"))
+    tables = {"transfers": new.transfers, "players": new.players}
+    return commit_tables(spark, new_output_dir(spark, "replay_transfer_edits"), tables, {"rejects": rejects})["transfers"]
+
+
 def sync_current_club(spark: SparkSession, root: str) -> DataFrame:
     new, out = changes.sync_current_club(_db(spark, root))
     return write_change(spark, "sync_current_club", {"players": new.players}, out)

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from . import model
 from .functions import folded
 from .operators import global_rank
-from .plans import benchmarks, ingest, listings, market, matching, peers, rivalry
+from .plans import benchmarks, doubles, ingest, listings, market, matching, peers, rivalry, seasons
 from .plans.joins import clubs_with_competition as _clubs_with_competition
 from .plans.joins import games_with_clubs as _games_with_clubs
 from .plans.joins import players_with_club as _players_with_club
 from .plans.joins import transfers_with_player as _transfers_with_player
 from .session import new_output_dir
-from .sources import commit_tables, read_feed, read_json, read_tables, write_json, write_tables
+from .sources import commit_tables, feeds_from_texts, read_feed, read_json, read_tables, write_json, write_tables
 
 
 def _db(spark: SparkSession, root: str) -> model.Tables:
@@ -57,6 +57,10 @@ def club_game_record(spark: SparkSession, root: str) -> DataFrame:
     return rivalry.club_game_record(model.read_table(spark, root, "games"))
 
 
+def league_tables(spark: SparkSession, root: str) -> DataFrame:
+    return seasons.league_tables(model.read_table(spark, root, "games"), model.read_table(spark, root, "competitions"))
+
+
 def rivalry_report(spark: SparkSession, root: str) -> DataFrame:
     """Write the nested pair reports as JSON to a new folder and return them read back."""
     report = rivalry.rivalry_report(_db(spark, root))
@@ -276,6 +280,10 @@ def club_report(spark: SparkSession, root: str) -> DataFrame:
     return read_json(spark, path, report.schema)
 
 
+def career_stays(spark: SparkSession, root: str) -> DataFrame:
+    return seasons.career_stays(model.read_table(spark, root, "transfers"))
+
+
 def distinct_signings(spark: SparkSession, root: str) -> DataFrame:
     return market.distinct_signings(model.read_table(spark, root, "transfers"))
 
@@ -375,6 +383,43 @@ def load_bulk_all(spark: SparkSession, root: str) -> DataFrame:
     return out["report"]
 
 
+# What a loaded row is called in a load listing: its label and its amount, per table.
+LISTED = {
+    "competitions": ("competition_name", None),
+    "clubs": ("name", "squad_size"),
+    "players": ("name", "market_value"),
+    "games": ("stadium", "attendance"),
+    "transfers": ("player_name", "transfer_fee"),
+}
+
+
+def load_bulk_files(spark: SparkSession, root: str) -> DataFrame:
+    """Bulk-load exports kept as CSV texts into empty tables; write the tables; list every loaded row."""
+    empty = model.Tables(**{t: spark.createDataFrame([], model.schema(t)) for t in model.TABLES})
+    tables, report = ingest.load_bulk(empty, feeds_from_texts(model.read_table(spark, root, "export_files")))
+    out = commit_tables(spark, new_output_dir(spark, "load_bulk_files"), dict(tables.items()), {"report": report})
+    listing = None
+    for name, (label, amount) in LISTED.items():
+        rows = out[name].select(
+            F.lit(name).alias("table_name"),
+            F.col(model.KEYS[name]).cast("string").alias("row_id"),
+            F.col(label).alias("label"),
+            (F.col(amount) if amount else F.lit(None)).cast("double").alias("amount"),
+        )
+        listing = rows if listing is None else listing.unionByName(rows)
+    return listing
+
+
+def undouble_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Load the player and game feeds, drop rows stored twice, and write players, games and transfers."""
+    db = _db(spark, root)
+    players = ingest.load_players(db.players, _feed(spark, root, "players"), db.clubs).table
+    games = ingest.load_games(db.games, _feed(spark, root, "games"), db.clubs, db.competitions).table
+    new, dropped = doubles.undouble(db.with_table("players", players).with_table("games", games))
+    tables = {t: new.get(t) for t in ("players", "games", "transfers")}
+    return commit_tables(spark, new_output_dir(spark, "undouble_loads"), tables, {"dropped": dropped})["dropped"]
+
+
 def store_tables(spark: SparkSession, root: str) -> DataFrame:
     """Write the five tables under their declared schemas (games by season) and read them back."""
     db = _db(spark, root)

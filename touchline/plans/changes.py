@@ -490,6 +490,40 @@ def delete_transfers(db: Tables, edits: DataFrame) -> tuple[Tables, DataFrame]:
     return db.with_table("transfers", transfers), out
 
 
+def replay_transfer_edits(db: Tables, edits: DataFrame, as_of: str = AS_OF) -> tuple[Tables, DataFrame]:
+    """Apply the whole transfer form log in ``seq`` order, as if one form at a time, in three set-based steps.
+
+    Whether an add is accepted depends on players' and clubs' names alone, so
+    all adds come first and fix when each transfer came to be.  The first
+    delete after that ends it, and an edit counts if it falls in between; the
+    last accepted edit of a transfer decides its fields.  Players end in the
+    club of their last accepted moving form, deleted transfers included.
+    Returns the new tables and the rejected forms with their reason.
+    """
+    added, adds = add_transfers(db, edits, as_of)
+    adds = materialize(adds)
+    born = db.transfers.select("transfer_id", F.lit(None).cast("long").alias("_born")).unionByName(
+        adds.filter(F.col("outcome") == "accepted").select("transfer_id", F.col("seq").alias("_born"))
+    )
+    later = edits.filter(F.col("action").isin("edit", "delete")).join(born.withColumn("_known", F.lit(True)), "transfer_id", "left")
+    later = later.withColumn("_known", F.coalesce("_known", F.lit(False)) & (F.col("_born").isNull() | (F.col("_born") < F.col("seq"))))
+    ends = later.filter((F.col("action") == "delete") & F.col("_known")).groupBy("transfer_id").agg(F.min("seq").alias("_end"))
+    # Forms without an id name no transfer; only forms that name one meet the table of first deletes.
+    named = later.filter("_known").join(ends, "transfer_id", "left")
+    later = materialize(named.unionByName(later.filter("NOT _known").withColumn("_end", F.lit(None).cast("long"))))
+    present = F.col("_known") & (F.col("_end").isNull() | (F.col("seq") < F.col("_end")))
+    edited, edit_rows = edit_transfers(added, later.filter((F.col("action") == "edit") & present).select(edits.columns), as_of)
+    edit_rows = materialize(edit_rows)
+    moves = adds.unionByName(edit_rows).filter("moved_player").select("seq", "player_id", "to_club_id")
+    final = edited.transfers.join(ends.select("transfer_id"), "transfer_id", "left_anti").select(db.transfers.columns)
+    absent = F.when(F.col("_end").isNotNull(), "already_deleted").otherwise("not_found")
+    unmet = later.filter(~present & ((F.col("action") == "edit") | ~F.col("_known") | (F.col("seq") > F.col("_end"))))
+    rejects = unmet.select("seq", F.when(F.col("action") == "edit", "not_found").otherwise(absent).alias("reason")).unionByName(
+        adds.unionByName(edit_rows).filter(F.col("outcome") == "rejected").select("seq", "reason")
+    )
+    return Tables(db.competitions, db.clubs, _move_players(db.players, moves), db.games, final), rejects
+
+
 def sync_current_club(db: Tables, as_of: str = AS_OF) -> tuple[Tables, DataFrame]:
     """Move each player to the destination of the latest-written stored transfer dated on or after ``as_of``."""
     moving = db.transfers.filter(

@@ -156,11 +156,14 @@ def _decide_keep_first(
     Rows before that first good row fail a check and are errors.
     """
     stored_keys = stored.select(F.col(key)).distinct().withColumn("_stored", F.lit(True))
-    d = clean.withColumn("_missing", missing).join(stored_keys, key, "left")
+    clean = clean.withColumn("_missing", missing)
+    # Rows without a key match nothing: they stay out of the joins, which would gather them in one task.
+    unkeyed = clean.filter(F.col(key).isNull()).withColumns({"_stored": F.lit(False), "_first_ok": F.lit(None).cast("long")})
+    d = clean.filter(F.col(key).isNotNull()).join(stored_keys, key, "left")
     d = d.withColumn("_stored", F.coalesce("_stored", F.lit(False)))
     candidates = d.filter(~F.col("_missing") & ~F.col("_stored"))
     first = _first_ok(candidates, key, error_reason.isNull())
-    d = d.join(first, key, "left")
+    d = d.join(first, key, "left").unionByName(unkeyed)
     outcome = (
         F.when(F.col("_missing"), "skipped")
         .when(F.col("_stored"), "skipped")
@@ -380,20 +383,30 @@ def _zero_blank_numbers(df: DataFrame, table: str) -> DataFrame:
     return df.withColumns(cols)
 
 
+def _fill_required_text(df: DataFrame, table: str) -> DataFrame:
+    """Required text columns (names, seasons) that came blank hold the empty text, never NULL."""
+    text = {name for name, dtype, _ in model.COLUMNS[table] if isinstance(dtype, T.StringType)}
+    needed = [c for c in model.REQUIRED[table] if c in text and c != model.KEYS[table]]
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit("")) for c in needed})
+
+
 def load_bulk(db: Tables, feeds: dict[str, DataFrame], blank_as_zero: bool = False) -> tuple[Tables, DataFrame]:
     """Load all five feeds without reference checks, as a bulk load does.
 
     Rows whose key is already taken (stored, or earlier in the feed) are
     dropped; players and games without an id get new ones; transfer ids
     are generated in feed order; citizenship ``Turkey`` becomes ``Türkiye``.
-    Blank numbers stay NULL unless ``blank_as_zero``.  Returns the new
+    Blank required text is stored as ``''``, an unknown squad size as 0; other
+    blank numbers stay NULL unless ``blank_as_zero``.  Returns the new
     tables and a per-table count of loaded rows.
     """
     none = F.lit(None).cast("string")
     comp = _decide_keep_first(
         clean_feed(feeds["competitions"], "competitions"), db.competitions, "competition_id", F.col("competition_id").isNull(), none
     )
-    clubs_clean = clean_feed(feeds["clubs"], "clubs").withColumn("created_at", F.lit(LOAD_TIME).cast("timestamp"))
+    clubs_clean = clean_feed(feeds["clubs"], "clubs").withColumns(
+        {"squad_size": F.coalesce("squad_size", F.lit(0)), "created_at": F.lit(LOAD_TIME).cast("timestamp")}
+    )
     clubs = _decide_keep_first(clubs_clean, db.clubs, "club_id", F.col("club_id").isNull(), none)
     players = _decide_keep_first(
         _fill_missing_ids(clean_feed(feeds["players"], "players"), db.players, "player_id"),
@@ -417,7 +430,7 @@ def load_bulk(db: Tables, feeds: dict[str, DataFrame], blank_as_zero: bool = Fal
         ("games", games, db.games),
         ("transfers", transfers, db.transfers),
     ):
-        loaded = model.conform(d.filter(F.col("outcome") == "accepted"), name)
+        loaded = _fill_required_text(model.conform(d.filter(F.col("outcome") == "accepted"), name), name)
         if blank_as_zero:
             loaded = _zero_blank_numbers(loaded, name)
         new[name] = stored.unionByName(loaded)
