@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import number_in_order
+from ..session import materialize
 from .csv import LAYOUTS
 
 # Possessive repeats: a long quoted text is passed over in a loop, without backtracking.
@@ -53,5 +54,6 @@ def feeds_from_texts(files: DataFrame) -> dict[str, DataFrame]:
             F.get("_fields", F.when(F.col("by_header"), F.array_position("_header", name).cast("int") - 1).otherwise(F.lit(i))).alias(name)
             for i, name in enumerate(layout)
         ]
-        out[export] = records.select(seq.alias("seq"), *columns)
+        # Written once: filters on the columns would otherwise parse the record again for each test.
+        out[export] = materialize(records.select(seq.alias("seq"), *columns))
     return out
