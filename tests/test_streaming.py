@@ -7,9 +7,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from touchline import model
+from touchline.model import Tables
 from touchline.plans import ingest, market
 from touchline.sources import read_feed
-from touchline.streaming.jobs import club_spending_stream, load_transfers_stream
+from touchline.streaming.jobs import NEW_GAME_IDS, club_spending_stream, live_club_spending, load_games_stream, load_transfers_stream
 
 from .conftest import as_bag, data_dir
 
@@ -57,3 +58,30 @@ def test_live_spending_counts_repeats_once(spark):
     expected = market.club_spending(clean).drop("_k")
     cols = ["to_club_name", "total_spent", "transfer_count"]
     assert as_bag(live.collect(), cols) == as_bag(expected.collect(), cols)
+
+
+def test_game_stream_in_parts_equals_the_batch_load_but_for_new_ids(spark):
+    root = data_dir("sf0.001")
+    stored = model.load_tables(spark, root)
+    # Half the clubs are unknown, so many ids are first used by rejected rows.
+    db = Tables(stored.competitions, stored.clubs.filter("club_id % 2 = 1"), stored.players, stored.games, stored.transfers)
+    folder = _split_feed(spark, root, "game_feed", 3)
+    streamed = load_games_stream(spark, f"{folder}/*", db, tempfile.mkdtemp(prefix="run-games-"))
+    batch = ingest.load_games(db.games, ingest_feed(spark.read.parquet(f"{folder}/*")), db.clubs, db.competitions, id_limit=NEW_GAME_IDS).table
+    same_new_id = F.least("game_id", F.lit(NEW_GAME_IDS)).alias("game_id")
+    cols = model.column_names("games")
+    streamed, batch = (t.withColumn("game_id", same_new_id) for t in (streamed, batch))
+    assert as_bag(streamed.collect(), cols) == as_bag(batch.collect(), cols)
+
+
+def test_a_named_work_folder_resumes_a_job(spark):
+    root = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="run-work-")
+    spark.conf.set("touchline.work.dir", work)
+    try:
+        first = live_club_spending(spark, root)
+        again = live_club_spending(spark, root)
+    finally:
+        spark.conf.unset("touchline.work.dir")
+    assert first.inputFiles() == again.inputFiles()
+    assert all(work in f for f in again.inputFiles())

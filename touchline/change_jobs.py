@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from . import model
 from .plans import changes
-from .session import new_output_dir
+from .session import new_output_dir, progress_dir
 from .sources import commit_tables
 
 
@@ -81,9 +81,9 @@ def delete_players_cascade(spark: SparkSession, root: str) -> DataFrame:
 
 def replay_player_edits(spark: SparkSession, root: str) -> DataFrame:
     """Replay the player change log in order; batches are saved so a stopped run resumes."""
-    out_dir = new_output_dir(spark, "replay_player_edits")
+    progress = progress_dir(spark, "replay_player_edits")
     new, deleted = changes.replay_player_edits(
-        _db(spark, root), _edits(spark, root, "player_edits"), progress=f"{out_dir}/progress"
+        _db(spark, root), _edits(spark, root, "player_edits"), progress=progress
     )
-    written = commit_tables(spark, f"{out_dir}/final", {"players": new.players, "transfers": new.transfers}, {"deleted": deleted})
+    written = commit_tables(spark, new_output_dir(spark, "replay_player_edits"), {"players": new.players, "transfers": new.transfers}, {"deleted": deleted})
     return written["players"]

@@ -267,14 +267,19 @@ def load_games(
     competitions: DataFrame,
     id_limit: int | None = None,
     new_id_base: int | None = None,
+    refused_ids: DataFrame | None = None,
 ) -> LoadResult:
     """Add games: nothing is required; clashing ids get new ids; unknown clubs or competitions are errors.
 
     With ``id_limit``, feed ids at or above it also get new ids, numbered
-    from ``new_id_base`` + 1 (default ``id_limit``).
+    from ``new_id_base`` + 1 (default ``id_limit``).  ``refused_ids`` holds
+    ids that rejected rows of earlier loads used up.
     """
     clean = clean_feed(feed, "games")
-    d = _repair_ids(clean, stored, "game_id", F.lit(True), id_limit, new_id_base)
+    used = stored.select("game_id")
+    if refused_ids is not None:
+        used = used.unionByName(refused_ids)
+    d = _repair_ids(clean, used, "game_id", F.lit(True), id_limit, new_id_base)
     d = materialize(check_games(d, clubs, competitions))
     new = stored.unionByName(model.conform(d.filter(F.col("outcome") == "accepted"), "games"))
     return LoadResult(new, _rejects(d, "games"), d)

@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "touchline.output.dir"
+WORK_DIR_CONF = "touchline.work.dir"
 
 
 def build_session(
@@ -69,6 +70,17 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def progress_dir(spark: SparkSession, name: str) -> str:
+    """Where a resumable job keeps its progress.
+
+    With ``touchline.work.dir`` set, the same folder on every run, so a
+    stopped job goes on where it was; give each input its own.  Otherwise a
+    new folder, and every run starts afresh.
+    """
+    root = spark.conf.get(WORK_DIR_CONF, None)
+    return os.path.join(root, name) if root else new_output_dir(spark, name)
+
+
 def materialize(df):
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from .. import model
 from ..functions import folded
 from ..plans import ingest
-from ..session import materialize, new_output_dir
+from ..session import materialize, progress_dir
 from ..sources import commit_tables, is_committed
 
 NEW_GAME_IDS = 2**62
@@ -137,14 +137,18 @@ def load_games_stream(
             games = spark.read.parquet(model.table_path(folder, "games"))
             st = spark.read.parquet(model.table_path(folder, "state")).first()
             seen, next_id = st["rows_seen"], st["next_new_id"]
+            refused = spark.read.parquet(model.table_path(folder, "refused_ids"))
         else:
-            games, seen, next_id = db.games, 0, NEW_GAME_IDS
+            games, seen, next_id, refused = db.games, 0, NEW_GAME_IDS, None
         rows = materialize(_numbered(batch, seen))
         n_rows = rows.count()
-        res = ingest.load_games(games, rows, db.clubs, db.competitions, id_limit=NEW_GAME_IDS, new_id_base=next_id - 1)
+        res = ingest.load_games(games, rows, db.clubs, db.competitions, id_limit=NEW_GAME_IDS, new_id_base=next_id - 1, refused_ids=refused)
         used = res.decided.filter(~F.col("_keeps")).count()
         state = spark.createDataFrame([(seen + n_rows, next_id + used)], "rows_seen long, next_new_id long")
-        commit_tables(spark, target, {"games": res.table}, {"rejects": res.rejects, "state": state})
+        # An id first used by a rejected row stays used: a later row with it gets a new one, as in a batch load.
+        spent = res.decided.filter(F.col("_keeps") & (F.col("outcome") != "accepted")).select("game_id")
+        spent = spent if refused is None else refused.unionByName(spent)
+        commit_tables(spark, target, {"games": res.table}, {"rejects": res.rejects, "state": state, "refused_ids": spent})
 
     _run(feed_stream(spark, feed_path), work, handle, max_batches)
     last = _latest(spark, state_root)
@@ -242,16 +246,16 @@ def club_spending_stream(spark: SparkSession, feed_path: str, work: str, max_bat
 
 def stream_game_feed_load(spark: SparkSession, root: str) -> DataFrame:
     db = model.load_tables(spark, root)
-    return load_games_stream(spark, model.table_path(root, "game_feed"), db, new_output_dir(spark, "stream_games"))
+    return load_games_stream(spark, model.table_path(root, "game_feed"), db, progress_dir(spark, "stream_games"))
 
 
 def stream_transfer_feed_load(spark: SparkSession, root: str) -> DataFrame:
     db = model.load_tables(spark, root)
-    return load_transfers_stream(spark, model.table_path(root, "transfer_feed"), db, new_output_dir(spark, "stream_transfers"))
+    return load_transfers_stream(spark, model.table_path(root, "transfer_feed"), db, progress_dir(spark, "stream_transfers"))
 
 
 def live_club_spending(spark: SparkSession, root: str) -> DataFrame:
-    return club_spending_stream(spark, model.table_path(root, "transfer_feed"), new_output_dir(spark, "live_spending"))
+    return club_spending_stream(spark, model.table_path(root, "transfer_feed"), progress_dir(spark, "live_spending"))
 
 
 __all__ = [
