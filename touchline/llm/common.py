@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,9 +44,13 @@ def words(text: Column) -> Column:
 
 
 def word_count(text: Column) -> Column:
-    """Number of words, from the pieces between white space less the empty ones at either end."""
-    body = F.regexp_replace(F.coalesce(text, F.lit("")), r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+\z", "")
-    return F.when(body == "", 0).otherwise(F.size(F.split(body, WHITE_SPACE))).cast("long")
+    """Number of words as ``words`` cuts them, 0 for null; counted on UTF-8 bytes, whose ``split`` cuts at the same white space."""
+
+    @F.pandas_udf("long")
+    def count(batch: pd.Series) -> pd.Series:
+        return pd.Series([len((t or "").encode("utf-8", "replace").split()) for t in batch], dtype="int64")
+
+    return count(text)
 
 
 def lower_ascii(text: Column) -> Column:
