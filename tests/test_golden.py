@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from touchline import model
 from touchline.model import Tables
 from touchline.plans import benchmarks, changes, listings, market, matching, rivalry
+from touchline.plans.joins import games_with_clubs
 
 
 @pytest.fixture(scope="module")
@@ -239,3 +240,53 @@ def test_add_transfer_checks(spark, db):
     assert got[8] == ("accepted", None, True)
     assert new.players.filter("player_id = 5").first().current_club_id == 4
     assert sorted(r.transfer_id for r in new.transfers.filter("transfer_id > 5").collect()) == [6, 7]
+
+
+def _ids(df, key):
+    return sorted(r[key] for r in df.select(key).collect())
+
+
+def test_searches_and_filters(db):
+    assert _ids(listings.search_players(db, "MULLER"), "player_id") == [3]
+    assert _ids(listings.search_players(db, "north united"), "player_id") == [3, 4]
+    assert _ids(listings.filter_players(db.players, min_age=25, max_age="29"), "player_id") == [1, 3]
+    assert _ids(listings.filter_players(db.players, country="england", club_id="2"), "player_id") == [4]
+    games = games_with_clubs(db)
+    assert _ids(listings.filter_games(games, home="north fc", season="2023"), "game_id") == [1]
+    assert _ids(listings.filter_games(games, date_from="2024-01-10", date_to="2024-08-05"), "game_id") == [2, 3]
+    assert _ids(listings.search_transfers(db.transfers, "LEE"), "transfer_id") == [1, 2, 5]
+
+
+CLUB_ROWS = "seq long, club_id long, name string, competition_id string, club_code string, squad_size int, average_age double, stadium_name string, stadium_seats int, url string"
+
+
+def test_insert_clubs_keeps_the_first_valid_row(spark, db):
+    # Made-up clubs for the test.
+    rows = [(1, 9, "Newton", "L7"), (2, 9, "Newton", "l1"), (3, 9, "Newton B", None), (4, 1, "North", None), (5, 0, "Zero", None), (6, 10, None, None)]
+    new, out = changes.insert_clubs(db, spark.createDataFrame([(*r, *[None] * 6) for r in rows], CLUB_ROWS))
+    assert dict(_rows(out, "seq", "reason")) == {1: "unknown_competition", 2: None, 3: "duplicate", 4: "duplicate", 5: "missing", 6: "missing"}
+    assert _ids(new.clubs, "club_id") == [1, 2, 3, 4, 5, 9] and new.clubs.filter("club_id = 9").first().squad_size == 0
+
+
+def test_update_clubs_takes_the_last_valid_change(spark, db):
+    rows = [(1, 4, "Port", "L2"), (2, 4, "Port Town", None), (3, 4, None, "L2"), (4, 4, "Port City", "L7")]
+    new, latest, rejects = changes.update_clubs(db, spark.createDataFrame([(*r, *[None] * 6) for r in rows], CLUB_ROWS))
+    club = new.clubs.filter("club_id = 4").first()
+    assert (club.name, club.competition_id, club.squad_size) == ("Port Town", None, None) and _ids(latest, "seq") == [2]
+    assert dict(_rows(rejects, "seq", "reason")) == {3: "missing", 4: "unknown_competition"}
+
+
+GAME_ROWS = "seq long, game_id long, home_club_id long, away_club_id long, competition_id string, season int, date date, home_club_goals int, away_club_goals int, stadium string, attendance int"
+
+
+def test_insert_games_numbers_accepted_rows(spark, db):
+    rows = [(1, None, 1, 2, "L1"), (2, None, 1, 77, "L1"), (3, None, None, 2, "zz"), (4, None, 2, None, "l2")]
+    new, out = changes.insert_games(db, spark.createDataFrame([(*r, *[None] * 6) for r in rows], GAME_ROWS))
+    assert {r.seq: (r.reason, r.game_id) for r in out.collect()} == {1: (None, 7), 2: ("unknown_club", None), 3: ("unknown_competition", None), 4: (None, 8)}
+    assert _ids(new.games, "game_id") == [1, 2, 3, 4, 5, 6, 7, 8]
+
+
+def test_delete_competition_takes_its_games_and_clears_its_clubs(spark, db):
+    new, report = changes.delete_competitions(db, spark.createDataFrame([("l1",), ("none",)], "competition_id string"))
+    assert _ids(new.competitions, "competition_id") == ["L2"] and new.games.count() == 0
+    assert _ids(new.clubs.filter("competition_id IS NULL"), "club_id") == [1, 2, 3, 5] and report.count() == 1 + 6 + 3
