@@ -127,8 +127,18 @@ def test_repeated_passages_survive_insertions(spark):
     assert all(data[r.start : r.finish].decode() in passage for r in found)
     texts = {r.doc_id: r.text for r in repeated_passages.without_repeats(table).collect()}
     assert texts[1] == rows[0][1] and texts[3] == rows[2][1] and texts[4] is None and len(texts[2]) < len(rows[1][1]) - 128
-    ends = repeated_passages.cuts(data)
-    assert ends == sorted(set(ends)) and ends[-1] == len(data)
+    ends = repeated_passages.marks(data)
+    assert ends == sorted(set(ends)) and ends[-1] <= len(data) and max(np.diff(ends)) <= repeated_passages.REACH
+
+
+def test_short_passages_and_short_copies_are_found_in_full(spark):
+    passages = [prose(1000 + i, 60)[:130] for i in range(150)]
+    rows = [(i, f"{prose(2000 + i, 30)}<{p}>{prose(3000 + i, 30)}") for i, p in enumerate(passages)]
+    rows += [(500 + i, f"{prose(4000 + i, 20)}[{p}]{prose(5000 + i, 40)}") for i, p in enumerate(passages)] + [(900, "Short é"), (901, "Short é"), (902, "Short")]
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = dict(rows)
+    got = {(r.doc_id, r.first_doc_id, texts[r.doc_id].encode()[r.start : r.finish].decode()) for r in found}
+    assert got == {(500 + i, i, p) for i, p in enumerate(passages)} | {(901, 900, "Short é")}
 
 
 def test_tiles_cover_reordered_passages(spark):
