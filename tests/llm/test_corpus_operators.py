@@ -141,6 +141,14 @@ def test_short_passages_and_short_copies_are_found_in_full(spark):
     assert got == {(500 + i, i, p) for i, p in enumerate(passages)} | {(901, 900, "Short é")}
 
 
+def test_an_older_common_line_does_not_hide_the_source_of_a_passage(spark):
+    line = prose(31, 12)
+    passage = f"{prose(32, 120)} {line} {prose(33, 120)}"
+    rows = [(1, f"{prose(34, 50)}<{line}>{prose(35, 50)}"), (2, f"{prose(36, 50)}<{passage}>"), (3, f"[{passage}]{prose(37, 50)}")]
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 3").collect()
+    assert [(r.first_doc_id, r.start, r.finish) for r in found] == [(2, 1, 1 + len(passage))]
+
+
 def test_tiles_cover_reordered_passages(spark):
     item = prose(21, 40).split()
     moved = " ".join([*item[20:], "between", *item[:20]])
