@@ -321,5 +321,12 @@ def test_main_text(spark):
     assert found[3] == prose(2, 40) and found[5] == found[6] == "" and "Alone" in found[7]
 
 
+def test_menus_go_from_pages_with_many_copies(spark):
+    copies = [(i, "http://a.org/b/copy", template(prose(1, 40), prose(2, 40), f"Seen {i}")) for i in range(9)]
+    pages = [*copies, (20, "http://a.org/b/other", template(prose(3, 40))), (21, "http://b.org/b/copy", template(prose(4, 40)))]
+    found = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"{prose(1, 40)}\n\n{prose(2, 40)}\n\nSeen {i}" for i in range(9)} | {20: prose(3, 40), 21: found[21]} and "Menu" in found[21]
+
+
 def test_common_blocks_is_a_longest_common_subsequence():
     assert main_text.common_blocks(list("xaybzc"), list("abqc")) == {1, 3, 5} and main_text.common_blocks([], ["a"]) == set()
