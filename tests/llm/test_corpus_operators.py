@@ -283,10 +283,31 @@ def test_block_tables_find_every_near_fingerprint(spark, spare):
     found = {tuple(r) for r in fingerprints.within_radius(prints.limit(20), prints, 3, spare).collect()}
     queries = {tuple(r) for r in prints.limit(20).collect()}
     assert found == {(*halves[a], *halves[b]) for a in values for b in values if halves[a] in queries and (a ^ b).bit_count() <= 3}
-    company = {tuple(r) for r in fingerprints.with_company(prints, 3, spare).collect()}
+    company = {tuple(r)[:2] for r in fingerprints.within_radius(prints, prints, 3, spare).collect() if tuple(r)[:2] != tuple(r)[2:]}
     assert company == {halves[a] for a in values if any(a != b and (a ^ b).bit_count() <= 3 for b in values)}
 
 
+def test_changed_bits_find_every_fingerprint_within_the_radius(spark):
+    rng = random.Random(10)
+    centre = rng.getrandbits(128)
+    values = [centre ^ sum(1 << b for b in rng.sample(range(128), rng.randint(0, 13))) for _ in range(60)]
+    halves = {v: tuple(h - (1 << 64) * (h >> 63) for h in (v >> 64, v & ((1 << 64) - 1))) for v in values}
+    prints = spark.createDataFrame(list(halves.values()), "high long, low long")
+    found = {tuple(r) for r in fingerprints.within_radius(prints, prints, flips=fingerprints.FLIPS).collect()}
+    assert found == {(*halves[a], *halves[b]) for a in values for b in values if (a ^ b).bit_count() <= fingerprints.RADIUS}
+
+
+def test_near_documents_are_listed(spark, tmp_path):
+    words = prose(51, 200).split()
+    edited = " ".join("changed" if i in (40, 90, 150) else w for i, w in enumerate(words))
+    rows = [(20, " ".join(words)), (21, edited), (40, prose(52, 200)), (60, prose(53, 90)), (61, prose(53, 90)), (80, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in fingerprints.document_fingerprints(spark, str(tmp_path)).collect()}
+    assert (int(found[20].fingerprint, 16) ^ int(found[21].fingerprint, 16)).bit_count() > 3
+    near = {i: r.near_fingerprints for i, r in found.items()}
+    assert near == {20: [found[21].fingerprint], 21: None, 40: [], 60: [found[61].fingerprint], 61: None, 80: []}
+
+
 def test_url_parts_and_rules(spark):
     cases = {
         "http://A.Example.ORG/es/1?x": ("a.example.org", "/es/1", "example.org/es/"), "https://x.com/fr/2#a": ("x.com", "/fr/2", "com/fr/"),

@@ -6,16 +6,20 @@ every bit; the sign of the sum is the fingerprint.  Equal texts have equal
 fingerprints; null texts and texts without a word have the fingerprint zero.
 
 Near fingerprints are found in permuted block tables: the bits are cut into
-``radius`` + ``spare`` blocks, and every choice of ``spare`` blocks is moved to
-the front as the key of one table.  Two fingerprints within ``radius`` bits
-agree on at least ``spare`` whole blocks, so they meet in some table, where
-their distance is checked.
+blocks, and every choice of ``spare`` blocks is the key of one table.  A query
+also visits the keys that differ from its own in up to ``flips`` bits a block.
+Two fingerprints within ``radius`` bits differ by more than that in at most
+``radius // (flips + 1)`` blocks; with ``spare`` blocks more than these they meet
+in some table, where their distance is checked.
+
+Texts that share four fifths of their five-word shingles or more were up to 19
+bits apart, and texts that share under a fifth 20 bits or more: hence ``RADIUS``.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +27,9 @@ from pyspark.sql import functions as F
 from touchline.llm.common import WHITE_SPACE, read_table, stored
 
 BITS = 128
-RADIUS = 3
+RADIUS = 19
+FLIPS = 2
+QUERY_STEP = 20  # documents whose id it divides are looked up among all
 LANES = range(BITS // 2)
 LOWEST = -(1 << 63)
 
@@ -113,53 +119,68 @@ def edited_and_next(docs: DataFrame) -> DataFrame:
     return paired.withColumn("next", following).where(~F.col("guest")).select("doc_id", "n_chars", "edited_sha256", "own", "edited", "next")
 
 
-def block_tables(prints: DataFrame, radius: int = RADIUS, spare: int = 1) -> DataFrame:
-    """Each fingerprint (high, low) in every permuted table: (table, key, high, low)."""
-    count = radius + spare
+def visits(radius: int, spare: int, flips: int, asked: bool) -> Column:
+    """Per table the bits of its key, and for queries every change of up to ``flips`` bits a block."""
+    count = radius // (flips + 1) + spare
     edges = [BITS * i // count for i in range(count + 1)]
 
-    def block(start: int, end: int) -> Column:
-        text = F.concat(*[F.lpad(F.bin(part), 64, "0") for part in ("high", "low")])
-        return F.substring(text, start + 1, end - start)
+    def halves(bits: tuple[int, ...]) -> str:
+        values = [sum(1 << (i % 64) for i in bits if i // 64 == half) for half in (1, 0)]
+        return ", ".join(f"{v}L" if v < 1 << 63 else f"~{(1 << 64) - 1 - v}L" for v in values)
 
-    tables = [
-        F.struct(F.lit(k).alias("table"), F.xxhash64(*[block(edges[i], edges[i + 1]) for i in chosen]).alias("key"))
-        for k, chosen in enumerate(combinations(range(count), spare))
-    ]
-    return prints.select(F.explode(F.array(*tables)).alias("t"), "high", "low").select("t.*", "high", "low")
+    found = []
+    for chosen in combinations(range(count), spare):
+        blocks = [range(edges[i], edges[i + 1]) for i in chosen]
+        changes = [[c for n in range(flips * asked + 1) for c in combinations(block, n)] for block in blocks]
+        key = halves(sum(map(tuple, blocks), ()))
+        found += [f"struct({key}, {halves(sum(change, ()))})" for change in product(*changes)]
+    return F.expr(f"array({', '.join(found)})")
+
+
+def block_tables(prints: DataFrame, radius: int, spare: int, flips: int, asked: bool = False) -> DataFrame:
+    """Each fingerprint (high, low) under its keys in every permuted table: (key, high, low)."""
+    visited = prints.select("high", "low", F.inline(visits(radius, spare, flips, asked)).alias("in_high", "in_low", "flip_high", "flip_low"))
+    parts = [F.col(half).bitwiseAND(F.col(f"in_{half}")).bitwiseXOR(F.col(f"flip_{half}")) for half in ("high", "low")]
+    return visited.select(F.xxhash64("in_high", "in_low", *parts).alias("key"), "high", "low")
 
 
 def near(radius: int) -> Column:
     return F.bit_count(F.col("high").bitwiseXOR(F.col("other_high"))) + F.bit_count(F.col("low").bitwiseXOR(F.col("other_low"))) <= radius
 
 
-def within_radius(queries: DataFrame, prints: DataFrame, radius: int = RADIUS, spare: int = 1) -> DataFrame:
+def within_radius(queries: DataFrame, prints: DataFrame, radius: int = RADIUS, spare: int = 1, flips: int = 0) -> DataFrame:
     """All pairs of a query fingerprint and a fingerprint at most ``radius`` bits away (high, low, other_high, other_low)."""
-    others = block_tables(prints.distinct(), radius, spare).withColumnsRenamed({"high": "other_high", "low": "other_low"})
-    met = block_tables(queries.distinct(), radius, spare).join(others, ["table", "key"]).where(near(radius))
+    others = block_tables(prints.distinct(), radius, spare, flips).withColumnsRenamed({"high": "other_high", "low": "other_low"})
+    met = block_tables(queries.distinct(), radius, spare, flips, asked=True).join(others, "key").where(near(radius))
     return met.select("high", "low", "other_high", "other_low").distinct()
 
 
-def with_company(prints: DataFrame, radius: int = RADIUS, spare: int = 1) -> DataFrame:
-    """The fingerprints of ``prints`` (high, low) that another row of it comes within ``radius`` bits of.
+def near_prints(queries: DataFrame, prints: DataFrame) -> DataFrame:
+    """(own, near): for each query fingerprint those of other rows of ``prints`` within ``RADIUS`` bits, its own if another row has it too.
 
-    Only the existence of a neighbour counts, so crowded tables never list their pairs.
+    Rows of equal fingerprint are named once, so large groups of copies never list their pairs.
     """
     counted = stored(prints.groupBy("high", "low").agg((F.count("*") > 1).alias("repeated")), "distinct-prints")
-    tables = stored(block_tables(counted, radius, spare), "block-tables")
-    others = tables.withColumnsRenamed({"table": "t", "key": "k", "high": "other_high", "low": "other_low"})
+    pairs = within_radius(queries, counted.select("high", "low"), flips=FLIPS)
     different = (F.col("high") != F.col("other_high")) | (F.col("low") != F.col("other_low"))
-    met = tables.join(others, (F.col("table") == F.col("t")) & (F.col("key") == F.col("k")) & different & near(radius), "left_semi")
-    return met.select("high", "low").union(counted.where("repeated").select("high", "low")).distinct()
+    own = queries.distinct().join(counted.where("repeated"), ["high", "low"]).select("high", "low", F.col("high").alias("other_high"), F.col("low").alias("other_low"))
+    other = F.struct(F.col("other_high").alias("high"), F.col("other_low").alias("low")).alias("other")
+    met = pairs.where(different).union(own).select(F.struct("high", "low").alias("own"), other)
+    return met.groupBy("own").agg(F.array_sort(F.collect_list(shown("other"))).alias("near"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and its edited text, their likeness, and whether another document is near."""
+    """Fingerprints of every document and its edited text, and their likeness.
+
+    ``near_fingerprints`` lists, for documents whose id ``QUERY_STEP`` divides, the
+    fingerprints of all other documents that are near; it is null for the rest.
+    """
     found = stored(edited_and_next(read_table(spark, folder, "documents").select("doc_id", "text")), "fingerprints")
-    company = with_company(found.select("own.high", "own.low")).select(F.struct("high", "low").alias("own"), F.lit(True).alias("met"))
+    asked = F.coalesce(F.col("doc_id") % QUERY_STEP == 0, F.lit(False))
+    company = near_prints(found.where(asked).select("own.high", "own.low"), found.select("own.high", "own.low"))
     return found.join(company, "own", "left").select(
         "doc_id", F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256",
         shown("own").alias("fingerprint"), shown("edited").alias("edited_fingerprint"),
         likeness("own", "edited").alias("near_edited"), likeness("own", "next").alias("near_next"),
-        F.coalesce("met", F.lit(False)).alias("has_near_document"),
+        F.when(asked, F.coalesce("near", F.array().cast("array<string>"))).alias("near_fingerprints"),
     )
