@@ -199,6 +199,22 @@ def test_backoff_model_counts_and_normalisation(spark):
     assert len(rows) == len(train) + len(single)
 
 
+def test_scores_do_not_depend_on_how_many_words_tasks_hold(spark, monkeypatch):
+    tokens = [f"w{i}" for i in range(1500) for _ in range(3 if i < 600 else 2 if i < 1100 else 1)]
+    random.Random(5).shuffle(tokens)
+    rows = [(i, " ".join(tokens[i::20])) for i in range(20)] + [(100, "w1 w1200"), (101, "w1 w900"), (102, "w1 neverseen"), (103, "w1300 w1400 w2")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        full = {r.doc_id: r.score for r in backoff_model.score(table, F.col("doc_id") < 100).collect()}
+        monkeypatch.setattr(backoff_model, "NAMED_WORDS", 700)
+        few = {r.doc_id: r.score for r in backoff_model.score(table, F.col("doc_id") < 100).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == pytest.approx(full, rel=1e-5) and few[101] > few[100]
+
+
 def test_word_probabilities_after_any_word_add_up_to_one():
     """Chances after one frequent first word, over all known words and one unknown class."""
     hashes = np.arange(1, 301, dtype=np.uint64)

@@ -19,8 +19,8 @@ Pairs are dealt by their first word, or by the second if the first is one of
 the ``TOP_WORDS`` most frequent; pairs of two such words are counted in a table
 of at most ``TOP_WORDS`` squared cells that every task can hold.  A partition
 key is therefore never more frequent than one in ``TOP_WORDS`` tokens, however
-skewed the text.  Words beyond the ``NAMED_WORDS`` most frequent are told apart
-in all counts but share one single-word probability with unknown words.
+skewed the text.  Every task holds the ``NAMED_WORDS`` most frequent words; the
+counts of rarer ones are joined to the partitions in which they come second.
 
 Null and empty texts consist of the end token alone.  Repeated rows count
 again.  Without training text every score is that of unknown words.
@@ -104,14 +104,24 @@ class WordTable:
     texts: int
     hashes: np.ndarray
     counts: np.ndarray
+    types_by_count: dict[int, int] | None = None  # over all words; without it, the named words are all there are
 
     def __post_init__(self) -> None:
         self.by_hash = np.argsort(self.hashes)
         self.sorted_hashes = self.hashes[self.by_hash]
-        shares = discounted(self.counts) / max(1, self.tokens)
-        unnamed = self.types - len(self.counts) + 1  # with one class for all unknown words
-        left = max(1 - shares.sum(), 0.5 / (self.tokens + 1))
-        self.shares, self.unnamed_share = shares / (shares.sum() + left), left / unnamed / (shares.sum() + left)
+        by_count = Counter(self.counts.tolist()) if self.types_by_count is None else self.types_by_count
+        seen, types = np.array([*by_count], np.float64), np.array([*by_count.values()], np.float64)
+        kinds = np.minimum(seen, DISCOUNTED_COUNTS + 2).astype(np.int64)
+        self.factors = discounts(np.bincount(kinds, types, DISCOUNTED_COUNTS + 2))
+        self.scale = 1 / max(1, self.tokens)
+        known = (self.chances(seen) * types).sum()
+        left = max(1 - known, 0.5 / (self.tokens + 1))  # for one class of all unknown words
+        self.scale /= known + left
+        self.shares, self.unnamed_share = self.chances(self.counts), left / (known + left)
+
+    def chances(self, counts: np.ndarray) -> np.ndarray:
+        """Single-word probabilities of words seen so often in training."""
+        return counts * self.factors[np.minimum(counts, DISCOUNTED_COUNTS + 1).astype(np.int64)] * self.scale
 
     def codes(self, hashes: np.ndarray) -> np.ndarray:
         """The rank of named words; the marked hash of others."""
@@ -120,11 +130,16 @@ class WordTable:
         at = np.minimum(np.searchsorted(self.sorted_hashes, hashes), len(self.hashes) - 1)
         return np.where(self.sorted_hashes[at] == hashes, self.by_hash[at].astype(np.uint64), hashes | UNNAMED)
 
-    def share(self, codes: np.ndarray) -> np.ndarray:
-        """Single-word probabilities."""
+    def share(self, codes: np.ndarray, rare: pd.DataFrame) -> np.ndarray:
+        """Single-word probabilities; ``rare`` (word, n) has the counts of those training words among ``codes`` that are not named."""
         named = codes < UNNAMED
         out = np.full(len(codes), self.unnamed_share)
         out[named] = self.shares[codes[named].astype(np.int64)]
+        if len(rare):
+            rare = rare.sort_values("word")
+            words, hashes = rare["word"].to_numpy(np.uint64), codes[~named] ^ UNNAMED
+            at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+            out[~named] = np.where(words[at] == hashes, self.chances(rare["n"].to_numpy(np.float64))[at], self.unnamed_share)
         return out
 
     def top_place(self, codes: np.ndarray) -> np.ndarray:
@@ -168,7 +183,7 @@ def word_table(words: DataFrame) -> WordTable:
     found = words.where(F.col("n") >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
     texts = words.where(F.col("word") == word_hash(END)).agg(F.sum("n")).first()[0] or 0
     return WordTable(sum(n * t for n, t in by_count), sum(t for _, t in by_count), texts,
-                     found["word"].to_numpy(np.uint64), found["n"].to_numpy(np.float64))
+                     found["word"].to_numpy(np.uint64), found["n"].to_numpy(np.float64), dict(by_count))
 
 
 def pack_chunk(table: WordTable, partitions: int, chunk: int, rows: list[tuple]) -> Iterator[dict]:
@@ -200,7 +215,8 @@ def pack_chunk(table: WordTable, partitions: int, chunk: int, rows: list[tuple])
         if k < 0 or len(at):
             row = {"partition": k, "chunk": chunk, "sizes": packed(np.bincount(owner[at], minlength=len(rows))), "learned": learned,
                    "first": packed(first[at]), "second": packed(second[at])}
-            yield row | dict.fromkeys(COLUMNS[6:], []) if k >= 0 else row | {
+            rare = np.unique(second[at][~named[at]] ^ UNNAMED).astype(np.int64).tolist() if k >= 0 else []
+            yield row | dict.fromkeys(COLUMNS[6:], []) | {"rare_words": rare} if k >= 0 else row | {
                 "doc_ids": [None if pd.isna(r[0]) else int(r[0]) for r in rows], "tokens": counts,
                 "known": np.bincount(owner[named], minlength=len(rows)).tolist(), "base": base.tolist(),
                 "rare_places": owner[~named].tolist(), "rare_words": (second[~named] ^ UNNAMED).astype(np.int64).tolist(),
@@ -229,8 +245,8 @@ def packed_pairs(docs: DataFrame, table: WordTable, partitions: int) -> DataFram
 COLUMNS = [c.split()[0] for c in PACKED.split(", ")]
 
 
-def evaluate_partition(table: WordTable, rows: pd.DataFrame) -> Iterator[dict]:
-    """Count, discount and evaluate the pairs of one partition.
+def evaluate_partition(table: WordTable, rows: pd.DataFrame, rare: pd.DataFrame) -> Iterator[dict]:
+    """Count, discount and evaluate the pairs of one partition, given the counts of its rare second words.
 
     Yields per chunk the sum of log probabilities of each document, and the
     places whose frequent first word still has to hand down its weight; then
@@ -249,7 +265,7 @@ def evaluate_partition(table: WordTable, rows: pd.DataFrame) -> Iterator[dict]:
     heads, head = np.unique(firsts, return_inverse=True)
     place = table.top_place(heads)
     followed = np.where(place >= 0, table.followed()[place], np.bincount(head, counts, len(heads)))
-    chance, single = discounted(counts) / (followed[head] + 1), table.share(seconds)
+    chance, single = discounted(counts) / (followed[head] + 1), table.share(seconds, rare)
     spent, covered = np.bincount(head, chance, len(heads)), np.bincount(head, single * (counts > 0), len(heads))
     handed_down = np.where(place >= 0, 1.0, (1 - spent) / np.maximum(1 - covered, 1e-12))
     logs = np.log10(np.where(counts > 0, chance, handed_down[head] * single))
@@ -316,11 +332,13 @@ def score(docs: DataFrame, learned: Column) -> DataFrame:
         pairs = stored(packed_pairs(rows, table, partitions), "word-pairs")
     sent = spark.sparkContext.broadcast(table)
 
-    def evaluate(part: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(list(evaluate_partition(sent.value, part)))
+    def evaluate(part: pd.DataFrame, rare: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(list(evaluate_partition(sent.value, part, rare)))
 
     columns = ["partition", "chunk", "sizes", "learned", "first", "second"]
-    sums = pairs.where(F.col("partition") >= 0).select(columns).groupBy("partition").applyInPandas(
+    dealt = pairs.where(F.col("partition") >= 0)
+    rare_seconds = dealt.select(F.col("partition").alias("dealt_to"), F.explode("rare_words").alias("word")).distinct().join(words, "word")
+    sums = dealt.select(columns).groupBy("partition").cogroup(rare_seconds.groupBy("dealt_to")).applyInPandas(
         evaluate, "chunk long, sums binary, waits binary, weights binary"
     )
     sums = stored(sums, "pair-scores")
