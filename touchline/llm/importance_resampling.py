@@ -27,6 +27,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,29 +101,30 @@ def word_payloads(texts: list[bytes]) -> Iterator[np.ndarray]:
 def bucketed(table: DataFrame, max_words: int = MAX_WORDS, buckets: int = BUCKETS) -> DataFrame:
     """(doc_id, n_words, n_features, buckets) per row of ``table``; the last packs each feature's bucket into four bytes."""
 
-    def scanned(rows: list[tuple], texts: list[bytes]) -> pd.DataFrame:
-        out = []
-        for doc_id, payloads in zip(rows, word_payloads(texts), strict=True):
+    def scanned(ids: list[pa.Array], texts: list[bytes]) -> pa.RecordBatch:
+        n_words, n_features, packed = [], [], []
+        for payloads in word_payloads(texts):
             crcs = features((payloads & 0xFFFFFFFF).astype(np.uint32), payloads >> 32, max_words)
-            out.append((doc_id, len(payloads), len(crcs), (crcs % np.uint32(buckets)).astype("<u4").tobytes()))
-        found = pd.DataFrame(out, columns=["doc_id", "n_words", "n_features", "buckets"])
-        return found.astype({"doc_id": "Int64"})
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows, texts, held = [], [], 0
+            n_words.append(len(payloads))
+            n_features.append(len(crcs))
+            packed.append((crcs % np.uint32(buckets)).astype("<u4").tobytes())
+        columns = [pa.concat_arrays(ids), pa.array(n_words, pa.int64()), pa.array(n_features, pa.int64()), pa.array(packed, pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "n_features", "buckets"])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, texts, held = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"], strict=True):
-                plain = (text or "").encode("utf-8", "replace").translate(PLAIN)
-                rows.append(doc_id)
-                texts.append(plain)
-                held += len(plain)
-                if held >= DICTIONARY_BYTES:
-                    yield scanned(rows, texts)
-                    rows, texts, held = [], [], 0
-        if rows:
-            yield scanned(rows, texts)
-
-    return table.select("doc_id", "text").mapInPandas(scan, "doc_id long, n_words long, n_features long, buckets binary")
+            plain = [(text or "").encode("utf-8", "replace").translate(PLAIN) for text in batch.column("text").to_pylist()]
+            ids.append(batch.column("doc_id"))
+            texts += plain
+            held += sum(map(len, plain))
+            if held >= DICTIONARY_BYTES:
+                yield scanned(ids, texts)
+                ids, texts, held = [], [], 0
+        if ids:
+            yield scanned(ids, texts)
+
+    return table.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, "doc_id long, n_words long, n_features long, buckets binary")
 
 
 def bucket_counts(found: DataFrame, name: str) -> DataFrame:
