@@ -12,8 +12,8 @@ Two fingerprints within ``radius`` bits differ by more than that in at most
 ``radius // (flips + 1)`` blocks; with ``spare`` blocks more than these they meet
 in some table, where their distance is checked.
 
-Texts that share four fifths of their five-word shingles or more were up to 19
-bits apart, and texts that share under a fifth 20 bits or more: hence ``RADIUS``.
+Nine of ten pairs of texts that share four fifths of their five-word shingles or
+more are at most ``RADIUS`` bits apart, texts that share under a fifth are farther.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from touchline.llm.common import WHITE_SPACE, read_table, stored
 
 BITS = 128
-RADIUS = 19
+RADIUS = 15
 FLIPS = 2
 QUERY_STEP = 20  # documents whose id it divides are looked up among all
 LANES = range(BITS // 2)
@@ -151,7 +151,8 @@ def near(radius: int) -> Column:
 def within_radius(queries: DataFrame, prints: DataFrame, radius: int = RADIUS, spare: int = 1, flips: int = 0) -> DataFrame:
     """All pairs of a query fingerprint and a fingerprint at most ``radius`` bits away (high, low, other_high, other_low)."""
     others = block_tables(prints.distinct(), radius, spare, flips).withColumnsRenamed({"high": "other_high", "low": "other_low"})
-    met = block_tables(queries.distinct(), radius, spare, flips, asked=True).join(others, "key").where(near(radius))
+    asked = block_tables(queries.distinct(), radius, spare, flips, asked=True)
+    met = asked.hint("merge").join(others, "key").where(near(radius))  # never broadcast: both sides grow with the documents
     return met.select("high", "low", "other_high", "other_low").distinct()
 
 
