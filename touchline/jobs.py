@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import model
-from .functions import folded
-from .operators import global_rank
+from .functions import folded, parse_integer
+from .operators import global_rank, requested
 from .plans import benchmarks, doubles, ingest, listings, market, matching, peers, rivalry, seasons
 from .plans.joins import clubs_with_competition as _clubs_with_competition
 from .plans.joins import games_with_clubs as _games_with_clubs
@@ -69,6 +69,13 @@ def rivalry_report(spark: SparkSession, root: str) -> DataFrame:
     return read_json(spark, path, report.schema)
 
 
+def form_rivalry_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Reports of the club pairs that transfer forms name by id, as a desk needs them while it enters a deal."""
+    forms = model.read_table(spark, root, "transfer_edits")
+    pairs = forms.select(parse_integer("from_club_id", "bigint").alias("first_id"), parse_integer("to_club_id", "bigint").alias("second_id"))
+    return rivalry.rivalry_report(_db(spark, root), pairs=requested(pairs.dropna()))
+
+
 def export_head_to_head_json(spark: SparkSession, root: str) -> DataFrame:
     """Write every pair's record as JSON lines with null fields kept, and read them back."""
     record = rivalry.head_to_head(model.read_table(spark, root, "games"))
@@ -223,6 +230,12 @@ def player_report(spark: SparkSession, root: str) -> DataFrame:
     return read_json(spark, path, report.schema)
 
 
+def edited_player_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Pages of the players named in the player change log only, to look over what was edited."""
+    keys = model.read_table(spark, root, "player_edits").select("player_id").dropna()
+    return matching.player_report(_db(spark, root), keys=requested(keys))
+
+
 # --- transfer market --------------------------------------------------------
 
 
@@ -280,6 +293,13 @@ def club_report(spark: SparkSession, root: str) -> DataFrame:
     return read_json(spark, path, report.schema)
 
 
+def form_club_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Pages of the clubs that transfer forms name by id only."""
+    forms = model.read_table(spark, root, "transfer_edits")
+    sides = forms.select(F.explode(F.array("from_club_id", "to_club_id")).alias("typed"))
+    return market.club_report(_db(spark, root), keys=requested(sides.select(parse_integer("typed", "bigint").alias("club_id")).dropna()))
+
+
 def career_stays(spark: SparkSession, root: str) -> DataFrame:
     return seasons.career_stays(model.read_table(spark, root, "transfers"))
 

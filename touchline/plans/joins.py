@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 
 from ..functions import birth_year, folded
 from ..model import Tables
+from ..operators import only_keys
 
 
-def players_with_club(db: Tables) -> DataFrame:
-    """Every player, plus the name, stored age and competition of the player's club."""
+def players_with_club(db: Tables, keys: DataFrame | None = None) -> DataFrame:
+    """Every player (of ``keys``, if given), plus the name, stored age and competition of the player's club."""
     clubs = db.clubs.select(
         F.col("club_id").alias("current_club_id"),
         F.col("name").alias("club_name"),
         F.col("average_age").alias("club_average_age"),
         F.col("competition_id").alias("club_competition_id"),
     )
-    return db.players.join(clubs, "current_club_id", "left")
+    return only_keys(db.players, keys, "player_id").join(clubs, "current_club_id", "left")
 
 
 def games_with_clubs(db: Tables) -> DataFrame:
@@ -68,8 +69,8 @@ def competition_lookup(competitions: DataFrame) -> DataFrame:
     return best.select("_k", "c.*")
 
 
-def clubs_with_competition(db: Tables) -> DataFrame:
-    """Every club with its competition's name, country, type and sub-type."""
+def clubs_with_competition(db: Tables, keys: DataFrame | None = None) -> DataFrame:
+    """Every club (of ``keys``, if given) with its competition's name, country, type and sub-type."""
     comp = competition_lookup(db.competitions).select(
         "_k",
         F.col("competition_name"),
@@ -77,5 +78,5 @@ def clubs_with_competition(db: Tables) -> DataFrame:
         F.col("competition_type"),
         F.col("competition_sub_type"),
     )
-    clubs = db.clubs.withColumn("_k", folded("competition_id"))
+    clubs = only_keys(db.clubs, keys, "club_id").withColumn("_k", folded("competition_id"))
     return clubs.join(comp, "_k", "left").drop("_k")

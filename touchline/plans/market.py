@@ -5,6 +5,9 @@ by id, ignoring case and accents.  Ledgers list every club's transfers in
 and out; the "recent" forms keep each club's fifty latest rows with a
 ``row_number`` filter that Spark pre-limits in every map task, so the
 placeholder clubs on a tenth of all moves do not overload one task.
+
+``keys`` narrows a ledger or balance to requested clubs (club_id): only their
+transfers are ranked and joined.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions import folded
 from ..model import Tables
-from ..operators import top_n
+from ..operators import only_keys, top_n
 
 
 def club_spending(transfers: DataFrame) -> DataFrame:
@@ -44,16 +47,12 @@ def top_spenders(transfers: DataFrame, n: int = 10) -> DataFrame:
 def high_spenders(transfers: DataFrame, factor: float = 0.2, n: int = 5) -> DataFrame:
     """Names whose total exceeds ``factor`` times the mean club total, top ``n`` by total."""
     s = club_spending(transfers)
-    mean = s.agg(F.avg("total_spent")).first()[0]
-    if mean is None:
-        return _ranked_head(s, [F.col("total_spent").desc()], n).select(
-            "rank", "to_club_name", "total_spent", "transfer_count", F.lit(None).cast("double").alias("threshold")
-        )
-    threshold = factor * mean
+    # The top n and the mean are both partial aggregates over the same totals; only n rows meet the mean.
     order = [F.col("total_spent").desc(), F.col("_k").asc_nulls_first()]
-    picked = s.filter(F.col("total_spent") > F.lit(threshold))
-    return _ranked_head(picked, order, n).select(
-        "rank", "to_club_name", "total_spent", "transfer_count", F.lit(threshold).alias("threshold")
+    threshold = s.agg((F.lit(factor) * F.avg("total_spent")).alias("threshold")).scalar()
+    top = _ranked_head(s, order, n).withColumn("threshold", threshold)
+    return top.filter(F.col("total_spent") > F.col("threshold")).select(
+        "rank", "to_club_name", "total_spent", "transfer_count", "threshold"
     )
 
 
@@ -119,10 +118,13 @@ LEDGER_COLUMNS = [
 ]
 
 
-def ledger_sides(db: Tables) -> DataFrame:
+def _sides(db: Tables, keys: DataFrame | None) -> DataFrame:
+    return only_keys(club_sides(db.transfers.drop("from_club_name", "to_club_name")), keys, "club_id")
+
+
+def ledger_sides(db: Tables, keys: DataFrame | None = None) -> DataFrame:
     """Every stored club's transfers in and out, before names and player fields are attached."""
-    stored = db.clubs.select("club_id")
-    return club_sides(db.transfers.drop("from_club_name", "to_club_name")).join(stored, "club_id", "left_semi")
+    return _sides(db, keys).join(db.clubs.select("club_id"), "club_id", "left_semi")
 
 
 def enrich_ledger(sides: DataFrame, db: Tables, with_player: bool = True) -> DataFrame:
@@ -151,9 +153,9 @@ def enrich_ledger(sides: DataFrame, db: Tables, with_player: bool = True) -> Dat
     return led.select(LEDGER_COLUMNS + extra)
 
 
-def club_ledger(db: Tables, with_player: bool = True) -> DataFrame:
+def club_ledger(db: Tables, with_player: bool = True, keys: DataFrame | None = None) -> DataFrame:
     """Every stored club's transfers in and out, with current club names and player fields."""
-    return enrich_ledger(ledger_sides(db), db, with_player)
+    return enrich_ledger(ledger_sides(db, keys), db, with_player)
 
 
 def ledger_order() -> list[Column]:
@@ -165,11 +167,11 @@ def ledger_order() -> list[Column]:
     ]
 
 
-def recent_ledger(db: Tables, n: int | None = 50) -> DataFrame:
+def recent_ledger(db: Tables, n: int | None = 50, keys: DataFrame | None = None) -> DataFrame:
     """Each club's ``n`` latest ledger rows by season text, then date, both descending."""
     # Cut to n rows per club first, so names and player fields are joined to the kept rows only.
     # Ranking comes before the join to stored clubs: each map task then sends at most n rows of a hot club.
-    ranked = top_n(club_sides(db.transfers.drop("from_club_name", "to_club_name")), ["club_id"], ledger_order(), n)
+    ranked = top_n(_sides(db, keys), ["club_id"], ledger_order(), n)
     ranked = ranked.join(db.clubs.select("club_id"), "club_id", "left_semi")
     return enrich_ledger(ranked.withColumn("rank", F.col("rank").cast("int")), db)
 
@@ -185,16 +187,16 @@ def _season_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
-def season_balance(db: Tables, n: int = 50) -> DataFrame:
+def season_balance(db: Tables, n: int = 50, keys: DataFrame | None = None) -> DataFrame:
     """Per club and season: moves in and out, spent and earned, over the club's recent ledger."""
-    totals = _season_totals(recent_ledger(db, n))
+    totals = _season_totals(recent_ledger(db, n, keys))
     ranked = top_n(totals, ["club_id"], [F.col("transfer_season").desc()], None, "season_rank")
     return ranked.withColumn("season_rank", F.col("season_rank").cast("int"))
 
 
-def season_balance_full(db: Tables) -> DataFrame:
+def season_balance_full(db: Tables, keys: DataFrame | None = None) -> DataFrame:
     """Per club and season over all the club's transfers, with net = earned - spent."""
-    totals = _season_totals(ledger_sides(db))
+    totals = _season_totals(ledger_sides(db, keys))
     return totals.withColumn("net", F.col("earned") - F.col("spent"))
 
 
@@ -252,7 +254,7 @@ def stale_name_copies(db: Tables) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def club_report(db: Tables, n: int = 50, page_size: int = 50) -> DataFrame:
+def club_report(db: Tables, n: int = 50, page_size: int = 50, keys: DataFrame | None = None) -> DataFrame:
     """Nested club pages: profile, league peers and the recent ledger by season.
 
     The ledger is at most ``n`` rows per club, but a club has as many peers
@@ -263,16 +265,16 @@ def club_report(db: Tables, n: int = 50, page_size: int = 50) -> DataFrame:
     from .joins import clubs_with_competition
     from .peers import league_peers
 
-    profile = clubs_with_competition(db)
-    peer_rows = league_peers(db.clubs).withColumn("page", F.ceil(F.col("peer_rank") / F.lit(page_size)).cast("long"))
+    profile = clubs_with_competition(db, keys)
+    peer_rows = league_peers(db.clubs, keys=keys).withColumn("page", F.ceil(F.col("peer_rank") / F.lit(page_size)).cast("long"))
     peers = peer_rows.groupBy("club_id", "page").agg(
         F.sort_array(
             F.collect_list(F.struct("peer_rank", "peer_id", "peer_name", "peer_code", "peer_average_age", "peer_squad_size"))
         ).alias("peers")
     )
-    pages = db.clubs.select("club_id", F.lit(1).cast("long").alias("page")).unionByName(peers.select("club_id", "page")).distinct()
+    pages = only_keys(db.clubs, keys, "club_id").select("club_id", F.lit(1).cast("long").alias("page")).unionByName(peers.select("club_id", "page")).distinct()
     peers = pages.join(peers, ["club_id", "page"], "left")
-    ledger = recent_ledger(db, n)
+    ledger = recent_ledger(db, n, keys)
     shown = ledger.join(ledger_display(ledger), ["club_id", "rank"])
     seasons = shown.groupBy("club_id", "transfer_season").agg(
         F.count_if(F.col("direction") == "in").alias("transfers_in"),
