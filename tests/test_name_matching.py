@@ -11,13 +11,12 @@ from touchline.operators import containment_pairs
 from touchline.plans import matching
 from touchline.sources import io
 
-SCRIPTS = ("LATIN", "GREEK", "CYRILLIC", "HEBREW", "ARABIC LETTER")
-
-
 def test_letters_that_compare_equal_have_one_key(spark):
-    letters = [(c,) for c in map(chr, range(0x21, 0x1F000)) if unicodedata.category(c)[0] == "L" and unicodedata.name(c, "").startswith(SCRIPTS)]
-    pairs = [(a + b,) for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz"]
-    table = spark.createDataFrame(letters + pairs, "text string")
+    """Every character of Unicode's first two planes, also written with separate marks or as several letters."""
+    letters = [c for c in map(chr, range(1, 0x20000)) if unicodedata.category(c) not in ("Cn", "Cs", "Co")]
+    apart = [unicodedata.normalize(form, c) for c in letters for form in ("NFD", "NFKD")]
+    pairs = [a + b for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz"]
+    table = spark.createDataFrame([(text,) for text in {*letters, *apart, *pairs}], "text string")
     split = table.groupBy(folded("text").alias("same")).agg(F.collect_set(fold_key("text")).alias("keys")).where("size(keys) > 1")
     assert [r["keys"] for r in split.collect()] == []
 
@@ -39,6 +38,16 @@ def test_typed_names_find_accented_names(spark):
     }
 
 
+def test_containment_in_every_script_matches_the_collation(spark):
+    names = ["アベ ヒロシ", "あべ", "ｱﾍﾞ", "손흥민", "\u1109\u1169\u11ab흥민", "Юрий Жирков", "юрии", "Ξένια Σπύρος", "محمد صلاح", "إبراهيم", "ابراهيم", "שלום",
+             "Groß", "GROSS", "Łukasz", "col·legi", "Πα", "नरेन्द्र", "สมชาย", "李小龍", "①２３", "ﬁnn", "Ærø", "a", "ß", "", "％_", "Đorđe", "İnci", "ĳs"]
+    texts = spark.createDataFrame([(a + b,) for a in names for b in ("", " fc", "é")], "t string")
+    terms = spark.createDataFrame([(n[i:],) for n in names for i in (0, 1, 2)] + [(n[:2],) for n in names], "q string")
+    expected = {tuple(r) for r in texts.join(terms, F.contains(folded("t"), folded("q"))).collect()}
+    found = [tuple(r) for r in containment_pairs(texts, "t", terms, "q").collect()]
+    assert ("アベ ヒロシ", "あべ") in expected and {*found} == expected and len(found) == len(expected)
+
+
 def test_terms_without_a_letter_follow_the_collation(spark):
     texts, terms = spark.createDataFrame([("a",), ("b",)], "t string"), spark.createDataFrame([("\u0301",), ("a",), ("",)], "q string")
     expected = texts.join(terms, F.contains(folded("t"), folded("q"))).collect()
