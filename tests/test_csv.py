@@ -65,7 +65,7 @@ def test_csv_exports_load_like_the_same_feeds(spark):
     db = model.load_tables(spark, root)
     from_csv = ingest.load_checked(db, feeds_from_csv(spark, paths))
     from_parquet = ingest.load_checked(db, {t: read_feed(spark, root, f) for t, f in names.items()})
-    assert ingest.load_report(from_csv[2], from_csv[0]).collect() == ingest.load_report(from_parquet[2], from_parquet[0]).collect()
+    assert ingest.load_report(from_csv[2]).collect() == ingest.load_report(from_parquet[2]).collect()
     for table in model.TABLES:
         assert from_csv[0].get(table).exceptAll(from_parquet[0].get(table)).count() == 0
 

@@ -92,7 +92,7 @@ def test_checked_load_reports_and_rejected_player_transfers(spark):
         ),
     }
     tables, rejects, results = ingest.load_checked(db, feeds)
-    report = {r["table_name"]: (r["inserted"], r["skipped"], r["errors"], r["next_id"]) for r in ingest.load_report(results, tables).collect()}
+    report = {r["table_name"]: (r["inserted"], r["skipped"], r["errors"], r["next_id"]) for r in ingest.load_report(results).collect()}
     assert report == {
         "competitions": (1, 1, 0, None),
         "clubs": (1, 0, 1, 2),

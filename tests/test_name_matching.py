@@ -63,6 +63,8 @@ def test_players_given_by_id_bring_their_value(spark):
 
 def test_numbers_keep_every_digit_and_only_white_space_is_stripped(spark):
     cases = {"9007199254740993.0": 9007199254740993, "0.99999999999999999999": 0, "-1.9": -1, "9223372036854775807": 2**63 - 1, "9223372036854775808": None,
+             "9007199254740993e0": 9007199254740993, "0.9007199254740993E16": 9007199254740993, "-00123.987e1": -1239, "1e-400": 0, "0e99999999999": 0,
+             "1e99999999999": None, "1e-99999999999": 0, "+92233720368547758070e-1": 2**63 - 1, "9.3e18": None, "1e": None, "e5": None, ".e1": None, "1.2.3": None,
              ".5": 0, "1e3": 1000, ".": None, "": None, "-": None, "000000000000000000000000000000000000000000012": 12, "\u200b7": None, "  7\t": 7}
     table = spark.createDataFrame([(c,) for c in cases], "text string")
     for r in table.select("text", parse_integer("text", "bigint").alias("n"), strip_ws("text").alias("s")).collect():

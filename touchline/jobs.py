@@ -352,7 +352,7 @@ def _feed(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def _commit_load(spark: SparkSession, name: str, table: str, res: ingest.LoadResult) -> DataFrame:
-    report = ingest.load_report({table: res}, model.Tables(**{t: res.table if t == table else None for t in model.TABLES}))
+    report = ingest.load_report({table: res})
     out = commit_tables(spark, new_output_dir(spark, name), {table: res.table}, {"rejects": res.rejects, "report": report})
     return out[table]
 
@@ -390,7 +390,7 @@ def load_checked_all(spark: SparkSession, root: str) -> DataFrame:
     """Load all five feeds parents first; write the five tables and all rejects as one unit."""
     feeds = {t: _feed(spark, root, t) for t in model.TABLES}
     tables, rejects, results = ingest.load_checked(_db(spark, root), feeds)
-    report = ingest.load_report(results, tables)
+    report = ingest.load_report(results)
     out = commit_tables(spark, new_output_dir(spark, "load_checked"), dict(tables.items()), {"rejects": rejects, "report": report})
     return out["report"]
 

@@ -36,3 +36,24 @@ def only_pairs(df: DataFrame, pairs: DataFrame | None) -> DataFrame:
         return df
     wanted = pairs.select(F.least("first_id", "second_id").alias("club_a"), F.greatest("first_id", "second_id").alias("club_b"))
     return df.join(wanted, ["club_a", "club_b"], "left_semi")
+
+
+HEAVY_ROWS = 10_000
+MOST_HEAVY_KEYS = 256
+
+
+def join_facts(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Left join of ``rows`` to ``facts``, which hold one row per ``key``, however unevenly the keys repeat.
+
+    A shuffle join puts all rows of a key into one task.  The most repeated
+    keys (at most ``MOST_HEAVY_KEYS``, each on ``HEAVY_ROWS`` rows or more) are
+    found first; their few facts are sent to the rows instead, which stay
+    where they are.  Rows without a key match nothing and never move.
+    """
+    counts = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= HEAVY_ROWS)
+    heavy = [r[key] for r in counts.orderBy(F.desc("_n")).limit(MOST_HEAVY_KEYS).collect()]
+    joined = rows.filter(F.col(key).isNotNull() & ~F.col(key).isin(heavy)).join(facts, key, "left")
+    if heavy:
+        few = F.broadcast(facts.filter(F.col(key).isin(heavy)))
+        joined = joined.unionByName(rows.filter(F.col(key).isin(heavy)).join(few, key, "left"))
+    return joined.unionByName(rows.filter(F.col(key).isNull()), allowMissingColumns=True)

@@ -2,16 +2,19 @@
 
 Each loader cleans a whole feed with native column expressions (no per-cell
 Python), decides every row's fate with set operations, and returns the new
-table plus a reject table ``(table, seq, outcome, reason, raw)``:
+table plus a reject table ``(table, seq, outcome, reason, raw)``.  Fates are
+decided on the row number, the key and the references alone; the other fields
+are fetched by row number at the end, and the raw row only for rejects.
 
 * *skipped*: a required field is missing, or the key is already taken;
 * *error*: a reference names no parent row.
 
 Feed order is the export's row order (``seq``, see
 :func:`touchline.sources.read_feed`).  "The first row per key wins" is a
-``min(seq)`` aggregate per key, which combines map-side, so a key repeated
-in a third of the feed costs no more than any other key.  New ids are
-numbered in feed order with :func:`touchline.operators.number_in_order`.
+``min(seq)`` aggregate per key, which combines map-side, and rows learn about
+their key through :func:`touchline.operators.join_facts`, so a key repeated in
+a third of the feed is still spread over all tasks.  New ids are numbered in
+feed order with :func:`touchline.operators.number_in_order`.
 """
 
 from __future__ import annotations
@@ -25,11 +28,11 @@ from pyspark.sql import types as T
 from .. import model
 from ..functions import clean_text, folded, parse_date, parse_double, parse_integer
 from ..model import Tables
-from ..operators import number_in_order
+from ..operators import join_facts, number_in_order
 from ..session import materialize
 
 LOAD_TIME = "2025-06-30 00:00:00"
-REJECT_COLUMNS = ["table", "seq", "outcome", "reason", "raw"]
+LARGEST_ID = (1 << 63) - 1
 
 # Target column -> (raw column, kind); kinds: id, int, double, date, text (cut to the declared length).
 FEED_COLUMNS: dict[str, dict[str, tuple[str, str]]] = {
@@ -103,29 +106,18 @@ def _parsed(raw: Column, kind: str, length: int | None) -> Column:
     return clean_text(raw, length)
 
 
-def clean_feed(feed: DataFrame, table: str) -> DataFrame:
-    """Typed, cleaned columns of ``table`` from a raw export, plus ``seq`` and ``raw`` (the row as JSON)."""
+def clean_feed(feed: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
+    """Typed, cleaned columns of ``table`` (all, or those named) from a raw export, plus ``seq``."""
     lengths = model.lengths(table)
     present = set(feed.columns)
-    raw_cols = [c for c in feed.columns if c != "seq"]
-    cols = [F.col("seq"), F.to_json(F.struct(*raw_cols)).alias("raw")]
+    cols = [F.col("seq")]
     for target, (source, kind) in FEED_COLUMNS[table].items():
-        raw = F.col(source) if source in present else F.lit(None).cast("string")
-        cols.append(_parsed(raw, kind, lengths.get(target)).alias(target))
+        if columns is None or target in columns:
+            raw = F.col(source) if source in present else F.lit(None).cast("string")
+            cols.append(_parsed(raw, kind, lengths.get(target)).alias(target))
     return feed.select(cols)
 
 
-def _rejects(df: DataFrame, table: str) -> DataFrame:
-    """Rejected feed rows as ``REJECT_COLUMNS``."""
-    out = df.filter(F.col("outcome") != "accepted").withColumn("table", F.lit(table))
-    return out.select(REJECT_COLUMNS)
-
-
-def _first_ok(df: DataFrame, key: str, ok: Column) -> DataFrame:
-    """Per key, the lowest seq among rows that pass ``ok``."""
-    return df.filter(ok).groupBy(key).agg(F.min("seq").alias("_first_ok"))
-
-
 def _parent_check(df: DataFrame, column: str, parents: DataFrame, parent_key: str, fold: bool = False) -> DataFrame:
     """Add ``_bad_<column>``: the non-NULL reference names no parent row."""
     flag = f"_bad_{column}"
@@ -140,114 +132,127 @@ def _parent_check(df: DataFrame, column: str, parents: DataFrame, parent_key: st
 
 @dataclass(frozen=True)
 class LoadResult:
-    """A loader's outcome: the new table, its rejects and every feed row's fate."""
+    """A loader's outcome.
+
+    ``decided`` has one narrow row per feed row: seq, key, outcome and reason.
+    ``ids`` holds the keys of the new table, for the loads that refer to it.
+    """
 
     table: DataFrame
     rejects: DataFrame
     decided: DataFrame
+    ids: DataFrame
+
+
+def _accepted_rows(feed: DataFrame, table: str, fates: DataFrame, defaults: dict[str, Column] | None = None) -> DataFrame:
+    """The accepted rows of a feed with all their fields, under the keys they were given."""
+    key = model.KEYS[table]
+    given = fates.filter(F.col("outcome") == "accepted").select("seq", F.col(key).alias("_key"))
+    rows = clean_feed(feed, table).join(given, "seq").withColumn(key, F.col("_key"))
+    return model.conform(rows.withColumns(defaults or {}), table)
+
+
+def _rejects(feed: DataFrame, table: str, fates: DataFrame) -> DataFrame:
+    """Rejected feed rows with their raw fields as JSON."""
+    refused = fates.filter(F.col("outcome") != "accepted").select("seq", "outcome", "reason")
+    rows = feed.select("seq", F.struct(*[c for c in feed.columns if c != "seq"]).alias("_fields"))
+    return rows.join(refused, "seq").select(F.lit(table).alias("table"), "seq", "outcome", "reason", F.to_json("_fields").alias("raw"))
+
+
+def _result(stored: DataFrame, feed: DataFrame, table: str, fates: DataFrame, defaults: dict[str, Column] | None = None) -> LoadResult:
+    key = model.KEYS[table]
+    ids = stored.select(key).unionByName(fates.filter(F.col("outcome") == "accepted").select(key))
+    return LoadResult(stored.unionByName(_accepted_rows(feed, table, fates, defaults)), _rejects(feed, table, fates), fates, ids)
+
+
+def _key_facts(rows: DataFrame, stored: DataFrame, key: str, ok: Column) -> DataFrame:
+    """Per key of ``rows``: ``_first``, its lowest seq among rows that pass ``ok``, and ``_stored``, if it is taken already."""
+    taken = stored.select(key).distinct().withColumn("_stored", F.lit(True))
+    firsts = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.when(ok, F.col("seq"))).alias("_first"))
+    return firsts.join(taken, key, "left")
 
 
 def _decide_keep_first(
-    clean: DataFrame, stored: DataFrame, key: str, missing: Column, error_reason: Column
+    rows: DataFrame, stored: DataFrame, key: str, missing: Column, error_reason: Column | None = None
 ) -> DataFrame:
     """Skip missing rows and taken keys; the first row per key passing the checks is accepted.
 
     A key is taken when it is stored or an earlier row with it was accepted.
     Rows before that first good row fail a check and are errors.
     """
-    stored_keys = stored.select(F.col(key)).distinct().withColumn("_stored", F.lit(True))
-    clean = clean.withColumn("_missing", missing)
-    # Rows without a key match nothing: they stay out of the joins, which would gather them in one task.
-    unkeyed = clean.filter(F.col(key).isNull()).withColumns({"_stored": F.lit(False), "_first_ok": F.lit(None).cast("long")})
-    d = clean.filter(F.col(key).isNotNull()).join(stored_keys, key, "left")
-    d = d.withColumn("_stored", F.coalesce("_stored", F.lit(False)))
-    candidates = d.filter(~F.col("_missing") & ~F.col("_stored"))
-    first = _first_ok(candidates, key, error_reason.isNull())
-    d = d.join(first, key, "left").unionByName(unkeyed)
-    outcome = (
-        F.when(F.col("_missing"), "skipped")
-        .when(F.col("_stored"), "skipped")
-        .when(F.col("seq") > F.col("_first_ok"), "skipped")
-        .when(F.col("seq") == F.col("_first_ok"), "accepted")
-        .otherwise("error")
-    )
-    reason = (
-        F.when(F.col("_missing"), "missing")
-        .when(F.col("_stored") | (F.col("seq") > F.col("_first_ok")), "duplicate")
-        .when(F.col("seq") == F.col("_first_ok"), F.lit(None))
-        .otherwise(error_reason)
-    )
-    return materialize(d.withColumn("outcome", outcome).withColumn("reason", reason))
+    error_reason = F.lit(None).cast("string") if error_reason is None else error_reason
+    rows = materialize(rows.select("seq", key, missing.alias("_missing"), error_reason.alias("_error")))
+    facts = _key_facts(rows, stored, key, ~F.col("_missing") & F.col("_error").isNull())
+    taken = F.coalesce("_stored", F.lit(False)) | F.coalesce(F.col("seq") > F.col("_first"), F.lit(False))
+    reason = F.when(F.col("_missing"), "missing").when(taken, "duplicate").when(F.col("seq") == F.col("_first"), F.lit(None)).otherwise(F.col("_error"))
+    outcome = F.when(F.col("_missing") | taken, "skipped").when(F.col("seq") == F.col("_first"), "accepted").otherwise("error")
+    return materialize(join_facts(rows, facts, key).select("seq", key, outcome.alias("outcome"), reason.alias("reason")))
 
 
 def load_competitions(stored: DataFrame, feed: DataFrame) -> LoadResult:
     """Add new competitions; blank ids and ids taken after the 10-character cut are skipped."""
-    clean = clean_feed(feed, "competitions")
-    d = _decide_keep_first(clean, stored, "competition_id", F.col("competition_id").isNull(), F.lit(None).cast("string"))
-    new = stored.unionByName(model.conform(d.filter(F.col("outcome") == "accepted"), "competitions"))
-    return LoadResult(new, _rejects(d, "competitions"), d)
+    keys = clean_feed(feed, "competitions", ["competition_id"])
+    return _result(stored, feed, "competitions", _decide_keep_first(keys, stored, "competition_id", F.col("competition_id").isNull()))
+
+
+def _club_defaults(load_time: str) -> dict[str, Column]:
+    return {"squad_size": F.coalesce("squad_size", F.lit(0)), "created_at": F.lit(load_time).cast("timestamp")}
 
 
 def load_clubs(stored: DataFrame, feed: DataFrame, competitions: DataFrame, load_time: str = LOAD_TIME) -> LoadResult:
     """Add new clubs: id and name required, first row per id wins, competition must exist."""
-    clean = clean_feed(feed, "clubs").withColumns(
-        {
-            "squad_size": F.coalesce("squad_size", F.lit(0)),
-            "created_at": F.lit(load_time).cast("timestamp"),
-        }
-    )
-    clean = _parent_check(clean, "competition_id", competitions, "competition_id", fold=True)
-    err = F.when(F.col("_bad_competition_id"), "unknown_competition")
+    rows = _parent_check(clean_feed(feed, "clubs", ["club_id", "name", "competition_id"]), "competition_id", competitions, "competition_id", fold=True)
     missing = F.col("club_id").isNull() | F.col("name").isNull()
-    d = _decide_keep_first(clean, stored, "club_id", missing, err)
-    new = stored.unionByName(model.conform(d.filter(F.col("outcome") == "accepted"), "clubs"))
-    return LoadResult(new, _rejects(d, "clubs"), d)
+    fates = _decide_keep_first(rows, stored, "club_id", missing, F.when(F.col("_bad_competition_id"), "unknown_competition"))
+    return _result(stored, feed, "clubs", fates, _club_defaults(load_time))
+
+
+def _id_base(stored: DataFrame, rows: DataFrame, key: str, seq_range: tuple[int, int] | None) -> int:
+    """The largest stored or given id that leaves room for a new id for each row."""
+    room = LARGEST_ID - (seq_range[1] - seq_range[0] + 1 if seq_range else 0)
+    ids = stored.select(F.col(key).alias("_id")).unionByName(rows.select(F.col(key).alias("_id")))
+    return ids.filter(F.col("_id") <= room).agg(F.max("_id")).first()[0] or 0
+
+
+def _seq_range(rows: DataFrame) -> tuple[int, int] | None:
+    found = rows.agg(F.min("seq"), F.max("seq")).first()
+    return None if found[0] is None else (int(found[0]), int(found[1]))
 
 
 def _repair_ids(
-    clean: DataFrame, stored: DataFrame, key: str, eligible: Column, limit: int | None = None, base: int | None = None
+    rows: DataFrame, stored: DataFrame, key: str, eligible: Column, limit: int | None = None, base: int | None = None
 ) -> DataFrame:
     """Keep the first eligible row's id when it is new; number the rest M+1, M+2, ... in feed order.
 
-    ``M`` is the largest stored or cleaned feed id.  Rows needing a new id:
-    NULL, repeated among eligible rows, stored, or (with ``limit``) at or
-    above ``limit``.  ``base`` overrides ``M`` (new ids are ``base`` + 1, + 2, ...).
+    ``M`` is the largest stored or cleaned feed id (ids too large to count on
+    from are kept, but passed over).  Rows needing a new id: NULL, repeated
+    among eligible rows, stored, or (with ``limit``) at or above ``limit``.
+    ``base`` overrides ``M`` (new ids are ``base`` + 1, + 2, ...).  The row's
+    own id stays as ``_orig``; ``_keeps`` tells whether it was kept.
     """
-    stored_keys = stored.select(F.col(key).alias("_orig")).distinct().withColumn("_stored", F.lit(True))
-    d = clean.withColumn("_orig", F.col(key)).withColumn("_eligible", eligible)
-    # Rows without an id match nothing: they stay out of the joins, which would gather them in one task.
-    unnumbered = d.filter(F.col("_orig").isNull()).withColumns({"_stored": F.lit(False), "_first": F.lit(None).cast("long")})
-    d = d.filter(F.col("_orig").isNotNull()).join(stored_keys, "_orig", "left").withColumn("_stored", F.coalesce("_stored", F.lit(False)))
-    firsts = d.filter("_eligible").groupBy("_orig").agg(F.min("seq").alias("_first"))
-    d = materialize(d.join(firsts, "_orig", "left").unionByName(unnumbered))
-    keeps = F.col("_orig").isNotNull() & ~F.col("_stored") & (F.col("seq") == F.col("_first"))
+    rows = materialize(rows.withColumn("_eligible", eligible))
+    keeps = F.col("_eligible") & F.col("_stored").isNull() & (F.col("seq") == F.col("_first"))
     if limit is not None:
-        keeps = keeps & (F.col("_orig") < F.lit(limit))
-    d = d.withColumn("_keeps", F.coalesce(keeps, F.lit(False)))
-    needs = d.filter(F.col("_eligible") & ~F.col("_keeps"))
-    # One pass over the materialised rows gives the feed's top id and its seq range.
-    stats = d.agg(F.max("_orig").alias("top"), F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-    if base is None and limit is None:
-        base = max(stored.agg(F.max(key)).first()[0] or 0, stats["top"] or 0)
-    elif base is None:
-        base = limit - 1
-    seq_range = None if stats["lo"] is None else (int(stats["lo"]), int(stats["hi"]))
-    numbered = number_in_order(needs.select("seq"), "seq", "_n", seq_range).select("seq", (F.lit(base) + F.col("_n")).alias("_new"))
-    d = d.join(numbered, "seq", "left")
+        keeps = keeps & (F.col(key) < F.lit(limit))
+    d = join_facts(rows, _key_facts(rows, stored, key, F.col("_eligible")), key)
+    d = materialize(d.withColumn("_keeps", F.coalesce(keeps, F.lit(False))).drop("_first", "_stored"))
+    seq_range = _seq_range(rows)
+    if base is None:
+        base = _id_base(stored, rows, key, seq_range) if limit is None else limit - 1
+    needs = d.filter(F.col("_eligible") & ~F.col("_keeps")).select("seq")
+    numbered = number_in_order(needs, "seq", "_n", seq_range).select("seq", (F.lit(base) + F.col("_n")).alias("_new"))
+    d = d.join(numbered, "seq", "left").withColumn("_orig", F.col(key))
     return d.withColumn(key, F.when(F.col("_keeps"), F.col("_orig")).otherwise(F.col("_new")))
 
 
 def load_players(stored: DataFrame, feed: DataFrame, clubs: DataFrame) -> LoadResult:
     """Add players: nameless rows are skipped, clashing ids get new ids, unknown clubs are errors."""
-    clean = clean_feed(feed, "players")
-    named = F.col("name").isNotNull()
-    d = _repair_ids(clean, stored, "player_id", named)
-    d = _parent_check(d, "current_club_id", clubs, "club_id")
-    outcome = F.when(~named, "skipped").when(F.col("_bad_current_club_id"), "error").otherwise("accepted")
-    reason = F.when(~named, "missing").when(F.col("_bad_current_club_id"), "unknown_club")
-    d = materialize(d.withColumn("outcome", outcome).withColumn("reason", reason))
-    new = stored.unionByName(model.conform(d.filter(F.col("outcome") == "accepted"), "players"))
-    return LoadResult(new, _rejects(d, "players"), d)
+    rows = clean_feed(feed, "players", ["player_id", "name", "current_club_id"]).withColumn("_named", F.col("name").isNotNull()).drop("name")
+    d = _parent_check(_repair_ids(rows, stored, "player_id", F.col("_named")), "current_club_id", clubs, "club_id")
+    outcome = F.when(~F.col("_named"), "skipped").when(F.col("_bad_current_club_id"), "error").otherwise("accepted")
+    reason = F.when(~F.col("_named"), "missing").when(F.col("_bad_current_club_id"), "unknown_club")
+    fates = materialize(d.select("seq", "player_id", "_orig", outcome.alias("outcome"), reason.alias("reason")))
+    return _result(stored, feed, "players", fates)
 
 
 def check_games(d: DataFrame, clubs: DataFrame, competitions: DataFrame) -> DataFrame:
@@ -275,14 +280,13 @@ def load_games(
     from ``new_id_base`` + 1 (default ``id_limit``).  ``refused_ids`` holds
     ids that rejected rows of earlier loads used up.
     """
-    clean = clean_feed(feed, "games")
+    rows = clean_feed(feed, "games", ["game_id", "home_club_id", "away_club_id", "competition_id"])
     used = stored.select("game_id")
     if refused_ids is not None:
         used = used.unionByName(refused_ids)
-    d = _repair_ids(clean, used, "game_id", F.lit(True), id_limit, new_id_base)
-    d = materialize(check_games(d, clubs, competitions))
-    new = stored.unionByName(model.conform(d.filter(F.col("outcome") == "accepted"), "games"))
-    return LoadResult(new, _rejects(d, "games"), d)
+    d = _repair_ids(rows, used, "game_id", F.lit(True), id_limit, new_id_base)
+    fates = materialize(check_games(d, clubs, competitions).select("seq", "game_id", "_keeps", "outcome", "reason"))
+    return _result(stored, feed, "games", fates)
 
 
 def check_transfers(clean: DataFrame, players: DataFrame, clubs: DataFrame, rejected_players: DataFrame | None = None) -> DataFrame:
@@ -311,13 +315,15 @@ def load_transfers(
     base_id: int | None = None,
 ) -> LoadResult:
     """Append transfers with new ids M+1, M+2, ... in feed order, M the largest stored id."""
-    d = materialize(check_transfers(clean_feed(feed, "transfers"), players, clubs, rejected_players))
+    columns = ["player_id", "from_club_id", "to_club_id", "transfer_season", "player_name"]
+    checked = check_transfers(clean_feed(feed, "transfers", columns), players, clubs, rejected_players)
+    fates = materialize(checked.select("seq", "outcome", "reason"))
     if base_id is None:
         base_id = stored.agg(F.max("transfer_id")).first()[0] or 0
-    accepted = d.filter(F.col("outcome") == "accepted")
-    numbered = materialize(number_in_order(accepted, "seq", "_n").withColumn("transfer_id", F.lit(base_id) + F.col("_n")))
-    new = stored.unionByName(model.conform(numbered, "transfers"))
-    return LoadResult(new, _rejects(d, "transfers"), d)
+    accepted = fates.filter(F.col("outcome") == "accepted")
+    numbered = number_in_order(accepted, "seq", "_n").withColumn("transfer_id", F.lit(base_id) + F.col("_n")).drop("_n")
+    fates = materialize(numbered.unionByName(fates.filter(F.col("outcome") != "accepted"), allowMissingColumns=True))
+    return _result(stored, feed, "transfers", fates)
 
 
 def load_checked(db: Tables, feeds: dict[str, DataFrame], load_time: str = LOAD_TIME) -> tuple[Tables, DataFrame, DataFrame]:
@@ -327,11 +333,11 @@ def load_checked(db: Tables, feeds: dict[str, DataFrame], load_time: str = LOAD_
     and error counts with the next free id per table.
     """
     comp = load_competitions(db.competitions, feeds["competitions"])
-    clubs = load_clubs(db.clubs, feeds["clubs"], comp.table, load_time)
-    players = load_players(db.players, feeds["players"], clubs.table)
-    games = load_games(db.games, feeds["games"], clubs.table, comp.table)
+    clubs = load_clubs(db.clubs, feeds["clubs"], comp.ids, load_time)
+    players = load_players(db.players, feeds["players"], clubs.ids)
+    games = load_games(db.games, feeds["games"], clubs.ids, comp.ids)
     rejected = players.decided.filter(F.col("outcome") != "accepted").select(F.col("_orig").alias("player_id"))
-    transfers = load_transfers(db.transfers, feeds["transfers"], players.table, clubs.table, rejected)
+    transfers = load_transfers(db.transfers, feeds["transfers"], players.ids, clubs.ids, rejected)
     new = Tables(comp.table, clubs.table, players.table, games.table, transfers.table)
     results = {"competitions": comp, "clubs": clubs, "players": players, "games": games, "transfers": transfers}
     rejects = None
@@ -340,7 +346,7 @@ def load_checked(db: Tables, feeds: dict[str, DataFrame], load_time: str = LOAD_
     return new, rejects, results
 
 
-def load_report(results: dict[str, LoadResult], tables: Tables) -> DataFrame:
+def load_report(results: dict[str, LoadResult]) -> DataFrame:
     """Per table: inserted, skipped and error counts and one above the largest id (NULL for competitions)."""
     parts = []
     for name, res in results.items():
@@ -352,8 +358,7 @@ def load_report(results: dict[str, LoadResult], tables: Tables) -> DataFrame:
         if name == "competitions":
             nxt = F.lit(None).cast("long")
         else:
-            key = model.KEYS[name]
-            nxt = F.lit((tables.get(name).agg(F.max(key)).first()[0] or 0) + 1).cast("long")
+            nxt = res.ids.agg(F.try_add(F.coalesce(F.max(model.KEYS[name]), F.lit(0)), F.lit(1)).cast("long")).scalar()
         parts.append(counts.select(F.lit(name).alias("table_name"), "inserted", "skipped", "errors", nxt.alias("next_id")))
     out = parts[0]
     for p in parts[1:]:
@@ -405,59 +410,36 @@ def load_bulk(db: Tables, feeds: dict[str, DataFrame], blank_as_zero: bool = Fal
     blank numbers stay NULL unless ``blank_as_zero``.  Returns the new
     tables and a per-table count of loaded rows.
     """
-    none = F.lit(None).cast("string")
-    comp = _decide_keep_first(
-        clean_feed(feeds["competitions"], "competitions"), db.competitions, "competition_id", F.col("competition_id").isNull(), none
-    )
-    clubs_clean = clean_feed(feeds["clubs"], "clubs").withColumns(
-        {"squad_size": F.coalesce("squad_size", F.lit(0)), "created_at": F.lit(LOAD_TIME).cast("timestamp")}
-    )
-    clubs = _decide_keep_first(clubs_clean, db.clubs, "club_id", F.col("club_id").isNull(), none)
-    players = _decide_keep_first(
-        _fill_missing_ids(clean_feed(feeds["players"], "players"), db.players, "player_id"),
-        db.players,
-        "player_id",
-        F.lit(False),
-        none,
-    )
-    games = _decide_keep_first(
-        _fill_missing_ids(clean_feed(feeds["games"], "games"), db.games, "game_id"), db.games, "game_id", F.lit(False), none
-    )
-    base = db.transfers.agg(F.max("transfer_id")).first()[0] or 0
-    transfers = number_in_order(clean_feed(feeds["transfers"], "transfers"), "seq", "_n").withColumn(
-        "transfer_id", F.lit(base) + F.col("_n")
-    ).withColumn("outcome", F.lit("accepted"))
-    new = {}
-    for name, d, stored in (
-        ("competitions", comp, db.competitions),
-        ("clubs", clubs, db.clubs),
-        ("players", players, db.players),
-        ("games", games, db.games),
-        ("transfers", transfers, db.transfers),
-    ):
-        loaded = _fill_required_text(model.conform(d.filter(F.col("outcome") == "accepted"), name), name)
-        if blank_as_zero:
-            loaded = _zero_blank_numbers(loaded, name)
-        new[name] = stored.unionByName(loaded)
+    new, report = {}, None
+    for name in model.TABLES:
+        feed, stored, key = feeds[name], db.get(name), model.KEYS[name]
+        if name == "transfers":
+            base = stored.agg(F.max(key)).first()[0] or 0
+            rows = number_in_order(feed.select("seq"), "seq", "_n").select("seq", (F.lit(base) + F.col("_n")).alias(key))
+            fates = materialize(rows.withColumn("outcome", F.lit("accepted")))
+        else:
+            rows = clean_feed(feed, name, [key])
+            if name in ("players", "games"):
+                rows = _fill_missing_ids(materialize(rows), stored, key)
+            fates = _decide_keep_first(rows, stored, key, F.col(key).isNull())
+        loaded = _accepted_rows(feed, name, fates, _club_defaults(LOAD_TIME) if name == "clubs" else None)
+        loaded = _fill_required_text(loaded, name)
+        new[name] = stored.unionByName(_zero_blank_numbers(loaded, name) if blank_as_zero else loaded)
+        counts = fates.agg(F.count_if(F.col("outcome") == "accepted").alias("loaded"), F.count(F.lit(1)).alias("feed_rows"))
+        counts = counts.select(F.lit(name).alias("table_name"), "loaded", "feed_rows")
+        report = counts if report is None else report.unionByName(counts)
     new["players"], _ = recode_citizenship(new["players"])
-    tables = Tables(**new)
-    report = None
-    for name, d in (("competitions", comp), ("clubs", clubs), ("players", players), ("games", games), ("transfers", transfers)):
-        r = d.agg(F.count_if(F.col("outcome") == "accepted").alias("loaded"), F.count(F.lit(1)).alias("feed_rows"))
-        r = r.select(F.lit(name).alias("table_name"), "loaded", "feed_rows")
-        report = r if report is None else report.unionByName(r)
-    return tables, report
+    return Tables(**new), report
 
 
-def _fill_missing_ids(clean: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def _fill_missing_ids(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Rows without an id get M+1, M+2, ... in feed order (an auto-increment key)."""
-    top = stored.agg(F.max(key)).first()[0] or 0
-    feed_top = clean.agg(F.max(key)).first()[0] or 0
-    base = max(top, feed_top)
-    missing = number_in_order(clean.filter(F.col(key).isNull()).select("seq"), "seq", "_n").select(
+    seq_range = _seq_range(rows)
+    base = _id_base(stored, rows, key, seq_range)
+    missing = number_in_order(rows.filter(F.col(key).isNull()).select("seq"), "seq", "_n", seq_range).select(
         "seq", (F.lit(base) + F.col("_n")).alias("_new")
     )
-    return clean.join(missing, "seq", "left").withColumn(key, F.coalesce(F.col(key), F.col("_new"))).drop("_new")
+    return rows.join(missing, "seq", "left").withColumn(key, F.coalesce(F.col(key), F.col("_new"))).drop("_new")
 
 
 def integrity_audit(db: Tables) -> DataFrame:
