@@ -127,15 +127,20 @@ def spanning_links(prints: np.ndarray, max_bits: int) -> np.ndarray:
     return np.array(links, np.int64).reshape(-1, 2)
 
 
-def group_near_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """(doc_id, fp, component_id) per row of ``docs``: the smallest doc_id reachable over near fingerprints."""
-    printed = stored(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fp")), "fingerprints")
+def group_near_documents(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, columns: tuple[str, ...] = ("doc_id",)
+) -> DataFrame:
+    """``columns``, fp, component and component_id per row of ``docs``.
+
+    ``component`` names the group of near fingerprints, ``component_id`` is the smallest doc_id in it.
+    """
+    printed = stored(docs.select(*columns, fingerprint(F.col("text"), shingle_words).alias("fp")), "fingerprints")
     first = stored(printed.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     groups = connected_components(near_links(first.select("fp"), max_bits)).withColumnRenamed("node", "fp")
     joined = first.join(groups, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     lowest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = joined.join(lowest, "component").select("fp", "component_id")
-    return printed.join(named, "fp").select("doc_id", "fp", "component_id")
+    named = joined.join(lowest, "component").select("fp", "component", "component_id")
+    return printed.join(named, "fp").select(*columns, "fp", "component", "component_id")
 
 
 def near_document_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +150,12 @@ def near_document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group; rows without an id stay."""
-    kept = group_near_documents(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    single = docs.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"])
-    return single.join(kept, "doc_id", "left_semi").select(docs.columns).union(docs.where(F.col("doc_id").isNull()))
+    """The document with the smallest id of every near-duplicate group; rows without an id stay.
+
+    Rows are told apart by id and text, so unrelated texts under one id all stay.
+    """
+    known = docs.withColumn("_digest", F.xxhash64("text"))
+    grouped = group_near_documents(known.where(F.col("doc_id").isNotNull()), columns=("doc_id", "_digest"))
+    kept = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "_digest")).alias("kept")).select("kept.*")
+    single = known.join(kept, ["doc_id", "_digest"], "left_semi").dropDuplicates(["doc_id", "_digest"])
+    return single.select(docs.columns).union(docs.where(F.col("doc_id").isNull()))
