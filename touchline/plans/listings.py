@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import age_years, folded, text_contains, text_equals
 from ..model import Tables
-from ..operators import global_rank
+from ..operators import global_rank, only_keys
 from .joins import games_with_clubs, players_with_club, transfers_with_player
 
 AS_OF = "2025-06-30"
@@ -233,6 +233,7 @@ def listing_totals(db: Tables) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+FEW_LOOKUPS = 1000
 FACETS = ("position", "sub_position", "country_of_citizenship", "foot")
 
 
@@ -290,6 +291,13 @@ def entity_directory(db: Tables) -> DataFrame:
 
 
 def lookup_by_key(players: DataFrame, keys: DataFrame) -> DataFrame:
-    """Whole stored player rows for requested ids; unknown ids give no row."""
-    k = keys.select(F.col("player_id")).filter(F.col("player_id").isNotNull())
-    return players.join(k, "player_id", "left_semi")
+    """Whole stored player rows for requested ids; unknown ids give no row.
+
+    Up to ``FEW_LOOKUPS`` ids become a filter that the scan uses to skip what
+    cannot hold them; more are joined.
+    """
+    wanted = keys.select("player_id").dropna().distinct()
+    few = [r[0] for r in wanted.limit(FEW_LOOKUPS + 1).collect()]
+    if len(few) <= FEW_LOOKUPS:
+        return players.filter(F.col("player_id").isin(few))
+    return only_keys(players, wanted, "player_id")

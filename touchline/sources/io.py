@@ -51,11 +51,17 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 
 
 def write_tables(db: Tables, path: str, partition_games: bool = True) -> None:
-    """Store the five tables under their declared schemas; games split by season."""
+    """Store the five tables under their declared schemas, clustered by key; games split by season.
+
+    Rows are dealt to files by ranges of the key and sorted, so a reader that
+    looks for a few keys skips every file and row group outside their range.
+    """
     for name, df in db.items():
         out = model.conform(df, name).to(model.schema(name))
-        writer = out.write.mode("errorifexists")
-        if name == "games" and partition_games:
+        by_season = name == "games" and partition_games
+        order = ["season", model.KEYS[name]] if by_season else [model.KEYS[name]]
+        writer = out.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("errorifexists")
+        if by_season:
             writer = writer.partitionBy("season")
         writer.parquet(model.table_path(path, name))
 
