@@ -17,12 +17,9 @@ from .text import strip_ws
 
 # A plain decimal number with an optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-NUMBER_PARTS = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
 YMD_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 DMY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
-FAR = 1_000_000_000
-LONGEST_INTEGER = 19  # digits of the largest bigint
 _LIMITS = {"int": 2**31, "bigint": 2**63}
 
 
@@ -40,16 +37,15 @@ def parse_double(c: Column | str) -> Column:
 def parse_integer(c: Column | str, kind: str = "int") -> Column:
     """Integer from decimal text, truncated toward zero; NULL on junk or overflow."""
     s = strip_ws(c)
-    sign, whole, fraction, exponent = (F.regexp_extract(s, NUMBER_PARTS, i) for i in range(1, 5))
-    # The point is moved in the text, so no digit is lost; exponents beyond an int move it past all digits.
-    far = F.when(exponent == "", 0).when(F.startswith(exponent, F.lit("-")), -FAR).otherwise(FAR)
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    zeros = F.char_length(whole) + F.char_length(fraction) - F.char_length(digits)
-    places = F.char_length(whole) - zeros + F.greatest(F.least(F.coalesce(exponent.try_cast("int"), far), F.lit(FAR)), F.lit(-FAR))
-    shown = F.when((digits == "") | (places <= 0), "0").when(places <= LONGEST_INTEGER, F.rpad(F.substring(digits, F.lit(1), places), places, "0"))
-    number = F.when(s.rlike(NUMBER_PATTERN), F.concat(sign, shown).cast("decimal(38,0)"))
+    # Plain decimals are cut at the point as text, so no digit is lost; those with an exponent are read as
+    # exact decimals, and only exponents too small for these count as zero.
+    plain = r"^([+-]?)0*([0-9]*)(?:\.[0-9]*)?$"
+    exact = F.concat(F.regexp_extract(s, plain, 1), F.lit("0"), F.regexp_extract(s, plain, 2)).try_cast("decimal(38,0)")
+    number = F.when(s.rlike(NUMBER_PATTERN), F.coalesce(s.try_cast("decimal(38,18)"), F.when(s.try_cast("double") == 0, F.lit(0))))
+    whole = F.when(number < 0, F.ceil(number)).otherwise(F.floor(number)).cast("decimal(38,0)")
+    as_dec = F.when(s.rlike(plain) & s.rlike("[0-9]"), exact).otherwise(whole)
     bound = F.lit(str(_LIMITS[kind])).cast("decimal(38,0)")
-    return F.when((number >= -bound) & (number < bound), number.cast(kind))
+    return F.when((as_dec >= -bound) & (as_dec < bound), as_dec.cast(kind))
 
 
 def _calendar(d: Column) -> Column:
