@@ -74,6 +74,8 @@ def test_language_of_odd_texts(spark, docs):
     rows = {r.doc_id: r for r in language.identify(docs, language.trained_network(docs)).collect()}
     assert [rows[i].lang_pred for i in (0, 1, 2, 5)] == ["und", "und", "und", "en"]
     assert language.identify(docs.limit(0), None).collect() == []
+    signs = docs.limit(1).select(F.lit(1).alias("doc_id"), F.lit("² ½ ① 12 _").alias("text"))
+    assert language.identify(signs, language.trained_network(docs)).first().lang_pred == "und"
     assert {r.doc_id for r in same_columns(docs, language.keep_identified(spark, docs, ""))}.isdisjoint({0, 1, 2})
 
 
@@ -358,6 +360,19 @@ def test_main_text(spark):
     assert found[3] == prose(2, 40) and found[5] == found[6] == "" and "Alone" in found[7]
 
 
+@pytest.mark.parametrize(
+    ("page", "blocks"),
+    [
+        ("<p class='advert'>Buy<p>Own <span class='ad'>now <b>!</b></span>text</p>", ["Own text"]),
+        ("<h2 id='social-life'>Social life</h2><p class='notice-period'>Of bees</p>", ["Social life", "Of bees"]),
+        ("<div class='top-menu'><a>One</a></div><ul class='big comment-list'><li>Nice</ul>Rest", ["Rest"]),
+        ("<p>One<div id=a>Two</div><p>Three <a href='/x' class='share'>Send</a>", ["One", "Two", "Three"]),
+    ],
+)
+def test_names_decide_as_a_whole_on_every_element(page, blocks):
+    assert main_text.read_blocks(f"<article>{page}</article>") == (blocks, []) and main_text.read_blocks(page) == ([], blocks)
+
+
 def test_menus_go_from_pages_with_many_copies(spark):
     copies = [(i, "http://a.org/b/copy", template(prose(1, 40), prose(2, 40), f"Seen {i}")) for i in range(9)]
     pages = [*copies, (20, "http://a.org/b/other", template(prose(3, 40))), (21, "http://b.org/b/copy", template(prose(4, 40)))]

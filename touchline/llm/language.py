@@ -15,7 +15,6 @@ Null texts and texts without a letter get the language ``und`` and score 0.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +28,6 @@ UNDETERMINED = "und"
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
-HAS_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -137,7 +135,7 @@ def gradients(net: ByteNetwork, x: np.ndarray, y: np.ndarray) -> list[np.ndarray
 
 def predict_texts(net: ByteNetwork, texts: list[str | None]) -> list[tuple[str, float]]:
     """Language and probability of each whole text."""
-    cut = [cut_windows(t) if t and HAS_LETTER.search(t) else None for t in texts]
+    cut = [cut_windows(t) if t and any(map(str.isalpha, t)) else None for t in texts]
     known = [c for c in cut if c is not None]
     if not known:
         return [(UNDETERMINED, 0.0)] * len(texts)
