@@ -217,6 +217,51 @@ def test_scores_do_not_depend_on_how_many_words_tasks_hold(spark, monkeypatch):
     assert few == pytest.approx(full, rel=1e-5) and few[101] > few[100]
 
 
+def katz_scores(train: list[str], texts: list[str]) -> list[float]:
+    """The same model worked out pair by pair from plain dictionaries."""
+    cut = [[*t.split(), "\n"] for t in train]
+    single = Counter(w for t in cut for w in t)
+    pairs = Counter(p for t in cut for p in zip(["", *t], t, strict=False))
+    followed = Counter()
+    for (first, _), n in pairs.items():
+        followed[first] += n
+
+    def taken_off(counts: Counter) -> list[float]:
+        return backoff_model.discounts(np.array([sum(n == r for n in counts.values()) for r in range(7)])).tolist()
+
+    d1, d2, total = taken_off(single), taken_off(pairs), sum(single.values())
+    raw = {w: n * d1[min(n, 6)] / total for w, n in single.items()}
+    left = max(1 - sum(raw.values()), 0.5 / (total + 1))
+    scale = sum(raw.values()) + left
+
+    def word(w: str) -> float:
+        return raw.get(w, left) / scale
+
+    def chance(first: str, w: str) -> float:
+        if n := pairs[first, w]:
+            return n * d2[min(n, 6)] / (followed[first] + 1)
+        after = {s: n for (f, s), n in pairs.items() if f == first}
+        spent = sum(n * d2[min(n, 6)] / (followed[first] + 1) for n in after.values())
+        return (1 - spent) / (1 - sum(map(word, after))) * word(w)
+
+    return [sum(math.log10(chance(f, w)) for f, w in zip(["", *t.split()], [*t.split(), "\n"], strict=True)) for t in texts]
+
+
+@pytest.mark.parametrize("partitions", ["4", "32"])
+def test_scores_equal_a_plain_model_however_pairs_are_dealt(spark, monkeypatch, partitions):
+    pick = random.Random(7)
+    texts = [" ".join(f"w{int(pick.paretovariate(0.3)) % 1900}" for _ in range(90)) for _ in range(60)] + ["", "w1 neverseen w2", "neverseen w1"]
+    monkeypatch.setattr(backoff_model, "NAMED_WORDS", 600)  # of about 700, so words seen once are left to the joined counts
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        found = {r.doc_id: r.score for r in backoff_model.score(table, F.col("doc_id") < 40).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [found[i] for i in range(len(texts))] == pytest.approx(katz_scores(texts[:40], texts), rel=1e-5)
+
+
 def test_word_probabilities_after_any_word_add_up_to_one():
     """Chances after one frequent first word, over all known words and one unknown class."""
     hashes = np.arange(1, 301, dtype=np.uint64)
@@ -224,7 +269,8 @@ def test_word_probabilities_after_any_word_add_up_to_one():
     assert table.shares.sum() + table.unnamed_share == pytest.approx(1)
     pairs = np.zeros((backoff_model.TOP_WORDS + 1, backoff_model.TOP_WORDS))
     pairs[0, :8] = [1, 1, 1, 2, 2, 3, 1, 1]
-    logs, weight = backoff_model.frequent_logs(table, pairs, np.zeros((2, backoff_model.TOP_WORDS + 1)))
+    factors = backoff_model.discounts(backoff_model.counts_of_counts(pairs.ravel()))
+    logs, weight = backoff_model.frequent_logs(table, pairs, np.zeros((backoff_model.TOP_WORDS + 1, backoff_model.DISCOUNTED_COUNTS + 2)), factors)
     after = 10 ** logs.reshape(pairs.shape)[0, :300]
     assert after.sum() + 10 ** weight[0] * table.unnamed_share == pytest.approx(1)
 

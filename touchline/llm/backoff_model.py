@@ -10,10 +10,14 @@ How the work is spread:
 
 1.  One pass over the text counts single words into a table.
 2.  A second pass codes every pair of adjacent words and deals the pairs into
-    partitions of the pair table, packed per chunk of text.  A partition counts
-    its training pairs, discounts them, and evaluates the pairs of all
-    documents, so counts never travel to the text nor text to the counts.
-3.  Partial sums return to their chunk, where each document's score is added up.
+    partitions, packed per chunk of text.  A partition counts its training
+    pairs and looks up the pairs of all documents, so counts never travel to
+    the text nor text to the counts.
+3.  How many pairs were seen once, twice and so on is added up over all
+    partitions.  The discounts follow from these sums, so they do not depend on
+    how the pairs were dealt.
+4.  What the partitions found returns to its chunk, where discounts and handed
+    down weights are applied and each document's score is added up.
 
 Pairs are dealt by their first word, or by the second if the first is one of
 the ``TOP_WORDS`` most frequent; pairs of two such words are counted in a table
@@ -48,11 +52,12 @@ NAMED_WORDS = 1 << 18
 PARTITION_TOKENS = 1_000_000
 CHUNK_BYTES = 4_000_000
 DISCOUNTED_COUNTS = 5
+FEW = np.arange(1, DISCOUNTED_COUNTS + 1)
 UNNAMED = np.uint64(1 << 63)
 START = np.uint64(1 << 62)
 PACKED = (
-    "partition int, chunk long, sizes binary, learned binary, first binary, second binary, doc_ids array<long>, tokens array<int>,"
-    " known array<int>, base array<double>, rare_places array<int>, rare_words array<long>"
+    "partition int, chunk long, owners binary, first binary, second binary, rare_words array<long>, learned binary, doc_ids array<long>,"
+    " tokens array<int>, known array<int>, base array<double>"
 )
 
 
@@ -80,10 +85,23 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return factors
 
 
-def discounted(counts: np.ndarray) -> np.ndarray:
-    """Counts less their discount, estimated from the given counts themselves."""
-    factors = discounts(np.bincount(np.minimum(counts, DISCOUNTED_COUNTS + 2).astype(np.int64), minlength=DISCOUNTED_COUNTS + 2))
-    return counts * factors[np.minimum(counts, DISCOUNTED_COUNTS + 1).astype(np.int64)]
+def counts_of_counts(counts: np.ndarray) -> np.ndarray:
+    """How many of ``counts`` are 0, 1 and so on, as far as ``discounts`` asks."""
+    return np.bincount(np.minimum(counts, DISCOUNTED_COUNTS + 2).astype(np.int64), minlength=DISCOUNTED_COUNTS + 3)[:-1]
+
+
+def mass_left(few: np.ndarray, total: np.ndarray, followed: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Probability that first words leave to pairs never seen.
+
+    ``few`` has, per first word, how many of its pairs were seen 1 to ``DISCOUNTED_COUNTS`` times, ``total`` the sum of all its pairs' counts.
+    """
+    return 1 - (total - few @ (FEW * (1 - factors[FEW]))) / (followed + 1)
+
+
+def as_rows(rows: Iterator[dict], schema: str) -> pd.DataFrame:
+    """A table with all columns of ``schema``; null where a row lacks one."""
+    empty = dict.fromkeys(c.split()[0] for c in schema.split(", "))
+    return pd.DataFrame([empty | row for row in rows], columns=list(empty))
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -130,18 +148,26 @@ class WordTable:
         at = np.minimum(np.searchsorted(self.sorted_hashes, hashes), len(self.hashes) - 1)
         return np.where(self.sorted_hashes[at] == hashes, self.by_hash[at].astype(np.uint64), hashes | UNNAMED)
 
-    def share(self, codes: np.ndarray, rare: pd.DataFrame) -> np.ndarray:
-        """Single-word probabilities; ``rare`` (word, n) has the counts of those training words among ``codes`` that are not named."""
+    def trained(self, codes: np.ndarray, rare: pd.DataFrame) -> np.ndarray:
+        """Training counts; ``rare`` (word, n) has those of the training words among ``codes`` that are not named."""
         named = codes < UNNAMED
-        out = np.full(len(codes), self.unnamed_share)
-        out[named] = self.shares[codes[named].astype(np.int64)]
+        out = np.zeros(len(codes))
+        out[named] = self.counts[codes[named].astype(np.int64)]
         if len(rare):
             rare = rare.sort_values("word")
             words, hashes = rare["word"].to_numpy(np.uint64), codes[~named] ^ UNNAMED
             at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-            out[~named] = np.where(words[at] == hashes, self.chances(rare["n"].to_numpy(np.float64))[at], self.unnamed_share)
+            out[~named] = np.where(words[at] == hashes, rare["n"].to_numpy(np.float64)[at], 0)
         return out
 
+    def share(self, counts: np.ndarray) -> np.ndarray:
+        """Single-word probabilities of words with these training counts; all words without any are one class."""
+        return np.where(counts > 0, self.chances(counts), self.unnamed_share)
+
+    def base_logs(self, counts: np.ndarray) -> np.ndarray:
+        """Log probabilities under the plain single-word model that adds half a count to each word."""
+        return np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.types + 1)))
+
     def top_place(self, codes: np.ndarray) -> np.ndarray:
         """Place of a frequent word, or of the start of a text, in the table of frequent pairs; -1 for others."""
         place = np.where(codes < TOP_WORDS, codes, 0).astype(np.int64)
@@ -187,7 +213,7 @@ def word_table(words: DataFrame) -> WordTable:
 
 
 def pack_chunk(table: WordTable, partitions: int, chunk: int, rows: list[tuple]) -> Iterator[dict]:
-    """One row of totals and frequent pairs (partition -1), and one row of other pairs per partition."""
+    """One row of pairs per partition that they are dealt to, -1 for pairs of frequent words, and one of totals per document (-2)."""
     seen: dict[bytes, int] = {}
     place, counts = seen.setdefault, []
     tokens: list[int] = []
@@ -201,26 +227,21 @@ def pack_chunk(table: WordTable, partitions: int, chunk: int, rows: list[tuple])
     first = np.concatenate([[START], second[:-1]])
     first[np.cumsum(sizes)[:-1]] = START
     named = second < UNNAMED
-    chances = np.log10((table.counts + 0.5) / (table.tokens + 0.5 * (table.types + 1)))
-    base = np.bincount(owner[named], chances[second[named].astype(np.int64)], len(rows))
-    learned = np.array([r[1] for r in rows], np.uint8).tobytes()
+    base = np.bincount(owner[named], table.base_logs(table.counts)[second[named].astype(np.int64)], len(rows))
+    learned = np.array([r[1] for r in rows], np.uint8)
     places = table.top_place(first), table.top_place(second)
     frequent = (places[0] >= 0) & (places[1] >= 0)
     mixed = np.where(places[0] < 0, first, second) * np.uint64(0x9E3779B97F4A7C15)
     target = np.where(frequent, -1, ((mixed >> np.uint64(33)) % np.uint64(partitions)).astype(np.int64))
     order = np.argsort(target, kind="stable")
-    edges = np.searchsorted(target[order], np.arange(-1, partitions + 1))
-    for k in range(-1, partitions):
-        at = order[edges[k + 1] : edges[k + 2]]
-        if k < 0 or len(at):
-            row = {"partition": k, "chunk": chunk, "sizes": packed(np.bincount(owner[at], minlength=len(rows))), "learned": learned,
-                   "first": packed(first[at]), "second": packed(second[at])}
-            rare = np.unique(second[at][~named[at]] ^ UNNAMED).astype(np.int64).tolist() if k >= 0 else []
-            yield row | dict.fromkeys(COLUMNS[6:], []) | {"rare_words": rare} if k >= 0 else row | {
-                "doc_ids": [None if pd.isna(r[0]) else int(r[0]) for r in rows], "tokens": counts,
-                "known": np.bincount(owner[named], minlength=len(rows)).tolist(), "base": base.tolist(),
-                "rare_places": owner[~named].tolist(), "rare_words": (second[~named] ^ UNNAMED).astype(np.int64).tolist(),
-            }
+    for at in np.split(order, np.flatnonzero(np.diff(target[order])) + 1):
+        rare, place = np.unique(second[at][~named[at]], return_inverse=True)
+        codes = second[at]
+        codes[~named[at]] = place.astype(np.uint64) | UNNAMED  # small numbers in place of hashes
+        yield {"partition": int(target[at[0]]), "chunk": chunk, "owners": packed(np.diff(2 * owner[at] + learned[owner[at]], prepend=0)),
+               "first": packed(first[at]), "second": packed(codes), "rare_words": (rare ^ UNNAMED).astype(np.int64).tolist()}
+    yield {"partition": -2, "chunk": chunk, "learned": learned.tobytes(), "doc_ids": [None if pd.isna(r[0]) else int(r[0]) for r in rows],
+           "tokens": counts, "known": np.bincount(owner[named], minlength=len(rows)).tolist(), "base": base.tolist()}
 
 
 def packed_pairs(docs: DataFrame, table: WordTable, partitions: int) -> DataFrame:
@@ -234,53 +255,82 @@ def packed_pairs(docs: DataFrame, table: WordTable, partitions: int) -> DataFram
                 rows.append(row)
                 size += len(row[2] or "")
                 if size > CHUNK_BYTES:
-                    yield pd.DataFrame(list(pack_chunk(sent.value, partitions, chunk, rows)), columns=COLUMNS)
+                    yield as_rows(pack_chunk(sent.value, partitions, chunk, rows), PACKED)
                     chunk, rows, size = chunk + 1, [], 0
         if rows:
-            yield pd.DataFrame(list(pack_chunk(sent.value, partitions, chunk, rows)), columns=COLUMNS)
+            yield as_rows(pack_chunk(sent.value, partitions, chunk, rows), PACKED)
 
     return docs.select("doc_id", "learned", "text").mapInPandas(pack, PACKED)
 
 
-COLUMNS = [c.split()[0] for c in PACKED.split(", ")]
-
+def look_up(table: WordTable, rows: pd.DataFrame, rare: pd.DataFrame) -> Iterator[dict]:
+    """Count the training pairs of one partition and look up all its pairs, given the counts of its rare second words.
 
-def evaluate_partition(table: WordTable, rows: pd.DataFrame, rare: pd.DataFrame) -> Iterator[dict]:
-    """Count, discount and evaluate the pairs of one partition, given the counts of its rare second words.
-
-    Yields per chunk the sum of log probabilities of each document, and the
-    places whose frequent first word still has to hand down its weight; then
-    (chunk -1) the mass that frequent first words have spent here.
+    Yields per chunk, for the documents that have pairs here (``docs``): sums of
+    undiscounted log probabilities, how many pairs were seen 1, 2 and so on
+    times (``few``), and the pairs never seen (``waits``) with the first words
+    (``heads``) that hand down their weight.  Then (chunk -1) sums for the
+    frequent first words and the counts of counts of all pairs.
     """
-    sizes = [unpacked(s).astype(np.int64) for s in rows["sizes"]]
-    starts = np.cumsum([0, *map(len, sizes)])
-    owner = np.repeat(np.arange(starts[-1], dtype=np.int32), np.concatenate(sizes))
-    learned = np.frombuffer(b"".join(rows["learned"]), np.uint8)[owner]
+    marks = [np.cumsum(unpacked(o).astype(np.int64)) for o in rows["owners"]]
+    edges = np.cumsum([0, *map(len, marks)])
+    learned = np.concatenate(marks) & 1
     first, second = (np.concatenate([unpacked(x) for x in rows[c]]) for c in ("first", "second"))
+    for start, end, words in zip(edges, edges[1:], rows["rare_words"], strict=False):
+        part = second[start:end]
+        if len(words):
+            unnamed = part >= UNNAMED
+            part[unnamed] = np.asarray(words, np.int64).astype(np.uint64)[(part[unnamed] ^ UNNAMED).astype(np.int64)] | UNNAMED
     mixed = first * np.uint64(0x9E3779B97F4A7C15) ^ (second * np.uint64(0xC2B2AE3D27D4EB4F) + (first >> np.uint64(29)))
     _, example, kind = np.unique(mixed, return_index=True, return_inverse=True)
     firsts, seconds = first[example], second[example]
     del mixed, first, second  # the pairs' kinds stand for them from here on
     counts = np.bincount(kind, learned, len(example))
     heads, head = np.unique(firsts, return_inverse=True)
-    place = table.top_place(heads)
-    followed = np.where(place >= 0, table.followed()[place], np.bincount(head, counts, len(heads)))
-    chance, single = discounted(counts) / (followed[head] + 1), table.share(seconds, rare)
-    spent, covered = np.bincount(head, chance, len(heads)), np.bincount(head, single * (counts > 0), len(heads))
-    handed_down = np.where(place >= 0, 1.0, (1 - spent) / np.maximum(1 - covered, 1e-12))
-    logs = np.log10(np.where(counts > 0, chance, handed_down[head] * single))
-    sums = np.bincount(owner, logs[kind], starts[-1])
-    waiting = (counts[kind] == 0) & (place[head[kind]] >= 0)
-    waits, weights = owner[waiting], place[head[kind[waiting]]]
-    edges = np.searchsorted(waits, starts)
-    for i, chunk in enumerate(rows["chunk"]):
-        part = slice(edges[i], edges[i + 1])
-        yield {"chunk": chunk, "sums": sums[starts[i] : starts[i + 1]].astype(np.float32).tobytes(),
-               "waits": packed(waits[part] - starts[i]), "weights": packed(weights[part])}
+    place, total = table.top_place(heads), np.bincount(head, counts, len(heads))
+    followed = np.where(place >= 0, table.followed()[place], total)
+    trained = table.trained(seconds, rare)
+    single, rarely = table.share(trained), seconds >= UNNAMED
+    level = np.where(counts <= DISCOUNTED_COUNTS, counts, 0).astype(np.int64)
+    few = np.bincount(head * (DISCOUNTED_COUNTS + 1) + level, minlength=len(heads) * (DISCOUNTED_COUNTS + 1)).reshape(len(heads), -1)[:, 1:]
+    about = np.column_stack([few, total, np.bincount(head, single * (counts > 0), len(heads))])
+    logs = np.log10(np.where(counts > 0, counts / (followed[head] + 1), single))
+    base, known = np.where(rarely, table.base_logs(trained), 0), rarely & (trained > 0)
+    waiting = (counts == 0) & (followed[head] > 0)  # a first word without training hands down everything
+    for chunk, mark, start, end in zip(rows["chunk"], marks, edges, edges[1:], strict=False):
+        docs, doc = np.unique(mark >> 1, return_inverse=True)
+        pair = kind[start:end]
+        waits = waiting[pair]
+        asked, asks = np.unique(head[pair[waits]], return_inverse=True)
+        seen = np.bincount(doc * (DISCOUNTED_COUNTS + 1) + level[pair], minlength=len(docs) * (DISCOUNTED_COUNTS + 1)).reshape(len(docs), -1)[:, 1:]
+        yield {"chunk": chunk, "docs": packed(np.diff(docs, prepend=0)), "sums": np.bincount(doc, logs[pair], len(docs)).astype(np.float32).tobytes(),
+               "base": packed(np.bincount(doc, base[pair], len(docs)).view(np.uint64)), "known": packed(np.bincount(doc, known[pair], len(docs))),
+               "few": packed(seen.T.ravel()), "waits": packed(np.diff(doc[waits], prepend=0)), "asks": packed(asks),
+               "heads": zstandard.compress(np.column_stack([place[asked], about[asked]]).T.astype(np.float32).tobytes(), 1), "totals": []}
     top = place >= 0
-    mass = np.zeros((2, TOP_WORDS + 1))
-    mass[:, place[top]] = spent[top], covered[top]
-    yield {"chunk": -1, "sums": mass.tobytes(), "waits": packed(np.zeros(0)), "weights": packed(np.zeros(0))}
+    mass = np.zeros((TOP_WORDS + 1, about.shape[1]))
+    mass[place[top]] = about[top]
+    yield {"chunk": -1, "totals": [*mass.ravel().tolist(), *counts_of_counts(counts).tolist()]}
+
+
+FOUND = "chunk long, docs binary, sums binary, base binary, known binary, few binary, waits binary, asks binary, heads binary, totals array<double>"
+
+
+def add_found(found: pd.DataFrame, factors: np.ndarray, weight_logs: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Score, base score and known words that the partitions found for the ``count`` documents of one chunk."""
+    score, base, known = np.zeros(count), np.zeros(count), np.zeros(count, np.int64)
+    for row in found.itertuples(index=False):
+        docs = np.cumsum(unpacked(row.docs).astype(np.int64))
+        heads = np.frombuffer(zstandard.decompress(row.heads), np.float32).reshape(DISCOUNTED_COUNTS + 3, -1).astype(np.float64)
+        place, few, total, covered = heads[0].astype(np.int64), heads[1:-2].T, heads[-2], heads[-1]
+        own = np.log10(mass_left(few, total, total, factors) / np.maximum(1 - covered, 1e-12))
+        weights = np.where(place >= 0, weight_logs[place], own)[unpacked(row.asks).astype(np.int64)]
+        handed = np.bincount(np.cumsum(unpacked(row.waits).astype(np.int64)), weights, len(docs))
+        seen = unpacked(row.few).astype(np.float64).reshape(DISCOUNTED_COUNTS, -1)
+        score[docs] += np.frombuffer(row.sums, np.float32) + np.log10(factors[FEW]) @ seen + handed
+        base[docs] += unpacked(row.base).view(np.float64)
+        known[docs] += unpacked(row.known).astype(np.int64)
+    return score, base, known
 
 
 def frequent_pairs(pairs: DataFrame) -> np.ndarray:
@@ -289,13 +339,13 @@ def frequent_pairs(pairs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cells = np.zeros((TOP_WORDS + 1) * TOP_WORDS, np.int64)
         for batch in batches:
-            for sizes, learned, first, second in batch.itertuples(index=False):
-                kept = np.repeat(np.frombuffer(learned, np.uint8), unpacked(sizes).astype(np.int64)) > 0
+            for owners, first, second in batch.itertuples(index=False):
+                kept = np.cumsum(unpacked(owners).astype(np.int64)) & 1 > 0
                 cells += np.bincount(pair_cells(unpacked(first)[kept], unpacked(second)[kept]), minlength=len(cells))
         found = np.flatnonzero(cells)
         yield pd.DataFrame({"cell": found, "n": cells[found]})
 
-    columns = pairs.where(F.col("partition") < 0).select("sizes", "learned", "first", "second")
+    columns = pairs.where(F.col("partition") == -1).select("owners", "first", "second")
     found = columns.mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     out = np.zeros((TOP_WORDS + 1) * TOP_WORDS)
     out[found["cell"].to_numpy(np.int64)] = found["n"]
@@ -306,13 +356,18 @@ def pair_cells(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return np.where(first == START, TOP_WORDS, first & np.uint64(TOP_WORDS - 1)).astype(np.int64) * TOP_WORDS + second.astype(np.int64)
 
 
-def frequent_logs(table: WordTable, counts: np.ndarray, mass: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log probabilities of all pairs of frequent words, and the log weight that each first word hands down."""
-    chance = discounted(counts.ravel()).reshape(counts.shape) / (table.followed()[:, None] + 1)
+def frequent_logs(table: WordTable, counts: np.ndarray, mass: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log probabilities of all pairs of frequent words, and the log weight that each first word hands down.
+
+    ``mass`` has what ``look_up`` found of each frequent first word's other pairs.
+    """
+    followed = table.followed()
+    chance = counts * factors[np.minimum(counts, DISCOUNTED_COUNTS + 1).astype(np.int64)] / (followed[:, None] + 1)
     single = np.zeros(TOP_WORDS)
     single[: min(TOP_WORDS, len(table.shares))] = table.shares[:TOP_WORDS]
-    spent, covered = mass[0] + chance.sum(axis=1), mass[1] + ((counts > 0) * single).sum(axis=1)
-    weight = np.maximum(1 - spent, 1e-12) / np.maximum(1 - covered, 1e-12)
+    left = mass_left(mass[:, :-2], mass[:, -2], followed, factors) - chance.sum(axis=1)
+    covered = mass[:, -1] + ((counts > 0) * single).sum(axis=1)
+    weight = np.maximum(left, 1e-12) / np.maximum(1 - covered, 1e-12)
     with np.errstate(divide="ignore"):
         return np.log10(np.where(counts > 0, chance, weight[:, None] * single)).ravel(), np.log10(weight)
 
@@ -332,44 +387,36 @@ def score(docs: DataFrame, learned: Column) -> DataFrame:
         pairs = stored(packed_pairs(rows, table, partitions), "word-pairs")
     sent = spark.sparkContext.broadcast(table)
 
-    def evaluate(part: pd.DataFrame, rare: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(list(evaluate_partition(sent.value, part, rare)))
+    def look(part: pd.DataFrame, rare: pd.DataFrame) -> pd.DataFrame:
+        return as_rows(look_up(sent.value, part, rare), FOUND)
 
-    columns = ["partition", "chunk", "sizes", "learned", "first", "second"]
-    dealt = pairs.where(F.col("partition") >= 0)
+    dealt = pairs.where(F.col("partition") >= 0).select("partition", "chunk", "owners", "first", "second", "rare_words")
     rare_seconds = dealt.select(F.col("partition").alias("dealt_to"), F.explode("rare_words").alias("word")).distinct().join(words, "word")
-    sums = dealt.select(columns).groupBy("partition").cogroup(rare_seconds.groupBy("dealt_to")).applyInPandas(
-        evaluate, "chunk long, sums binary, waits binary, weights binary"
-    )
-    sums = stored(sums, "pair-scores")
-    mass = np.zeros((2, TOP_WORDS + 1))
-    for r in sums.where(F.col("chunk") < 0).select("sums").toLocalIterator():  # one small row per partition
-        mass += np.frombuffer(r["sums"]).reshape(mass.shape)
-    logs = spark.sparkContext.broadcast(frequent_logs(table, frequent_pairs(pairs), mass))
+    found = stored(dealt.groupBy("partition").cogroup(rare_seconds.groupBy("dealt_to")).applyInPandas(look, FOUND), "pair-scores")
+    sums = found.where(F.col("chunk") < 0).select(F.posexplode("totals").alias("at", "n")).groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    totals = np.zeros((TOP_WORDS + 1) * (DISCOUNTED_COUNTS + 2) + DISCOUNTED_COUNTS + 2)
+    totals[sums["at"].to_numpy(np.int64)] = sums["n"]
+    cells = frequent_pairs(pairs)
+    factors = discounts(totals[-(DISCOUNTED_COUNTS + 2) :] + counts_of_counts(cells.ravel()))
+    mass = totals[: -(DISCOUNTED_COUNTS + 2)].reshape(TOP_WORDS + 1, -1)
+    logs = spark.sparkContext.broadcast((factors, *frequent_logs(table, cells, mass, factors)))
 
     def add_up(chunks: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
-        pair_logs, weight_logs = logs.value
-        c = chunks.iloc[0]
-        sizes, count = unpacked(c["sizes"]).astype(np.int64), len(c["tokens"])
-        total = np.bincount(np.repeat(np.arange(count), sizes), pair_logs[pair_cells(unpacked(c["first"]), unpacked(c["second"]))], count)
-        for found, waits, weights in parts[["sums", "waits", "weights"]].itertuples(index=False):
-            total += np.frombuffer(found, np.float32) + np.bincount(unpacked(waits).astype(np.int64), weight_logs[unpacked(weights).astype(np.int64)], count)
+        factors, pair_logs, weight_logs = logs.value
+        c = chunks.loc[chunks["partition"] == -2].iloc[0]
+        count = len(c["tokens"])
+        total, more_base, more_known = add_found(parts, factors, weight_logs, count)
+        for row in chunks.loc[chunks["partition"] == -1].itertuples(index=False):
+            owner = np.cumsum(unpacked(row.owners).astype(np.int64)) >> 1
+            total += np.bincount(owner, pair_logs[pair_cells(unpacked(row.first), unpacked(row.second))], count)
         return pd.DataFrame({
-            "chunk": c["chunk"], "place": range(count), "doc_id": pd.array(list(c["doc_ids"]), "Int64"), "learned": np.frombuffer(c["learned"], np.uint8) > 0,
-            "n_tokens": c["tokens"], "known": c["known"], "base": c["base"], "score": total,
+            "doc_id": pd.array(list(c["doc_ids"]), "Int64"), "learned": np.frombuffer(c["learned"], np.uint8) > 0, "n_tokens": c["tokens"],
+            "n_known": c["known"] + more_known, "train_tokens": sent.value.tokens, "base_score": c["base"] + more_base, "score": total,
         })
 
-    own = pairs.where(F.col("partition") < 0)
-    totals = own.drop("partition", "rare_places", "rare_words").groupBy("chunk").cogroup(sums.where(F.col("chunk") >= 0).groupBy("chunk")).applyInPandas(
-        add_up, "chunk long, place int, doc_id long, learned boolean, n_tokens long, known long, base double, score double"
-    )
-    rare = own.select("chunk", F.explode(F.arrays_zip("rare_places", "rare_words")).alias("r")).select("chunk", F.col("r.rare_places").alias("place"), F.col("r.rare_words").alias("word"))
-    chance = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(table.tokens + 0.5 * (table.types + 1)))
-    looked_up = rare.join(words, "word", "left").groupBy("chunk", "place").agg(F.count("n").alias("more_known"), F.sum(chance).alias("more_base"))
-    zero = F.lit(0)
-    return totals.join(looked_up, ["chunk", "place"], "left").select(
-        "doc_id", "learned", "n_tokens", (F.col("known") + F.coalesce("more_known", zero)).alias("n_known"),
-        F.lit(table.tokens).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("more_base", zero)).alias("base_score"), "score",
+    own = pairs.where(F.col("partition") < 0).drop("rare_words")
+    return own.groupBy("chunk").cogroup(found.where(F.col("chunk") >= 0).drop("totals").groupBy("chunk")).applyInPandas(
+        add_up, "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 
 
