@@ -113,6 +113,15 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view("<u8").reshape(-1)
 
 
+def packed_steps(rising: np.ndarray) -> bytes:
+    """Compressed 64-bit numbers in rising order, kept as small steps."""
+    return packed(np.diff(rising.astype(np.uint64), prepend=np.uint64(0)))
+
+
+def unpacked_steps(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data), dtype=np.uint64)
+
+
 @dataclass
 class WordTable:
     """Single-word counts: totals, and the named words in falling order of count."""
@@ -233,13 +242,13 @@ def pack_chunk(table: WordTable, partitions: int, chunk: int, rows: list[tuple])
     frequent = (places[0] >= 0) & (places[1] >= 0)
     mixed = np.where(places[0] < 0, first, second) * np.uint64(0x9E3779B97F4A7C15)
     target = np.where(frequent, -1, ((mixed >> np.uint64(33)) % np.uint64(partitions)).astype(np.int64))
-    order = np.argsort(target, kind="stable")
+    order = np.lexsort((second, first, target))  # sorted pairs pack best
     for at in np.split(order, np.flatnonzero(np.diff(target[order])) + 1):
         rare, place = np.unique(second[at][~named[at]], return_inverse=True)
         codes = second[at]
         codes[~named[at]] = place.astype(np.uint64) | UNNAMED  # small numbers in place of hashes
-        yield {"partition": int(target[at[0]]), "chunk": chunk, "owners": packed(np.diff(2 * owner[at] + learned[owner[at]], prepend=0)),
-               "first": packed(first[at]), "second": packed(codes), "rare_words": (rare ^ UNNAMED).astype(np.int64).tolist()}
+        yield {"partition": int(target[at[0]]), "chunk": chunk, "owners": packed(2 * owner[at] + learned[owner[at]]),
+               "first": packed_steps(first[at]), "second": packed(codes), "rare_words": (rare ^ UNNAMED).astype(np.int64).tolist()}
     yield {"partition": -2, "chunk": chunk, "learned": learned.tobytes(), "doc_ids": [None if pd.isna(r[0]) else int(r[0]) for r in rows],
            "tokens": counts, "known": np.bincount(owner[named], minlength=len(rows)).tolist(), "base": base.tolist()}
 
@@ -272,10 +281,10 @@ def look_up(table: WordTable, rows: pd.DataFrame, rare: pd.DataFrame) -> Iterato
     (``heads``) that hand down their weight.  Then (chunk -1) sums for the
     frequent first words and the counts of counts of all pairs.
     """
-    marks = [np.cumsum(unpacked(o).astype(np.int64)) for o in rows["owners"]]
+    marks = [unpacked(o).astype(np.int64) for o in rows["owners"]]
     edges = np.cumsum([0, *map(len, marks)])
     learned = np.concatenate(marks) & 1
-    first, second = (np.concatenate([unpacked(x) for x in rows[c]]) for c in ("first", "second"))
+    first, second = np.concatenate([*map(unpacked_steps, rows["first"])]), np.concatenate([*map(unpacked, rows["second"])])
     for start, end, words in zip(edges, edges[1:], rows["rare_words"], strict=False):
         part = second[start:end]
         if len(words):
@@ -303,9 +312,9 @@ def look_up(table: WordTable, rows: pd.DataFrame, rare: pd.DataFrame) -> Iterato
         waits = waiting[pair]
         asked, asks = np.unique(head[pair[waits]], return_inverse=True)
         seen = np.bincount(doc * (DISCOUNTED_COUNTS + 1) + level[pair], minlength=len(docs) * (DISCOUNTED_COUNTS + 1)).reshape(len(docs), -1)[:, 1:]
-        yield {"chunk": chunk, "docs": packed(np.diff(docs, prepend=0)), "sums": np.bincount(doc, logs[pair], len(docs)).astype(np.float32).tobytes(),
+        yield {"chunk": chunk, "docs": packed_steps(docs), "sums": np.bincount(doc, logs[pair], len(docs)).astype(np.float32).tobytes(),
                "base": packed(np.bincount(doc, base[pair], len(docs)).view(np.uint64)), "known": packed(np.bincount(doc, known[pair], len(docs))),
-               "few": packed(seen.T.ravel()), "waits": packed(np.diff(doc[waits], prepend=0)), "asks": packed(asks),
+               "few": packed(seen.T.ravel()), "waits": packed(doc[waits]), "asks": packed_steps(asks),
                "heads": zstandard.compress(np.column_stack([place[asked], about[asked]]).T.astype(np.float32).tobytes(), 1), "totals": []}
     top = place >= 0
     mass = np.zeros((TOP_WORDS + 1, about.shape[1]))
@@ -320,12 +329,12 @@ def add_found(found: pd.DataFrame, factors: np.ndarray, weight_logs: np.ndarray,
     """Score, base score and known words that the partitions found for the ``count`` documents of one chunk."""
     score, base, known = np.zeros(count), np.zeros(count), np.zeros(count, np.int64)
     for row in found.itertuples(index=False):
-        docs = np.cumsum(unpacked(row.docs).astype(np.int64))
+        docs = unpacked_steps(row.docs).astype(np.int64)
         heads = np.frombuffer(zstandard.decompress(row.heads), np.float32).reshape(DISCOUNTED_COUNTS + 3, -1).astype(np.float64)
         place, few, total, covered = heads[0].astype(np.int64), heads[1:-2].T, heads[-2], heads[-1]
         own = np.log10(mass_left(few, total, total, factors) / np.maximum(1 - covered, 1e-12))
-        weights = np.where(place >= 0, weight_logs[place], own)[unpacked(row.asks).astype(np.int64)]
-        handed = np.bincount(np.cumsum(unpacked(row.waits).astype(np.int64)), weights, len(docs))
+        weights = np.where(place >= 0, weight_logs[place], own)[unpacked_steps(row.asks).astype(np.int64)]
+        handed = np.bincount(unpacked(row.waits).astype(np.int64), weights, len(docs))
         seen = unpacked(row.few).astype(np.float64).reshape(DISCOUNTED_COUNTS, -1)
         score[docs] += np.frombuffer(row.sums, np.float32) + np.log10(factors[FEW]) @ seen + handed
         base[docs] += unpacked(row.base).view(np.float64)
@@ -340,8 +349,8 @@ def frequent_pairs(pairs: DataFrame) -> np.ndarray:
         cells = np.zeros((TOP_WORDS + 1) * TOP_WORDS, np.int64)
         for batch in batches:
             for owners, first, second in batch.itertuples(index=False):
-                kept = np.cumsum(unpacked(owners).astype(np.int64)) & 1 > 0
-                cells += np.bincount(pair_cells(unpacked(first)[kept], unpacked(second)[kept]), minlength=len(cells))
+                kept = unpacked(owners).astype(np.int64) & 1 > 0
+                cells += np.bincount(pair_cells(unpacked_steps(first)[kept], unpacked(second)[kept]), minlength=len(cells))
         found = np.flatnonzero(cells)
         yield pd.DataFrame({"cell": found, "n": cells[found]})
 
@@ -391,7 +400,7 @@ def score(docs: DataFrame, learned: Column) -> DataFrame:
         return as_rows(look_up(sent.value, part, rare), FOUND)
 
     dealt = pairs.where(F.col("partition") >= 0).select("partition", "chunk", "owners", "first", "second", "rare_words")
-    rare_seconds = dealt.select(F.col("partition").alias("dealt_to"), F.explode("rare_words").alias("word")).distinct().join(words, "word")
+    rare_seconds = dealt.select(F.col("partition").alias("dealt_to"), F.explode("rare_words").alias("word")).join(words, "word")
     found = stored(dealt.groupBy("partition").cogroup(rare_seconds.groupBy("dealt_to")).applyInPandas(look, FOUND), "pair-scores")
     sums = found.where(F.col("chunk") < 0).select(F.posexplode("totals").alias("at", "n")).groupBy("at").agg(F.sum("n").alias("n")).toPandas()
     totals = np.zeros((TOP_WORDS + 1) * (DISCOUNTED_COUNTS + 2) + DISCOUNTED_COUNTS + 2)
@@ -407,8 +416,8 @@ def score(docs: DataFrame, learned: Column) -> DataFrame:
         count = len(c["tokens"])
         total, more_base, more_known = add_found(parts, factors, weight_logs, count)
         for row in chunks.loc[chunks["partition"] == -1].itertuples(index=False):
-            owner = np.cumsum(unpacked(row.owners).astype(np.int64)) >> 1
-            total += np.bincount(owner, pair_logs[pair_cells(unpacked(row.first), unpacked(row.second))], count)
+            owner = unpacked(row.owners).astype(np.int64) >> 1
+            total += np.bincount(owner, pair_logs[pair_cells(unpacked_steps(row.first), unpacked(row.second))], count)
         return pd.DataFrame({
             "doc_id": pd.array(list(c["doc_ids"]), "Int64"), "learned": np.frombuffer(c["learned"], np.uint8) > 0, "n_tokens": c["tokens"],
             "n_known": c["known"] + more_known, "train_tokens": sent.value.tokens, "base_score": c["base"] + more_base, "score": total,
