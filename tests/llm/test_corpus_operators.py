@@ -103,6 +103,15 @@ def test_crowded_signatures_give_the_same_groups(spark, monkeypatch):
     assert {r.component for r in found} == {0} and len(found) == 90
 
 
+def test_links_between_fingerprints_are_never_broadcast(spark, capsys):
+    prints = common.stored(spark.range(200).select(F.xxhash64("id").alias("fp")), "prints")
+    links = simhash_near.near_links(prints)
+    links.explain()
+    components.connected_components(links).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "BroadcastExchange" not in plans
+
+
 def test_near_documents_keep_one_of_each_group(spark, docs):
     groups = {r.doc_id: r for r in simhash_near.group_near_documents(docs).collect()}
     assert [groups[i].component_id for i in (0, 1, 2, 5, 6)] == [0, 0, 2, 5, 5] and groups[0].fp == 0

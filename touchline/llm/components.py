@@ -14,7 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps until no link changes: every node hands its larger
     neighbours to its smallest one, then does the same for its smaller ones.
     Links become stars around the smallest nodes in a few passes, however long
-    the chains.  Each pass is written to the shared folder.  Nodes without a
+    the chains.  Each pass is written to the shared folder, and its joins never
+broadcast links, which compress too well for their size to be judged by file.  Nodes without a
     link to another node are left out.
     """
     a, b = F.col("a"), F.col("b")
@@ -24,10 +25,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         seen = state
         both = current.union(current.select("b", "a"))
         smallest = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-        large = both.where(b > a).join(smallest, "a").select(b.alias("a"), F.col("low").alias("b")).where(a != b)
+        large = both.where(b > a).join(smallest.hint("merge"), "a").select(b.alias("a"), F.col("low").alias("b")).where(a != b)
         large = large.distinct()
         low = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(low, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
+        small = large.join(low.hint("merge"), "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
         current = stored(small.where(a != b).distinct(), "links")
     stars = current.select(a.alias("node"), b.alias("component"))
     return stars.union(stars.select("component", "component").distinct())

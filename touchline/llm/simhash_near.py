@@ -15,6 +15,10 @@ blocks, and each pair of blocks is compared in one task that returns only a
 spanning set of links, so groups of any size keep their connections without
 listing all pairs.
 
+Every fingerprint has 66 signatures, but Spark sizes the table of signatures by
+the file of fingerprints and would broadcast it.  The joins therefore ask for a
+merge join, which keeps both sides on the executors.
+
 Null texts and texts without a word have the fingerprint zero and are linked
 like any other.  Repeated rows stay repeated.
 """
@@ -90,12 +94,12 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     key = ["segment", "gap", "rest"]
     sides = index.groupBy(*key).agg(F.count("*").alias("members"), F.count_if("side").alias("ones"))
     met = sides.where((F.col("members") > 1) & ((F.col("gap") < 0) | F.col("ones").between(1, F.col("members") - 1)))
-    shared = stored(index.join(met, key), "signatures")
+    shared = stored(index.join(met.hint("merge"), key), "signatures")
     few = shared.where(F.col("members") <= CROWDED)
     left, right = few.select(*key, "side", F.col("fp").alias("a")), few.select(*key, F.col("side").alias("other"), F.col("fp").alias("b"))
     meets = F.when(F.col("gap") < 0, F.col("a") < F.col("b")).otherwise(~F.col("side") & F.col("other"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return left.join(right, key).where(meets & near).select("a", "b").union(crowded_links(shared, max_bits))
+    return left.join(right.hint("merge"), key).where(meets & near).select("a", "b").union(crowded_links(shared, max_bits))
 
 
 def crowded_links(shared: DataFrame, max_bits: int) -> DataFrame:
@@ -137,10 +141,10 @@ def group_near_documents(
     printed = stored(docs.select(*columns, fingerprint(F.col("text"), shingle_words).alias("fp")), "fingerprints")
     first = stored(printed.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     groups = connected_components(near_links(first.select("fp"), max_bits)).withColumnRenamed("node", "fp")
-    joined = first.join(groups, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    joined = first.join(groups.hint("merge"), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     lowest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = joined.join(lowest, "component").select("fp", "component", "component_id")
-    return printed.join(named, "fp").select(*columns, "fp", "component", "component_id")
+    named = joined.join(lowest.hint("merge"), "component").select("fp", "component", "component_id")
+    return printed.join(named.hint("merge"), "fp").select(*columns, "fp", "component", "component_id")
 
 
 def near_document_groups(spark: SparkSession, folder: str) -> DataFrame:
