@@ -161,5 +161,5 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     known = docs.withColumn("_digest", F.xxhash64("text"))
     grouped = group_near_documents(known.where(F.col("doc_id").isNotNull()), columns=("doc_id", "_digest"))
     kept = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "_digest")).alias("kept")).select("kept.*")
-    single = known.join(kept, ["doc_id", "_digest"], "left_semi").dropDuplicates(["doc_id", "_digest"])
+    single = known.join(kept.hint("merge"), ["doc_id", "_digest"], "left_semi").dropDuplicates(["doc_id", "_digest"])
     return single.select(docs.columns).union(docs.where(F.col("doc_id").isNull()))
