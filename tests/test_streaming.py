@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -85,3 +86,17 @@ def test_a_named_work_folder_resumes_a_job(spark):
         spark.conf.unset("touchline.work.dir")
     assert first.inputFiles() == again.inputFiles()
     assert all(work in f for f in again.inputFiles())
+
+
+def test_a_batch_writes_only_the_rows_it_adds(spark):
+    root = data_dir("sf0.001")
+    db = model.load_tables(spark, root)
+    games, transfers, live = (tempfile.mkdtemp(prefix="run-parts-") for _ in range(3))
+    load_games_stream(spark, f"{_split_feed(spark, root, 'game_feed', 3)}/*", db, games)
+    folder = _split_feed(spark, root, "transfer_feed", 3)
+    load_transfers_stream(spark, f"{folder}/*", db, transfers)
+    club_spending_stream(spark, f"{folder}/*", live)
+    for work, table, stored in ((games, "games", db.games.count()), (transfers, "transfers", db.transfers.count()), (live, "seen", 0)):
+        sizes = [spark.read.parquet(str(f)).count() for f in sorted(Path(work).glob(f"state/v-*/{table}.parquet"))]
+        assert len(sizes) == 3 and sizes[0] >= stored
+        assert sum(sizes[1:]) <= model.read_table(spark, root, "game_feed" if table == "games" else "transfer_feed").count()

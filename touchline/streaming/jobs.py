@@ -3,8 +3,12 @@
 Structured Streaming reads an export folder (or file) as it grows; every
 micro-batch is handed to ``foreachBatch``, which applies the same cleaning,
 id and reference rules as the batch loaders against the state left by the
-previous batch, and commits the new state as a versioned folder named after
-the batch id.  The stream's checkpoint remembers which batches are done; a
+previous batches, and commits what it adds as a versioned folder named after
+the batch id.  The first version also holds the rows stored before; a table
+is the rows of all committed versions, so no batch rewrites earlier rows.
+The jobs take ``BATCH_BYTES`` of files at a time, however many files the
+export comes in, because every batch checks its rows against the whole state.
+The stream's checkpoint remembers which batches are done; a
 batch that is replayed after a crash finds its version already committed
 and is skipped, so a stop and restart neither loses nor doubles rows.
 """
@@ -23,6 +27,7 @@ from ..session import materialize, progress_dir
 from ..sources import commit_tables, is_committed
 
 NEW_GAME_IDS = 2**62
+BATCH_BYTES = 2**30
 
 
 def _attempts(spark: SparkSession, root: str) -> list[tuple[int, str]]:
@@ -59,6 +64,17 @@ def _version_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/v-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
 
 
+def _read_parts(spark: SparkSession, root: str, parts: list[str], name: str) -> DataFrame:
+    """The rows that the versions ``parts`` under ``root`` hold of one table."""
+    return spark.read.parquet(*[model.table_path(f"{root.rstrip('/')}/{part}", name) for part in parts])
+
+
+def _read_state(spark: SparkSession, root: str, below: int | None = None):
+    """The state row of the newest committed version; its ``parts`` name every version that makes up the tables."""
+    last = _latest(spark, root, below)
+    return spark.read.parquet(model.table_path(last[1], "state")).first() if last else None
+
+
 def _done(spark: SparkSession, root: str, batch_id: int) -> bool:
     return any(b == batch_id and is_committed(spark, f) for b, f in _attempts(spark, root))
 
@@ -78,10 +94,14 @@ def _numbered(batch: DataFrame, start: int) -> DataFrame:
     )
 
 
-def feed_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """A raw export read as a stream of files, with each row's file and position."""
+def feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = 1) -> DataFrame:
+    """A raw export read as a stream of files, with each row's file and position.
+
+    A batch takes ``files_per_batch`` files, or with None as many as ``BATCH_BYTES`` allow.
+    """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option(*limit)
     path = path.rstrip("/")
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -122,43 +142,38 @@ def _run(stream: DataFrame, work: str, handle, max_batches: int | None = None) -
 
 
 def load_games_stream(
-    spark: SparkSession, feed_path: str, db: model.Tables, work: str, max_batches: int | None = None
+    spark: SparkSession, feed_path: str, db: model.Tables, work: str, max_batches: int | None = None, files_per_batch: int | None = 1
 ) -> DataFrame:
-    """Stream a game export into the games table; returns the latest committed games table."""
+    """Stream a game export into the games table; returns the games of all committed batches."""
     state_root = f"{work}/state"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _done(spark, state_root, batch_id):
             return
         target = _version_path(state_root, batch_id)
-        prior = _latest(spark, state_root, below=batch_id)
+        prior = _read_state(spark, state_root, below=batch_id)
         if prior:
-            folder = prior[1]
-            games = spark.read.parquet(model.table_path(folder, "games"))
-            st = spark.read.parquet(model.table_path(folder, "state")).first()
-            seen, next_id = st["rows_seen"], st["next_new_id"]
-            refused = spark.read.parquet(model.table_path(folder, "refused_ids"))
+            seen, next_id, parts = prior["rows_seen"], prior["next_new_id"], prior["parts"]
+            games, refused = (_read_parts(spark, state_root, parts, name) for name in ("games", "refused_ids"))
         else:
-            games, seen, next_id, refused = db.games, 0, NEW_GAME_IDS, None
+            games, seen, next_id, parts, refused = db.games, 0, NEW_GAME_IDS, [], None
         rows = materialize(_numbered(batch, seen))
         n_rows = rows.count()
         res = ingest.load_games(games, rows, db.clubs, db.competitions, id_limit=NEW_GAME_IDS, new_id_base=next_id - 1, refused_ids=refused)
         used = res.decided.filter(~F.col("_keeps")).count()
-        state = spark.createDataFrame([(seen + n_rows, next_id + used)], "rows_seen long, next_new_id long")
+        parts = [*parts, target.rsplit("/", 1)[1]]
+        state = spark.createDataFrame([(seen + n_rows, next_id + used, parts)], "rows_seen long, next_new_id long, parts array<string>")
         # An id first used by a rejected row stays used: a later row with it gets a new one, as in a batch load.
         spent = res.decided.filter(F.col("_keeps") & (F.col("outcome") != "accepted")).select("game_id")
-        spent = spent if refused is None else refused.unionByName(spent)
-        commit_tables(spark, target, {"games": res.table}, {"rejects": res.rejects, "state": state, "refused_ids": spent})
+        commit_tables(spark, target, {"games": res.added if prior else res.table}, {"rejects": res.rejects, "state": state, "refused_ids": spent})
 
-    _run(feed_stream(spark, feed_path), work, handle, max_batches)
-    last = _latest(spark, state_root)
-    if last is None:
-        return db.games
-    return spark.read.parquet(model.table_path(last[1], "games"))
+    _run(feed_stream(spark, feed_path, files_per_batch), work, handle, max_batches)
+    last = _read_state(spark, state_root)
+    return _read_parts(spark, state_root, last["parts"], "games") if last else db.games
 
 
 def load_transfers_stream(
-    spark: SparkSession, feed_path: str, db: model.Tables, work: str, max_batches: int | None = None
+    spark: SparkSession, feed_path: str, db: model.Tables, work: str, max_batches: int | None = None, files_per_batch: int | None = 1
 ) -> DataFrame:
     """Stream a transfer export onto the transfers table; ids continue in feed order across batches."""
     state_root = f"{work}/state"
@@ -168,34 +183,29 @@ def load_transfers_stream(
         if _done(spark, state_root, batch_id):
             return
         target = _version_path(state_root, batch_id)
-        prior = _latest(spark, state_root, below=batch_id)
-        if prior:
-            folder = prior[1]
-            transfers = spark.read.parquet(model.table_path(folder, "transfers"))
-            st = spark.read.parquet(model.table_path(folder, "state")).first()
-            seen, base = st["rows_seen"], st["last_id"]
-        else:
-            transfers, seen, base = db.transfers, 0, first_base
+        prior = _read_state(spark, state_root, below=batch_id)
+        seen, base, parts = (prior["rows_seen"], prior["last_id"], prior["parts"]) if prior else (0, first_base, [])
         rows = materialize(_numbered(batch, seen))
         n_rows = rows.count()
-        res = ingest.load_transfers(transfers, rows, db.players, db.clubs, base_id=base)
+        res = ingest.load_transfers(db.transfers, rows, db.players, db.clubs, base_id=base)
         accepted = res.decided.filter(F.col("outcome") == "accepted").count()
-        state = spark.createDataFrame([(seen + n_rows, base + accepted)], "rows_seen long, last_id long")
-        commit_tables(spark, target, {"transfers": res.table}, {"rejects": res.rejects, "state": state})
+        parts = [*parts, target.rsplit("/", 1)[1]]
+        state = spark.createDataFrame([(seen + n_rows, base + accepted, parts)], "rows_seen long, last_id long, parts array<string>")
+        commit_tables(spark, target, {"transfers": res.added if prior else res.table}, {"rejects": res.rejects, "state": state})
 
-    _run(feed_stream(spark, feed_path), work, handle, max_batches)
-    last = _latest(spark, state_root)
-    if last is None:
-        return db.transfers
-    return spark.read.parquet(model.table_path(last[1], "transfers"))
+    _run(feed_stream(spark, feed_path, files_per_batch), work, handle, max_batches)
+    last = _read_state(spark, state_root)
+    return _read_parts(spark, state_root, last["parts"], "transfers") if last else db.transfers
 
 
-def club_spending_stream(spark: SparkSession, feed_path: str, work: str, max_batches: int | None = None) -> DataFrame:
+def club_spending_stream(
+    spark: SparkSession, feed_path: str, work: str, max_batches: int | None = None, files_per_batch: int | None = 1
+) -> DataFrame:
     """Running positive-fee totals per destination club name over a streamed transfer export.
 
     Exact repeated rows count once: each batch keeps only rows whose hash of
-    all raw fields has not been seen, and the set of seen hashes is part of
-    the committed state, beside the running totals.
+    all raw fields has not been seen, and commits their hashes beside the
+    running totals; the hashes of all versions are the set of seen rows.
     """
     state_root = f"{work}/state"
 
@@ -206,15 +216,11 @@ def club_spending_stream(spark: SparkSession, feed_path: str, work: str, max_bat
         raw_cols = [c for c in batch.columns if c not in ("_file", "_row")]
         rows = batch.select(*raw_cols, F.xxhash64(F.to_json(F.struct(*raw_cols))).alias("_h"), F.to_json(F.struct(*raw_cols)).alias("_raw"))
         fresh = rows.dropDuplicates(["_raw"])
-        prior = _latest(spark, state_root, below=batch_id)
-        if prior:
-            folder = prior[1]
-            seen = spark.read.parquet(model.table_path(folder, "seen"))
-            totals = spark.read.parquet(model.table_path(folder, "totals"))
-            fresh = fresh.join(seen, ["_h", "_raw"], "left_anti")
-        else:
-            seen = None
-            totals = None
+        prior = _read_state(spark, state_root, below=batch_id)
+        parts = prior["parts"] if prior else []
+        totals = _read_parts(spark, state_root, parts[-1:], "totals") if parts else None
+        if parts:
+            fresh = fresh.join(_read_parts(spark, state_root, parts, "seen"), ["_h", "_raw"], "left_anti")
         fresh = materialize(fresh)
         clean = ingest.clean_feed(fresh.withColumn("seq", F.lit(0).cast("long")).drop("_h", "_raw"), "transfers")
         paid = clean.filter(F.col("transfer_fee") > 0).select(
@@ -234,10 +240,10 @@ def club_spending_stream(spark: SparkSession, feed_path: str, work: str, max_bat
                 F.sum("total_spent").alias("total_spent"),
                 F.sum("transfer_count").cast("long").alias("transfer_count"),
             )
-        new_seen = fresh.select("_h", "_raw") if seen is None else seen.unionByName(fresh.select("_h", "_raw"))
-        commit_tables(spark, target, {}, {"totals": part.drop("_k"), "seen": new_seen})
+        state = spark.createDataFrame([([*parts, target.rsplit("/", 1)[1]],)], "parts array<string>")
+        commit_tables(spark, target, {}, {"totals": part.drop("_k"), "seen": fresh.select("_h", "_raw"), "state": state})
 
-    _run(feed_stream(spark, feed_path), work, handle, max_batches)
+    _run(feed_stream(spark, feed_path, files_per_batch), work, handle, max_batches)
     last = _latest(spark, state_root)
     if last is None:
         return spark.createDataFrame([], "to_club_name string, total_spent double, transfer_count bigint")
@@ -246,7 +252,7 @@ def club_spending_stream(spark: SparkSession, feed_path: str, work: str, max_bat
 
 def stream_game_feed_load(spark: SparkSession, root: str) -> DataFrame:
     db = model.load_tables(spark, root)
-    return load_games_stream(spark, model.table_path(root, "game_feed"), db, progress_dir(spark, "stream_games"))
+    return load_games_stream(spark, model.table_path(root, "game_feed"), db, progress_dir(spark, "stream_games"), files_per_batch=None)
 
 
 def stream_transfer_feed_load(spark: SparkSession, root: str) -> DataFrame:
