@@ -257,7 +257,7 @@ def stream_game_feed_load(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_transfer_feed_load(spark: SparkSession, root: str) -> DataFrame:
     db = model.load_tables(spark, root)
-    return load_transfers_stream(spark, model.table_path(root, "transfer_feed"), db, progress_dir(spark, "stream_transfers"))
+    return load_transfers_stream(spark, model.table_path(root, "transfer_feed"), db, progress_dir(spark, "stream_transfers"), files_per_batch=None)
 
 
 def live_club_spending(spark: SparkSession, root: str) -> DataFrame:
