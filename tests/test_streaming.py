@@ -100,3 +100,15 @@ def test_a_batch_writes_only_the_rows_it_adds(spark):
         sizes = [spark.read.parquet(str(f)).count() for f in sorted(Path(work).glob(f"state/v-*/{table}.parquet"))]
         assert len(sizes) == 3 and sizes[0] >= stored
         assert sum(sizes[1:]) <= model.read_table(spark, root, "game_feed" if table == "games" else "transfer_feed").count()
+
+
+def test_jobs_take_many_small_files_in_one_batch(spark):
+    root = data_dir("sf0.001")
+    folder = tempfile.mkdtemp(prefix="run-small-")
+    model.read_table(spark, root, "transfer_feed").repartition(6).write.parquet(f"{folder}/transfer_feed.parquet")
+    spark.conf.set("touchline.work.dir", f"{folder}/work")
+    try:
+        live_club_spending(spark, folder)
+    finally:
+        spark.conf.unset("touchline.work.dir")
+    assert len(list(Path(folder).glob("work/live_spending/state/v-*"))) == 1

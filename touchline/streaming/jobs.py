@@ -261,7 +261,7 @@ def stream_transfer_feed_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_club_spending(spark: SparkSession, root: str) -> DataFrame:
-    return club_spending_stream(spark, model.table_path(root, "transfer_feed"), progress_dir(spark, "live_spending"))
+    return club_spending_stream(spark, model.table_path(root, "transfer_feed"), progress_dir(spark, "live_spending"), files_per_batch=None)
 
 
 __all__ = [
