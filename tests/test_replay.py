@@ -57,11 +57,11 @@ def _log(rng, n, start_ids):
     return log
 
 
-def test_replay_matches_sequential_application(spark):
-    rng = random.Random(11)
+def _check_replay(spark, seed, size):
+    rng = random.Random(seed)
     players = [(i, f"P{i}", 1, 2020, None, None, None, None, None, 1.0, None) for i in (1, 2, 3, 5, 8)]
     clubs = spark.createDataFrame([(1, "A"), (2, "B")], "club_id long, name string")
-    log = _log(rng, 40, [1, 2, 3, 5, 8])
+    log = _log(rng, size, [1, 2, 3, 5, 8])
     cols = "seq long, action string, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in model.schema("players"))
     edits = spark.createDataFrame([(s, a, *[row[f] for f in FIELDS]) for s, a, _, row in log], cols)
     empty = {t: spark.createDataFrame([], model.schema(t)) for t in ("competitions", "games", "transfers")}
@@ -76,3 +76,19 @@ def test_replay_matches_sequential_application(spark):
     got = {r.player_id: {f: r[f] for f in FIELDS} for r in new.players.collect()}
     expected = _brute_force(players, log, {1, 2})
     assert got == expected
+
+
+def test_replay_matches_sequential_application(spark):
+    _check_replay(spark, 11, 40)
+
+
+def test_edits_of_new_players_need_no_batches_of_their_own(spark, monkeypatch):
+    rounds, apply_round = [], changes._apply_round
+    monkeypatch.setattr(changes, "_apply_round", lambda *args: rounds.append(1) or apply_round(*args))
+    _check_replay(spark, 5, 300)
+    assert len(rounds) == 1
+
+
+def test_a_log_cut_into_batches_gives_the_same_players(spark, monkeypatch):
+    monkeypatch.setattr(changes, "BATCH_CHANGES", 25)
+    _check_replay(spark, 7, 60)
