@@ -76,3 +76,16 @@ def test_only_a_missing_manifest_means_not_committed(spark, tmp_path):
     assert not io.is_committed(spark, str(tmp_path / "nothing"))
     io.commit_tables(spark, str(tmp_path / "out"), {}, {"t": spark.range(2)})
     assert io.is_committed(spark, str(tmp_path / "out"))
+
+
+def test_each_match_is_found_once_without_a_last_shuffle(spark):
+    names = ["Ana Banana", "ána banana", "Banana", "Bo", "Li", None]
+    texts = spark.createDataFrame([(n,) for n in names * 2], "name string")
+    terms = spark.createDataFrame([(t,) for t in ["ana", "banana", "bo", "i", "ana", None]], "term string")
+    found = containment_pairs(texts, "name", terms, "term")
+    assert sorted((r.term, r.text) for r in found.collect()) == [
+        ("ana", "Ana Banana"), ("ana", "Banana"), ("ana", "ána banana"),
+        ("banana", "Ana Banana"), ("banana", "Banana"), ("banana", "ána banana"), ("bo", "Bo"), ("i", "Li"),
+    ]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in plan[: plan.index("Union")]
