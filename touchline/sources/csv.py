@@ -10,7 +10,7 @@ Row order: a CSV scan has no row index, so each row is tagged with its
 file, the start of its file split and ``monotonically_increasing_id``
 (increasing inside a split).  The row number is then the row's position in
 its split plus the rows of all earlier splits, from a table with one row
-per split.  The tagged scan is checkpointed once so both uses see the same
+per split.  The tagged scan is written once so both uses see the same
 partitioning.
 """
 
