@@ -89,3 +89,10 @@ def test_each_match_is_found_once_without_a_last_shuffle(spark):
     ]
     plan = found._jdf.queryExecution().sparkPlan().toString()
     assert "Aggregate" not in plan[: plan.index("Union")]
+
+
+def test_stored_names_are_folded_once(spark):
+    """Every search reads the written keys; none folds the texts again."""
+    texts = spark.createDataFrame([("Ana Banana",), ("Bo",)], "name string")
+    found = containment_pairs(texts, "name", spark.createDataFrame([("ana",), ("b",)], "term string"), "term")
+    assert "translate(" not in found._jdf.queryExecution().optimizedPlan().toString()
