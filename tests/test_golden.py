@@ -7,6 +7,7 @@ the name of player 1.
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
@@ -128,6 +129,11 @@ def test_player_report_pages_the_whole_history(db):
     assert [(p.page, len(p.history)) for p in lonely] == [(1, 0)]
 
 
+def test_player_report_cuts_histories_into_pages_once(db):
+    plan = matching.player_report(db)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("CEIL(") == 1
+
+
 def test_club_report_pages_peers(db):
     rows = market.club_report(db, page_size=1).filter("club_id = 1").orderBy("page").collect()
     assert [[q.peer_id for q in r.peers] for r in rows] == [[2], [3]]
