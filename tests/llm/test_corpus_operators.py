@@ -435,5 +435,16 @@ def test_menus_go_from_pages_with_many_copies(spark):
     assert found == {i: f"{prose(1, 40)}\n\n{prose(2, 40)}\n\nSeen {i}" for i in range(9)} | {20: prose(3, 40), 21: found[21]} and "Menu" in found[21]
 
 
+def test_pages_that_mark_an_article_are_compared_too(spark):
+    def page(*paragraphs: str) -> str:
+        marked = "".join(f"<p>{p}</p>" for p in paragraphs[1:])
+        return f"<div>Menu entry</div><p>{paragraphs[0]}</p><article>{marked}</article><div>Imprint</div>"
+
+    pages = [(1, "http://h/a/1", page("First lead", prose(1, 40), "Yes.", "End")), (2, "http://h/a/2", page("Second lead", "Yes.", prose(2, 40))),
+             (3, "http://k/a/1", page("Lead of a host's only page", prose(3, 40)))]
+    found = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {1: f"First lead\n\n{prose(1, 40)}\n\nYes.\n\nEnd", 2: f"Second lead\n\nYes.\n\n{prose(2, 40)}", 3: prose(3, 40)}
+
+
 def test_common_blocks_is_a_longest_common_subsequence():
     assert main_text.common_blocks(list("xaybzc"), list("abqc")) == {1, 3, 5} and main_text.common_blocks([], ["a"]) == set()

@@ -1,32 +1,31 @@
 """Main text of web pages: what a page does not share with its neighbours.
 
-A page is read into text blocks.  Blocks inside an ``article`` or ``main``
-element are the main text as they stand.  Everything else on a page (or the
-whole page, if it marks no article) is compared with the page of the same host
-whose URL path is nearest: the two lists of blocks are aligned by longest
-common subsequence and shared blocks are deleted, since templates repeat from
-page to page and articles do not.  Menus, headers, footers, sidebars, notices,
+A page is read into text blocks; menus, headers, footers, sidebars, notices,
 adverts, forms, comments, scripts and styles are left out wherever the markup
-names them.
-
-A page that marks an article keeps only the article.  Two pages whose blocks
-are mostly the same are copies of one article, so they do not count as
-neighbours: the search goes on past them, however many there are.  Neighbours
-are found by a distributed ranking of the URLs and only blocks outside articles
-travel, so a host with a third of all pages is spread like any other.  Null and empty pages give empty text; repeated pages
-each get a row.
+names them.  Every page is then compared with the page of the same host whose
+URL path is nearest: the two lists of blocks are aligned by longest common
+subsequence and shared blocks are deleted, since templates repeat from page to
+page and articles do not.  Short lines and quotes may stand in many articles,
+though, so a shared block stays if an ``article`` or ``main`` element holds it.
+
+Two pages whose blocks are mostly the same are copies of one article, so they do
+not count as neighbours: the search goes on past them, however many there are.  A
+page without a neighbour keeps what it marks as article, or everything if it
+marks none.  Neighbours are found by a distributed ranking of the URLs and only
+digests of blocks travel, so a host with a third of all pages is spread like any
+other.  Null and empty pages give empty text; repeated pages each get a row.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator, Sequence
 from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.common import read_table, stored
@@ -64,15 +63,15 @@ def is_side_matter(name: str, attributes: str | None) -> bool:
     return any(p and p <= SIDE_NAMES for p in parts)
 
 
-def read_blocks(page: str | None) -> tuple[list[str], list[str]]:
-    """Text blocks (inside articles, outside them) in page order, with named side matter left out."""
-    inside, outside, pieces, open_elements = [], [], [], []
+def page_blocks(page: str | None) -> list[tuple[str, bool]]:
+    """Text blocks in page order, each with whether an article holds it; named side matter is left out."""
+    blocks, pieces, open_elements = [], [], []
     side = articles = 0
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            (inside if articles else outside).append(text)
+            blocks.append((text, articles > 0))
         pieces.clear()
 
     for match in TOKEN.finditer(page or ""):
@@ -101,13 +100,21 @@ def read_blocks(page: str | None) -> tuple[list[str], list[str]]:
                     open_elements.append((name, is_side, name in ARTICLE))
                     side, articles = side + is_side, articles + (name in ARTICLE)
     close_block()
-    return inside, outside
+    return blocks
+
+
+def read_blocks(page: str | None) -> tuple[list[str], list[str]]:
+    """Text blocks inside articles and outside them."""
+    blocks = page_blocks(page)
+    return [text for text, marked in blocks if marked], [text for text, marked in blocks if not marked]
 
 
-def common_blocks(a: list[str], b: list[str]) -> set[int]:
+def common_blocks(a: Sequence[Hashable], b: Sequence[Hashable]) -> set[int]:
     """Positions in ``a`` of a longest common subsequence of the two lists."""
-    codes = {text: i for i, text in enumerate(dict.fromkeys([*a, *b]))}
-    x, y = np.array([codes[t] for t in a], np.int64), np.array([codes[t] for t in b], np.int64)
+    both = set(a) & set(b)
+    places = [i for i, block in enumerate(a) if block in both]
+    codes = {block: i for i, block in enumerate(both)}
+    x, y = np.array([codes[a[i]] for i in places], np.int64), np.array([codes[block] for block in b if block in both], np.int64)
     lengths = np.zeros((len(x) + 1, len(y) + 1), np.int32)
     for i in range(len(x)):
         lengths[i + 1, 1:] = np.maximum.accumulate(np.maximum(lengths[i, 1:], lengths[i, :-1] + (y == x[i])))
@@ -119,82 +126,87 @@ def common_blocks(a: list[str], b: list[str]) -> set[int]:
             j -= 1
         else:
             i, j = i - 1, j - 1
-            found.add(i)
+            found.add(places[i])
     return found
 
 
-def is_copy(blocks: list[str], shared: set[int]) -> bool:
-    return sum(len(blocks[i]) for i in shared) > COPY_SHARE * sum(map(len, blocks))
-
-
-def without_shared(blocks: list[str], path: str, neighbours: list[tuple[str, list[str]]]) -> list[str]:
-    """``blocks`` less those shared with the neighbour of the nearest path that is not a copy of the page."""
-    for _, other in sorted(neighbours, key=lambda n: -len(commonprefix([path, n[0]]))):
-        shared = common_blocks(blocks, other)
-        if not is_copy(blocks, shared):
-            return [b for i, b in enumerate(blocks) if i not in shared]
-    return blocks
-
-
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    """page_id, url, host, path, article (joined text) and rest (blocks outside articles)."""
+    """page_id, url, host, path, a row number, the blocks of every page (``texts``) and whether an article holds each (``marked``)."""
 
-    @F.pandas_udf("article string, rest array<string>")
+    @F.pandas_udf("texts array<string>, marked array<boolean>")
     def parse(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            read = [read_blocks(page) for page in batch]
-            yield pd.DataFrame({"article": ["\n\n".join(r[0]) for r in read], "rest": [[] if r[0] else r[1] for r in read]})
+            read = [page_blocks(page) for page in batch]
+            yield pd.DataFrame({"texts": [[t for t, _ in r] for r in read], "marked": [[m for _, m in r] for r in read]})
 
     url = F.col("url")
-    return pages.select("page_id", "url", host_of(url).alias("host"), path_of(url).alias("path"), parse(F.col("html")).alias("p")).select(
-        "page_id", "url", "host", "path", "p.article", "p.rest"
-    )
+    parsed = pages.select("page_id", "url", host_of(url).alias("host"), path_of(url).alias("path"), parse(F.col("html")).alias("p"))
+    return parsed.select("page_id", "url", "host", "path", F.monotonically_increasing_id().alias("row"), "p.*")
 
 
-def nearest_others(ranked: DataFrame) -> DataFrame:
-    """(rank, target): for every page the nearest rank on either side that holds no copy of it, within its host.
+def comparison(page: Column, other: Column) -> Column:
+    """Whether a page is a copy of the other one, which of its blocks stay beside it, and how much of their paths is equal."""
 
-    A page that meets a copy goes on to where that copy's own search stands, so
-    each round about doubles the distance and long series of copies take few rounds.
-    """
+    @F.pandas_udf("copy boolean, kept array<boolean>, closeness int")
+    def compare(pages: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for path, digests, sizes, marked, other_path, other_digests in zip(*(pages[c] for c in pages), *(others[c] for c in others), strict=True):
+            if other_digests is None:  # no page of this host on that side
+                found.append((False, None, None))
+                continue
+            shared = common_blocks(digests.tolist(), other_digests.tolist())
+            copy = sum(int(sizes[i]) for i in shared) > COPY_SHARE * int(sizes.sum())
+            kept = None if copy else [bool(m) or i not in shared for i, m in enumerate(marked)]
+            found.append((copy, kept, len(commonprefix([path, other_path]))))
+        return pd.DataFrame(found, columns=["copy", "kept", "closeness"]).astype({"closeness": "Int32"})
+
+    return compare(page, other)
 
-    @F.pandas_udf("boolean")
-    def copied(blocks: pd.Series, others: pd.Series) -> pd.Series:
-        return pd.Series([o is not None and is_copy(list(b), common_blocks(list(b), list(o))) for b, o in zip(blocks, others, strict=True)], dtype=bool)
 
-    pages = ranked.select("rank", "host", "rest")
-    others = ranked.select(F.col("rank").alias("target"), F.col("host").alias("other_host"), F.col("rest").alias("other_rest"))
+def kept_blocks(ranked: DataFrame) -> DataFrame:
+    """(row, kept): which blocks stay, for every page that loses some to its nearest neighbour.
+
+    Every page looks to both sides of its rank for the nearest page of its host
+    that is no copy.  A page that meets a copy goes on to where that copy's own
+    search stands, so each round about doubles the distance and long series of
+    copies take few rounds.
+    """
+    pages = ranked.select("rank", "host", F.struct("path", "digests", "sizes", "marked").alias("page"))
+    others = ranked.select(F.col("rank").alias("target"), F.col("host").alias("other_host"), F.struct("path", "digests").alias("other"))
     side = F.explode(F.array(F.lit(-1), F.lit(1))).alias("side")
-    searches = ranked.select("rank", side).select("rank", "side", (F.col("rank") + F.col("side")).alias("target"), F.lit(False).alias("settled"))
+    searches = ranked.select("rank", side).select(
+        "rank", "side", (F.col("rank") + F.col("side")).alias("target"), F.lit(False).alias("settled"),
+        F.lit(None).cast("array<boolean>").alias("kept"), F.lit(None).cast("int").alias("closeness"),
+    )
     while not searches.where(~F.col("settled")).isEmpty():
-        met = searches.where(~F.col("settled")).join(pages, "rank").join(others, "target", "left")
+        met = searches.where(~F.col("settled")).select("rank", "side", "target").join(pages, "rank").join(others, "target", "left")
         same_host = F.coalesce(F.col("host") == F.col("other_host"), F.lit(False))
-        tried = met.select("rank", "side", F.when(same_host, F.col("target")).alias("target"), copied("rest", F.when(same_host, F.col("other_rest"))).alias("copy"))
+        other = F.struct(*[F.when(same_host, F.col(f"other.{c}")).alias(c) for c in ("path", "digests")])
+        tried = met.select("rank", "side", F.when(same_host, F.col("target")).alias("target"), comparison(F.col("page"), other).alias("c")).select(
+            "rank", "side", "target", "c.*"
+        )
         onward = searches.select(F.col("rank").alias("target"), "side", F.col("target").alias("onward"))
         moved = tried.join(onward, ["target", "side"], "left").select(
             "rank", "side", F.when(F.col("copy"), F.col("onward")).otherwise(F.col("target")).alias("target"),
-            (~F.col("copy") | F.col("onward").isNull()).alias("settled"),
+            (~F.col("copy") | F.col("onward").isNull()).alias("settled"), "kept", "closeness",
         )
         searches = stored(searches.where("settled").union(moved), "page-searches")
-    return searches.where(F.col("target").isNotNull()).select("rank", "target")
+    nearest = F.when(F.col("kept").isNotNull(), F.struct("closeness", -F.col("side")))  # the page before wins a tie
+    beside = searches.groupBy("rank").agg(F.max_by("kept", nearest).alias("kept"))
+    alone = F.when(F.exists("marked", lambda m: m), F.col("marked"))
+    kept = ranked.select("rank", "row", "marked").join(beside, "rank").select("row", F.coalesce("kept", alone).alias("kept"))
+    return kept.where(F.exists("kept", lambda k: ~k))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url and text of every row of ``pages`` (page_id, url, html)."""
     parsed = stored(parsed_pages(pages), "parsed-pages")
-    unmarked = parsed.where(F.size("rest") > 0).select("page_id", "url", "host", "path", "rest")
-    ranked = stored(global_rank(unmarked, [F.col("host"), F.col("path"), F.col("page_id"), F.col("url")]), "ranked-pages")
-    others = ranked.select(F.col("rank").alias("target"), F.struct("path", "rest").alias("other"))
-    near = nearest_others(ranked).join(others, "target").groupBy("rank").agg(F.collect_list(F.struct("target", "other")).alias("near"))
-    met = ranked.join(near, "rank", "left").withColumn("near", F.transform(F.array_sort(F.coalesce("near", F.array())), lambda n: n["other"]))
-
-    @F.pandas_udf("string")
-    def differ(rest: pd.Series, path: pd.Series, near: pd.Series) -> pd.Series:
-        rows = zip(rest, path, near, strict=True)
-        return pd.Series(["\n\n".join(without_shared(list(r), p, [(x["path"], list(x["rest"])) for x in n])) for r, p, n in rows], dtype="object")
-
-    differed = met.select("page_id", "url", differ("rest", "path", "near").alias("text"))
-    return parsed.where(F.size("rest") == 0).select("page_id", "url", F.col("article").alias("text")).unionByName(differed)
+    digests, sizes = F.transform("texts", lambda t: F.xxhash64(t)), F.transform("texts", lambda t: F.length(t))
+    blocks = parsed.where(F.size("texts") > 0).select("page_id", "url", "host", "path", "row", "marked", digests.alias("digests"), sizes.alias("sizes"))
+    ranked = global_rank(blocks, [F.col(c) for c in ("host", "path", "page_id", "url", "digests")])
+    kept = stored(kept_blocks(ranked), "kept-blocks")
+    text = F.array_join(F.filter("texts", lambda _, i: F.coalesce(F.get("kept", i), F.lit(True))), "\n\n")
+    return parsed.select("row", "page_id", "url", "texts").join(kept, "row", "left").select("page_id", "url", text.alias("text"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
