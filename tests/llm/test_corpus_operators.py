@@ -377,8 +377,30 @@ def test_near_documents_are_listed(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     found = {r.doc_id: r for r in fingerprints.document_fingerprints(spark, str(tmp_path)).collect()}
     assert (int(found[20].fingerprint, 16) ^ int(found[21].fingerprint, 16)).bit_count() > 3
-    near = {i: r.near_fingerprints for i, r in found.items()}
-    assert near == {20: [found[21].fingerprint], 21: None, 40: [], 60: [found[61].fingerprint], 61: None, 80: []}
+    assert {i: r.near_links for i, r in found.items()} == {20: 1, 21: None, 40: 0, 60: 1, 61: None, 80: 0}
+    near = min(found[20].fingerprint, found[21].fingerprint)
+    assert {i: r.near_group for i, r in found.items()} == {i: near if i in (20, 21) else r.fingerprint for i, r in found.items()}
+
+
+def test_large_groups_of_near_fingerprints_are_linked_without_listing_pairs(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "BLOCK_SIZE", 50)
+    rng = random.Random(12)
+    centres = [rng.getrandbits(128) for _ in range(3)]
+    values = sorted({c ^ sum(1 << b for b in rng.sample(range(128), rng.randint(0, 9))) for c in centres for _ in range(150)})
+    halves = {v: tuple(h - (1 << 64) * (h >> 63) for h in (v >> 64, v & ((1 << 64) - 1))) for v in values}
+    queries = values[::5]
+    tables = [spark.createDataFrame([halves[v] for v in vs], "high long, low long") for vs in (queries, [*values, values[0]])]
+    found = {int(r.fingerprint, 16): r for r in fingerprints.near_groups(*tables).collect()}
+    near = {q: {v for v in values if v != q and (q ^ v).bit_count() <= fingerprints.RADIUS} for q in queries}
+    assert {q: found[q].links if q in found else 0 for q in queries} == {q: len(near[q]) + (q == values[0]) for q in queries}
+    group = {v: v for v in values}
+    for q, company in near.items():
+        joined = {group[v] for v in (q, *company)}
+        group = {v: min(joined) if g in joined else g for v, g in group.items()}
+    assert {v: int(found[v].near_group, 16) if v in found and found[v].near_group else v for v in values} == group
+    company = spark.createDataFrame([(0, *[[halves[v] for v in vs] for vs in (queries, values)])], "table int, asked array<struct<high:long,low:long>>, others array<struct<high:long,low:long>>")
+    links = company.select(F.inline(fingerprints.spanning_links())).agg(F.sum("links").alias("near"), F.sum(F.size("others")).alias("listed")).first()
+    assert links.near == sum(map(len, near.values())) > 3 * links.listed
 
 
 def test_url_parts_and_rules(spark):

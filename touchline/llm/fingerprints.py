@@ -12,12 +12,17 @@ Two fingerprints within ``radius`` bits differ by more than that in at most
 ``radius // (flips + 1)`` blocks; with ``spare`` blocks more than these they meet
 in some table, where their distance is checked.
 
+``within_radius`` lists the pairs it finds.  In a large group of near copies there
+are too many, so ``near_groups`` compares the members of a key in blocks and keeps
+only how many fingerprints are near a query and enough links to connect them all.
+
 Nine of ten pairs of texts that share four fifths of their five-word shingles or
 more are at most ``RADIUS`` bits apart, texts that share under a fifth are farther.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from functools import reduce
 from itertools import combinations, product
 
@@ -25,11 +30,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.common import WHITE_SPACE, read_table, stored
+from touchline.llm.components import connected_components
 
 BITS = 128
 RADIUS = 15
 FLIPS = 2
 QUERY_STEP = 20  # documents whose id it divides are looked up among all
+BLOCK_SIZE = 4096  # fingerprints of one key that are compared in one row
 LANES = range(BITS // 2)
 LOWEST = -(1 << 63)
 
@@ -119,29 +126,32 @@ def edited_and_next(docs: DataFrame) -> DataFrame:
     return paired.withColumn("next", following).where(~F.col("guest")).select("doc_id", "n_chars", "edited_sha256", "own", "edited", "next")
 
 
-def visits(radius: int, spare: int, flips: int, asked: bool) -> Column:
-    """Per table the bits of its key, and for queries every change of up to ``flips`` bits a block."""
-    count = radius // (flips + 1) + spare
-    edges = [BITS * i // count for i in range(count + 1)]
+def bit_blocks(count: int) -> list[range]:
+    return [range(BITS * i // count, BITS * (i + 1) // count) for i in range(count)]
+
+
+def halves(bits: Iterable[int]) -> str:
+    """The two numbers, high and low, in which ``bits`` are set."""
+    values = [sum(1 << (i % 64) for i in bits if i // 64 == half) for half in (1, 0)]
+    return ", ".join(f"{v}L" if v < 1 << 63 else f"~{(1 << 64) - 1 - v}L" for v in values)
 
-    def halves(bits: tuple[int, ...]) -> str:
-        values = [sum(1 << (i % 64) for i in bits if i // 64 == half) for half in (1, 0)]
-        return ", ".join(f"{v}L" if v < 1 << 63 else f"~{(1 << 64) - 1 - v}L" for v in values)
 
+def visits(radius: int, spare: int, flips: int, asked: bool) -> Column:
+    """Per table the bits of its key, and for queries every change of up to ``flips`` bits a block."""
+    blocks_of_bits = bit_blocks(radius // (flips + 1) + spare)
     found = []
-    for chosen in combinations(range(count), spare):
-        blocks = [range(edges[i], edges[i + 1]) for i in chosen]
+    for table, blocks in enumerate(combinations(blocks_of_bits, spare)):
         changes = [[c for n in range(flips * asked + 1) for c in combinations(block, n)] for block in blocks]
         key = halves(sum(map(tuple, blocks), ()))
-        found += [f"struct({key}, {halves(sum(change, ()))})" for change in product(*changes)]
+        found += [f"struct({table}, {key}, {halves(sum(change, ()))})" for change in product(*changes)]
     return F.expr(f"array({', '.join(found)})")
 
 
 def block_tables(prints: DataFrame, radius: int, spare: int, flips: int, asked: bool = False) -> DataFrame:
-    """Each fingerprint (high, low) under its keys in every permuted table: (key, high, low)."""
-    visited = prints.select("high", "low", F.inline(visits(radius, spare, flips, asked)).alias("in_high", "in_low", "flip_high", "flip_low"))
+    """Each fingerprint (high, low) under its keys in every permuted table: (table, key, high, low)."""
+    visited = prints.select("high", "low", F.inline(visits(radius, spare, flips, asked)).alias("table", "in_high", "in_low", "flip_high", "flip_low"))
     parts = [F.col(half).bitwiseAND(F.col(f"in_{half}")).bitwiseXOR(F.col(f"flip_{half}")) for half in ("high", "low")]
-    return visited.select(F.xxhash64("in_high", "in_low", *parts).alias("key"), "high", "low")
+    return visited.select("table", F.xxhash64("in_high", "in_low", *parts).alias("key"), "high", "low")
 
 
 def near(radius: int) -> Column:
@@ -150,38 +160,88 @@ def near(radius: int) -> Column:
 
 def within_radius(queries: DataFrame, prints: DataFrame, radius: int = RADIUS, spare: int = 1, flips: int = 0) -> DataFrame:
     """All pairs of a query fingerprint and a fingerprint at most ``radius`` bits away (high, low, other_high, other_low)."""
-    others = block_tables(prints.distinct(), radius, spare, flips).withColumnsRenamed({"high": "other_high", "low": "other_low"})
-    asked = block_tables(queries.distinct(), radius, spare, flips, asked=True)
+    others = block_tables(prints.distinct(), radius, spare, flips).drop("table").withColumnsRenamed({"high": "other_high", "low": "other_low"})
+    asked = block_tables(queries.distinct(), radius, spare, flips, asked=True).drop("table")
     met = asked.hint("merge").join(others, "key").where(near(radius))  # never broadcast: both sides grow with the documents
     return met.select("high", "low", "other_high", "other_low").distinct()
 
 
-def near_prints(queries: DataFrame, prints: DataFrame) -> DataFrame:
-    """(own, near): for each query fingerprint those of other rows of ``prints`` within ``RADIUS`` bits, its own if another row has it too.
+def first_met(a: Column, b: Column) -> Column:
+    """Whether two fingerprints are different, near, and meet in ``table`` but in none before it."""
+    high, low = a["high"].bitwiseXOR(b["high"]), a["low"].bitwiseXOR(b["low"])
+    found = (F.bit_count(high) + F.bit_count(low)).between(1, RADIUS)
+    for table, block in enumerate(bit_blocks(RADIUS // (FLIPS + 1) + 1)):
+        in_high, in_low = map(F.expr, halves(block).split(", "))
+        changed = F.bit_count(high.bitwiseAND(in_high)) + F.bit_count(low.bitwiseAND(in_low))
+        found &= (F.col("table") <= table) | (changed > FLIPS)
+    return found
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def spanning_links() -> Column:
+    """(own, links, others) for each query in ``asked`` that is near any: how many of ``others`` are near, and enough of them to connect all.
+
+    Each fingerprint is linked to the first query near it.  A query links to those it is first for, and to one of those of every other.
+    """
+    def reached(near: Column, at: Column) -> Column:
+        own = F.filter(near, lambda o: o["first"] == at)
+        firsts = F.array_distinct(F.transform(F.filter(near, lambda o: o["first"] != at), lambda o: o["first"]))
+        return F.transform(F.concat(own, F.transform(firsts, lambda f: F.filter(near, lambda o: o["first"] == f)[0])), lambda o: o["print"])
+
+    def links(others: Column) -> Column:
+        return F.transform("asked", lambda q, i: bound(
+            F.filter(others, lambda o: first_met(q, o["print"])),
+            lambda near: F.struct(q.alias("own"), F.size(near).alias("links"), reached(near, i + 1).alias("others")),
+        ))
+
+    first = F.transform("others", lambda o: F.struct(F.array_position(F.transform("asked", lambda q: first_met(q, o)), True).alias("first"), o.alias("print")))
+    return F.filter(bound(first, links), lambda q: q["links"] > 0)
+
+
+def near_groups(queries: DataFrame, prints: DataFrame) -> DataFrame:
+    """(fingerprint, near_group, links) of every fingerprint that is near a query, or repeated.
 
-    Rows of equal fingerprint are named once, so large groups of copies never list their pairs.
+    ``links`` counts the different fingerprints of ``prints`` within ``RADIUS`` bits of a query, and its own if another row has it
+    too.  ``near_group`` is the smallest fingerprint reachable over such links; it is null for a fingerprint without any.
     """
     counted = stored(prints.groupBy("high", "low").agg((F.count("*") > 1).alias("repeated")), "distinct-prints")
-    pairs = within_radius(queries, counted.select("high", "low"), flips=FLIPS)
-    different = (F.col("high") != F.col("other_high")) | (F.col("low") != F.col("other_low"))
-    own = queries.distinct().join(counted.where("repeated"), ["high", "low"]).select("high", "low", F.col("high").alias("other_high"), F.col("low").alias("other_low"))
-    other = F.struct(F.col("other_high").alias("high"), F.col("other_low").alias("low")).alias("other")
-    met = pairs.where(different).union(own).select(F.struct("high", "low").alias("own"), other)
-    return met.groupBy("own").agg(F.array_sort(F.collect_list(shown("other"))).alias("near"))
+    others, asked = (block_tables(p, RADIUS, 1, FLIPS, a) for p, a in ((counted.select("high", "low"), False), (queries.distinct(), True)))
+    sizes = others.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_SIZE).cast("int").alias("parts"))
+    crowded = F.broadcast(stored(sizes.where("parts > 1"), "crowded-keys"))  # at most a row for every BLOCK_SIZE rows of ``others``
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = others.join(crowded, "key", "left").withColumn("part", F.pmod(F.xxhash64("high", "low"), parts).cast("int"))
+    copied = asked.join(crowded, "key", "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    key = ["table", "key", "part"]
+    known = copied.join(dealt.select(key).hint("merge"), key, "left_semi")
+    asked_lists, other_lists = (t.groupBy(key).agg(F.collect_list(F.struct("high", "low")).alias(name)) for t, name in ((known, "asked"), (dealt, "others")))
+    met = asked_lists.join(other_lists.hint("merge"), key).select(F.inline(spanning_links()))
+    found = stored(met.select(shown("own").alias("a"), "links", "others"), "near-links")
+    named = found.select("a", F.explode("others").alias("other")).select("a", shown("other").alias("b"))
+    groups = connected_components(named).select(F.col("node").alias("fingerprint"), F.col("component").alias("near_group"), F.lit(0).alias("links"))
+    none = F.lit(None).cast("string").alias("near_group")
+    repeated = counted.where("repeated").select(F.struct("high", "low").alias("own")).select(shown("own").alias("fingerprint"), none, F.lit(1).alias("links"))
+    return groups.union(found.select("a", none, "links")).union(repeated).groupBy("fingerprint").agg(F.max("near_group").alias("near_group"), F.sum("links").alias("links"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and its edited text, and their likeness.
 
-    ``near_fingerprints`` lists, for documents whose id ``QUERY_STEP`` divides, the
-    fingerprints of all other documents that are near; it is null for the rest.
+    Documents whose id ``QUERY_STEP`` divides are looked up among all others.
+    ``near_links`` is how many different fingerprints are near theirs (their own
+    counts if another document has it too); it is null for the rest.
+    ``near_group`` is the smallest fingerprint that such links reach from a
+    document's own.
     """
     found = stored(edited_and_next(read_table(spark, folder, "documents").select("doc_id", "text")), "fingerprints")
     asked = F.coalesce(F.col("doc_id") % QUERY_STEP == 0, F.lit(False))
-    company = near_prints(found.where(asked).select("own.high", "own.low"), found.select("own.high", "own.low"))
-    return found.join(company, "own", "left").select(
+    company = near_groups(found.where(asked).select("own.high", "own.low"), found.select("own.high", "own.low"))
+    return found.withColumn("fingerprint", shown("own")).join(company, "fingerprint", "left").select(
         "doc_id", F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256",
-        shown("own").alias("fingerprint"), shown("edited").alias("edited_fingerprint"),
+        "fingerprint", shown("edited").alias("edited_fingerprint"),
         likeness("own", "edited").alias("near_edited"), likeness("own", "next").alias("near_next"),
-        F.when(asked, F.coalesce("near", F.array().cast("array<string>"))).alias("near_fingerprints"),
+        F.when(asked, F.coalesce("links", F.lit(0))).alias("near_links"), F.coalesce("near_group", "fingerprint").alias("near_group"),
     )
