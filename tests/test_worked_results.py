@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 from datetime import date
 from pathlib import Path
@@ -118,7 +119,7 @@ def test_loaded_games(spark, db):
 
 def test_json_keeps_null_fields(spark, tmp_path):
     write_json(spark.createDataFrame([(1, None), (None, "x")], "a long, b string"), str(tmp_path / "out"))
-    lines = [json.loads(line) for f in Path(tmp_path / "out").glob("part-*") for line in f.read_text().splitlines()]
+    lines = [json.loads(line) for f in Path(tmp_path / "out").glob("part-*") for line in gzip.decompress(f.read_bytes()).decode().splitlines()]
     assert sorted(lines, key=str) == sorted([{"a": 1, "b": None}, {"a": None, "b": "x"}], key=str)
 
 
